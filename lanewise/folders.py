@@ -42,16 +42,25 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of one data file at or below `path`, without listing the rest; None if there is none."""
+def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The name and size of each file that Spark would read at `path`. Folders are listed only when reached."""
     file_system, location = _resolve(spark, path)
+
+    def below(status) -> Iterator[tuple[str, int]]:
+        if status.isFile():
+            yield status.getPath().getName(), status.getLen()
+            return
+        for child in file_system.listStatus(status.getPath()):
+            if not child.getPath().getName().startswith(("_", ".")):
+                yield from below(child)
+
     for root in file_system.globStatus(location) or []:
-        found = file_system.listFiles(root.getPath(), True)
-        while found.hasNext():
-            name = found.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
-    return None
+        yield from below(root)
+
+
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of one of the `data_files`, if there is any."""
+    return next((name for name, _ in data_files(spark, path)), None)
 
 
 def number_in(path: str, name: str) -> int:

@@ -5,20 +5,21 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain cast is too lenient for telemetry: it also takes "NaN", "Infinity", "1d" and "0x1p3".
-DECIMAL_NUMERAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-INTEGER_NUMERAL = r"\A *+[+-]?+[0-9]++ *+\z"
+# A plain cast is too lenient for telemetry: it also takes "NaN", "Infinity", "1d", "0x1p3" and tabs.
+# Once text with any of these characters is ruled out, it takes exactly the decimal numerals.
+FOREIGN_TO_NUMBERS = "[^0-9.eE+ -]"
+FOREIGN_TO_INTEGERS = "[^0-9+ -]"
 
 
 def parse_number(text: Column) -> Column:
     """The finite double that `text` spells, space padding aside; null for any other text."""
-    value = F.when(text.rlike(DECIMAL_NUMERAL), text).try_cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+    value = F.when(~text.rlike(FOREIGN_TO_NUMBERS), text).try_cast("double")
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_integer(text: Column) -> Column:
     """The 32-bit integer that `text` spells, space padding aside; null for any other text."""
-    return F.when(text.rlike(INTEGER_NUMERAL), text).try_cast("int")
+    return F.when(~text.rlike(FOREIGN_TO_INTEGERS), text).try_cast("int")
 
 
 def floor_to(value: Column, step: int) -> Column:

@@ -14,9 +14,8 @@ from lanewise.functions.nulls import all_filled
 from lanewise.operators.ranking import rank_within
 from lanewise.plans.readings import with_numbers
 from lanewise.plans.windows import highest_first, traffic_measures
-from lanewise.schemas import READING_TEXT
 from lanewise.sinks.tables import replace_hours
-from lanewise.sources.tables import read_table, table_path
+from lanewise.sources.tables import read_table, read_text_readings, table_path
 from lanewise.workspace import new_folder
 
 
@@ -38,7 +37,7 @@ def backfill_windows(
     spark: SparkSession, path: str, destination: str, seconds: int = 10, hours: Sequence[int] = ()
 ) -> DataFrame:
     """Write the window table by simulated hour and return all of it. With `hours`, replace only those."""
-    windows = simulated_windows(with_numbers(read_table(spark, path, READING_TEXT)), seconds, hours)
+    windows = simulated_windows(with_numbers(read_text_readings(spark, path)), seconds, hours)
     replace_hours(windows, destination, "window_start", hours)
     return read_table(spark, destination, windows.schema)
 

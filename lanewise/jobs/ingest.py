@@ -1,9 +1,6 @@
 """Loading delivered CSV files into a typed table, with a quarantine for the lines that don't fit."""
 
-import operator
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -23,6 +20,12 @@ ACCEPTED = StructType([DELIVERED_LINES["file_id"], DELIVERED_LINES["line_no"], *
 REJECTED = StructType([*DELIVERED_LINES, StructField("status", TEXT)])
 
 
+def _typed_field(index: int, field: StructField) -> Column:
+    if field.dataType == DOUBLE:
+        return F.get("numbers", index)
+    return parse_integer(F.get("texts", index)) if field.dataType == INT else F.get("texts", index)
+
+
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Add a `status` and the 27 typed observation columns to each line that is neither empty nor a header.
 
@@ -30,26 +33,22 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     `no_key` and `ok`. The typed columns mean something only in lines that are `ok`.
     """
     line = F.col("line_text")
-    parsers = {DOUBLE: parse_number, INT: parse_integer}
-    numeric = [field for field in OBSERVATIONS if field.dataType in parsers]
-    texts = {f"{name}_text": field_text(F.get("fields", index)) for index, name in enumerate(OBSERVATIONS.names)}
-    values = {name: F.col(f"{name}_text") for name in OBSERVATIONS.names}
-    values |= {field.name: parsers[field.dataType](values[field.name]) for field in numeric}
-
-    unparsed = (F.isnotnull(f"{field.name}_text") & F.isnull(field.name) for field in numeric)
+    # Looping over an array is twice as fast as 27 separate expressions, which outgrow the JVM's compiler.
+    texts = F.transform(split_fields(line), field_text)
+    parsed = (
+        lines.where((line != "") & ~line.startswith(HEADER_START))
+        .withColumn("texts", texts)
+        .withColumn("numbers", F.transform("texts", parse_number))
+        .withColumns({field.name: _typed_field(index, field) for index, field in enumerate(OBSERVATIONS)})
+    )
+    values_read = sum(F.isnotnull(name).cast("int") for name in OBSERVATIONS.names)
     status = (
-        F.when(~F.size("fields").eqNullSafe(len(OBSERVATIONS)), FIELD_COUNT)
-        .when(reduce(operator.or_, unparsed), BAD_NUMBER)
+        F.when(~F.size("texts").eqNullSafe(len(OBSERVATIONS)), FIELD_COUNT)
+        .when(values_read < F.size(F.array_compact("texts")), BAD_NUMBER)
         .when(~all_filled(*READING_KEY), NO_KEY)
         .otherwise(OK)
     )
-    return (
-        lines.where((line != "") & ~line.startswith(HEADER_START))
-        .withColumn("fields", split_fields(line))
-        .withColumns(texts)
-        .withColumns(values)
-        .select(*lines.columns, status.alias("status"), *values)
-    )
+    return parsed.select(*lines.columns, status.alias("status"), *OBSERVATIONS.names)
 
 
 def rejected_lines(validated: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ class DeliveryTable:
 def ingest_observation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all delivered files, and show what became of each line."""
     table = DeliveryTable(spark, new_folder(spark, "deliveries"))
-    table.ingest(load(spark, data_dir, "observation_lines"))
+    table.ingest(load(spark, data_dir, "observation_lines", spread=True))
     accepted = table.accepted().withColumn("status", F.lit(OK))
     lines = accepted.unionByName(table.quarantined(), allowMissingColumns=True)
     return lines.select("file_id", "line_no", "status", *OBSERVATIONS.names)

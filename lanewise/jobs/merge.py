@@ -76,7 +76,7 @@ def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the earlier and then the later half of the delivered files into a copy of the observations."""
     table = RevisedObservations(spark, new_folder(spark, "revised"))
     table.start_from(load(spark, data_dir, "observations"))
-    lines, arrival = load(spark, data_dir, "observation_lines"), F.unix_micros("arrived_at")
+    lines, arrival = load(spark, data_dir, "observation_lines", spread=True), F.unix_micros("arrived_at")
     halfway = lines.agg(F.percentile_approx(arrival, 0.5)).first()[0]
     table.merge(lines.where(arrival <= halfway))
     table.merge(lines.where(arrival > halfway))

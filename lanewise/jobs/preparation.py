@@ -10,7 +10,7 @@ from lanewise.functions.pollution import SCORE_TERMS
 from lanewise.plans.readings import pair_logs, to_compact, with_labels, with_numbers
 from lanewise.plans.seconds import POSITION, vehicle_seconds
 from lanewise.sinks.tables import replace_csv, replace_hours, replace_table
-from lanewise.sources.tables import read_table, table_path
+from lanewise.sources.tables import read_table, read_text_readings, table_path
 from lanewise.workspace import cached, new_folder
 
 # What a compact reading takes from each log.
@@ -45,7 +45,7 @@ def write_labelled(spark: SparkSession, path: str, folder: str) -> DataFrame:
 
     `<folder>/labelled` is ready for training. Rows that lack a term of the score go to `<folder>/unlabelled`.
     """
-    readings = with_labels(with_numbers(read_table(spark, path, schemas.READING_TEXT)))
+    readings = with_labels(with_numbers(read_text_readings(spark, path)))
     with cached(readings):
         labelled = readings.where(all_filled("label")).withColumn("timestep_time", second_index())
         replace_table(labelled.select(*schemas.LABELLED.names), f"{folder}/labelled")

@@ -31,15 +31,10 @@ def estimate_co2(observations: DataFrame) -> DataFrame:
     seconds = vehicle_seconds(observations, *MOTION, *KIND, "vehicle_slope", "vehicle_co2", filled=MOTION)
     seconds = materialize(seconds).withColumns({"vehicle_slope": slope, "power": power, "split": split})
 
+    forest = RandomForestRegressor(numTrees=6, maxDepth=9, featureSubsetStrategy="all", seed=SEED)
     train = seconds.where(F.col("split") == TRAIN)
-    if train.isEmpty():
-        predicted = seconds.withColumn("prediction", F.lit(0.0))
-    else:
-        forest = RandomForestRegressor(
-            labelCol="vehicle_co2", numTrees=6, maxDepth=9, featureSubsetStrategy="all", seed=SEED
-        )
-        predicted = fit_trees(train, forest, [*MOTION, "vehicle_slope", "power"], KIND).transform(seconds)
-    return predicted.select(
+    model = fit_trees(train, forest, F.col("vehicle_co2"), [*MOTION, "vehicle_slope", "power"], KIND)
+    return model.transform(seconds).select(
         "vehicle_id",
         second_index().alias("timestep_time"),
         "vehicle_co2",

@@ -5,8 +5,8 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.pollution import LOW
-from lanewise.ml.classifier import is_usable
+from lanewise.functions.pollution import HIGH
+from lanewise.ml.classifier import is_usable, replace_model
 from lanewise.ml.features import fit_trees
 from lanewise.ml.splits import SEED, TRAIN, vehicle_split
 from lanewise.ml.store import ModelStore
@@ -17,26 +17,19 @@ from lanewise.workspace import materialize, new_folder
 
 def fit_level_classifier(usable: DataFrame) -> PipelineModel:
     """Fit a model whose `prediction` is the `pollution_index` itself."""
-    forest = RandomForestClassifier(
-        labelCol="pollution_index", numTrees=15, maxDepth=6, featureSubsetStrategy="0.7", maxBins=64, seed=SEED
-    )
-    return fit_trees(usable, forest, READING_NUMBERS, ["location_id"])
+    forest = RandomForestClassifier(numTrees=15, maxDepth=6, featureSubsetStrategy="0.7", maxBins=64, seed=SEED)
+    # Declaring the levels spares MLlib a pass to find them, and holds even if the rows lack one.
+    levels = {"ml_attr": {"type": "nominal", "num_vals": HIGH + 1}}
+    label = F.col("pollution_index").cast("double").alias("label", metadata=levels)
+    return fit_trees(usable, forest, label, READING_NUMBERS, ["location_id"])
 
 
 def predict_levels(labelled: DataFrame, model_path: str) -> DataFrame:
-    """Fit on 70% of the vehicles, store the model, and predict the level of every usable vehicle-second.
-
-    If no vehicle falls on the training side, nothing is stored and every prediction is the lowest level.
-    """
+    """Fit on 70% of the vehicles, store the model, and predict the level of every usable vehicle-second."""
     usable = materialize(labelled.where(is_usable()).distinct().withColumn("split", vehicle_split()))
-    train = usable.where(F.col("split") == TRAIN)
-    if train.isEmpty():
-        predicted = usable.withColumn("prediction", F.lit(LOW))
-    else:
-        model = fit_level_classifier(train)
-        ModelStore(labelled.sparkSession, model_path).save(model)
-        predicted = model.transform(usable)
-    return predicted.select(*READING_KEY, "pollution_index", "split", F.col("prediction").cast("int"))
+    store = ModelStore(labelled.sparkSession, model_path)
+    model = replace_model(store, usable.where(F.col("split") == TRAIN), fit_level_classifier)
+    return model.transform(usable).select(*READING_KEY, "pollution_index", "split", F.col("prediction").cast("int"))
 
 
 def classify_three_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,19 @@
 import itertools
 from collections import Counter
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.concurrency import side_by_side
 from lanewise.functions.pollution import is_polluting
-from lanewise.ml.classifier import fit_classifier, is_usable
+from lanewise.ml.classifier import fit_classifier, is_usable, replace_model
 from lanewise.ml.splits import vehicle_fold
 from lanewise.ml.store import ModelStore
 from lanewise.sources.tables import load
-from lanewise.workspace import cached, new_folder
+from lanewise.workspace import new_folder
 
 RESULT_DDL = "max_depth int, trees int, rows_scored long, correct long, accuracy double, best boolean"
 
@@ -37,20 +37,16 @@ def cross_validate(
 ) -> Counter:
     """The right predictions per `(depth, trees)` when each fold is scored by a model of the other folds."""
 
-    @inheritable_thread_target(usable.sparkSession)
-    def trial(depth: int, fold: int) -> dict[tuple[int, int], int]:
+    def trial(setting: tuple[int, int]) -> dict[tuple[int, int], int]:
+        depth, fold = setting
         held_out = vehicle_fold(folds) == fold
-        train, test = usable.where(~held_out), usable.where(held_out)
-        if train.isEmpty():
-            correct = dict.fromkeys(tree_counts, test.where(~is_polluting()).count())
-        else:
-            correct = correct_by_tree_count(fit_classifier(train, max(tree_counts), depth), test, tree_counts)
+        model = fit_classifier(usable.where(~held_out), max(tree_counts), depth)
+        correct = correct_by_tree_count(model, usable.where(held_out), tree_counts)
         return {(depth, trees): rows for trees, rows in correct.items()}
 
     totals = Counter()
-    with ThreadPoolExecutor(parallel_fits) as pool:
-        for result in [pool.submit(trial, *setting) for setting in itertools.product(depths, range(folds))]:
-            totals.update(result.result())
+    for result in side_by_side(usable.sparkSession, trial, itertools.product(depths, range(folds)), parallel_fits):
+        totals.update(result)
     return totals
 
 
@@ -67,13 +63,15 @@ def tune(
     Of equally good settings the one with fewer trees wins, and then the shallower. Each of the
     `parallel_fits` caches its own training data, so lower the number if memory is short.
     """
-    spark = labelled.sparkSession
-    with cached(labelled.where(is_usable())) as usable:
-        rows = usable.count()
-        correct = cross_validate(usable, depths, tree_counts, folds, parallel_fits)
-        best = min(correct, key=lambda setting: (-correct[setting], setting[1], setting[0]))
-        ModelStore(spark, model_path).save(fit_classifier(usable, trees=best[1], max_depth=best[0]))
-    scores = [(*setting, rows, right, right / rows, setting == best) for setting, right in correct.items()]
+    spark, usable = labelled.sparkSession, labelled.where(is_usable())
+    correct = cross_validate(usable, depths, tree_counts, folds, parallel_fits)
+    depth, trees = best = min(correct, key=lambda setting: (-correct[setting], setting[1], setting[0]))
+    replace_model(ModelStore(spark, model_path), usable, partial(fit_classifier, trees=trees, max_depth=depth))
+
+    rows = usable.count()
+    scores = [
+        (*setting, rows, right, right / rows if rows else None, setting == best) for setting, right in correct.items()
+    ]
     return spark.createDataFrame(scores, RESULT_DDL)
 
 

@@ -1,11 +1,34 @@
-"""Weighted PageRank as a fixed number of joins."""
+"""Weighted PageRank as a chain of identical joins.
+
+Score that doesn't follow an edge, because of damping or a dead end, is shared out evenly. That pool is
+modelled as one more node, so an iteration is a single join and sum, with no total to be fetched between
+iterations, and several iterations run as one Spark plan.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.nulls import or_zero
 from lanewise.operators.lookups import as_lookup
-from lanewise.workspace import materialize_measured
+from lanewise.workspace import materialize, materialize_measured
+
+ITERATIONS_PER_PLAN = 7
+
+# Real nodes are numbered from 0. The pool has an edge to each, so as a source it is split into parts.
+POOL = -1
+NODES_PER_POOL_PART = 100_000
+
+
+def _transitions(nodes: DataFrame, edges: DataFrame, size: int, damping: float) -> DataFrame:
+    """`(src, dst, share)` between numbered nodes and the pool. The pool holds what the new scores will shed."""
+    sources = nodes.select(F.col("node").alias("src"), F.col("id").alias("src_id"), "leaving")
+    sheds = F.when(F.isnull("leaving"), 1.0).otherwise(1 - damping)
+    targets = nodes.select(F.col("node").alias("dst"), "id", sheds.alias("sheds"))
+    along_edges = edges.join(sources, "src").join(targets, "dst")
+    to_nodes = along_edges.select("src_id", "id", damping * F.col("weight") / F.col("leaving"), "sheds")
+    to_nodes = to_nodes.union(targets.select(F.lit(POOL), "id", F.lit(1 / size), "sheds"))
+    to_nodes = to_nodes.toDF("src", "dst", "share", "sheds")
+    to_pool = to_nodes.groupBy("src").agg(F.lit(POOL), F.sum(F.col("share") * F.col("sheds")))
+    return to_nodes.drop("sheds").union(to_pool)
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -15,32 +38,22 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     a dead end. Scores start equal and always sum to 1.
     """
     leaving = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("leaving"))
-    shares = as_lookup(
-        edges.join(leaving, F.col("src") == F.col("node")).select(
-            "src", "dst", (F.col("weight") / F.col("leaving")).alias("share")
-        )
-    )
-    nodes, measured = materialize_measured(
-        nodes.join(leaving, "node", "left").select("node", F.isnull("leaving").alias("dead_end")),
-        size=F.count("*"),
-        dead_ends=F.count_if("dead_end"),
-    )
-    size = max(measured["size"], 1)
-    scores, stranded = nodes.withColumn("score", F.lit(1 / size)), measured["dead_ends"] / size
-
-    for _ in range(iterations):
-        passed_on = scores.join(shares, F.col("node") == F.col("src")).select(
-            F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("received")
-        )
-        for_everyone = (1 - damping + damping * stranded) / size
-        updated = (
-            nodes.unionByName(passed_on, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.bool_or("dead_end").alias("dead_end"),
-                (for_everyone + damping * or_zero(F.sum("received"))).alias("score"),
-            )
-        )
-        scores, measured = materialize_measured(updated, stranded=F.sum(F.when(F.col("dead_end"), F.col("score"))))
-        stranded = measured["stranded"] or 0.0
-    return scores.select("node", "score")
+    numbered = nodes.join(leaving, "node", "left").withColumn("id", F.monotonically_increasing_id())
+    nodes, measured = materialize_measured(numbered, size=F.count("*"))
+    parts = 1 + measured["size"] // NODES_PER_POOL_PART
+
+    is_pool = F.col("src") == POOL
+    own_part = F.when(is_pool, POOL - F.pmod(F.xxhash64("dst"), F.lit(parts))).otherwise(F.col("src"))
+    all_parts = F.explode(F.sequence("src", F.when(is_pool, -parts).otherwise(F.col("src")))).alias("src")
+    transitions = _transitions(nodes, edges, max(measured["size"], 1), damping)
+    transitions = as_lookup(transitions.withColumn("src", own_part))
+    received = F.sum(F.col("score") * F.col("share"))
+
+    # Everything starts in the pool, and a first extra step deals it out evenly.
+    scores = nodes.sparkSession.range(POOL, POOL + 1, numPartitions=1).toDF("src").withColumn("score", F.lit(1.0))
+    for step in range(1, iterations + 2):
+        passed_on = scores.select(all_parts, "score").join(transitions, "src")
+        scores = passed_on.groupBy("dst").agg(received).toDF("src", "score")
+        if step % ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores)
+    return nodes.join(scores, F.col("id") == F.col("src")).select("node", "score")

@@ -1,10 +1,13 @@
 """The way from the raw logs to compact, typed and labelled readings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import hour_index, second_index
 from lanewise.functions.geo import CITY_GRID, Grid
+from lanewise.functions.nulls import all_filled
 from lanewise.functions.numbers import parse_number
 from lanewise.functions.payloads import parse_payload
 from lanewise.functions.pollution import is_polluting, pollution_level, pollution_score
@@ -34,8 +37,9 @@ def to_compact(observations: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
 
 
 def with_numbers(text_readings: DataFrame) -> DataFrame:
-    """Readings with their ten numeric columns turned from text into doubles; other text becomes null."""
-    return text_readings.withColumns({name: parse_number(F.col(name)) for name in READING_NUMBERS})
+    """Readings with their numeric columns turned from text into doubles; other text becomes null."""
+    numeric = [name for name in text_readings.columns if name in READING_NUMBERS]
+    return text_readings.withColumns({name: parse_number(F.col(name)) for name in numeric})
 
 
 def with_labels(readings: DataFrame) -> DataFrame:
@@ -47,12 +51,15 @@ def with_labels(readings: DataFrame) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add `readable` and the twelve typed fields of each message, in a batch or on a stream.
+def decode_messages(
+    messages: DataFrame, fields: Sequence[str] = READING_COLUMNS, filled: Sequence[str] = ()
+) -> DataFrame:
+    """Add `readable` and the typed `fields` to a batch or stream of messages; keep those with all of `filled`.
 
     A field is null if it is absent or not a number where one belongs, or if the payload is unreadable.
     """
     # Behind a generator the payload is parsed once. As a plain column, every filter on a field would be
     # pushed below the projection with a copy of the parser.
-    parsed = messages.withColumn("fields", F.explode(F.array(parse_payload(F.col("payload")))))
-    return with_numbers(parsed.select(*messages.columns, F.isnotnull("fields").alias("readable"), "fields.*"))
+    parsed = messages.withColumn("fields", F.explode(F.array(parse_payload(F.col("payload"), fields))))
+    texts = parsed.select(*messages.columns, F.isnotnull("fields").alias("readable"), "fields.*")
+    return with_numbers(texts).where(all_filled(*filled))

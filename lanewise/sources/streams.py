@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from lanewise import folders, schemas
 from lanewise.sources.kafka import Topic, records_as_messages, topic_or_path
+from lanewise.sources.tables import spread_if_small
 
 EARLIEST, LATEST = "earliest", "latest"
 
@@ -62,7 +63,7 @@ def stream_messages(
             options["maxOffsetsPerTrigger"] = str(batch_limit)
         return records_as_messages(spark.readStream.format("kafka").options(**options).load())
 
-    messages = stream_table(spark, source, schemas.MESSAGES, batch_limit)
+    messages = spread_if_small(stream_table(spark, source, schemas.MESSAGES, batch_limit), source)
     if start == EARLIEST:
         return messages
     if start != LATEST or state_folder is None:

@@ -1,5 +1,7 @@
 """Reading telemetry tables from Parquet or CSV under their declared schemas."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,15 +13,29 @@ from lanewise.functions.clock import HOUR, HOUR_PARTITION, Period
 # field (null) from a quoted empty one (empty text).
 CSV_READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\0"}
 
+BYTES_PER_CORE = 8 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: a Parquet file or folder called `<name>.parquet`."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in `schemas.TABLES` from a data folder."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the `rows` read from `path` out to all cores if there are too few files and bytes to occupy them.
+
+    Worth it before work that costs far more than the scan, such as parsing text. Large inputs are left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = [size for _, size in islice(folders.data_files(rows.sparkSession, path), cores)]
+    return rows.repartition(cores) if len(sizes) < cores and sum(sizes) < cores * BYTES_PER_CORE else rows
+
+
+def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One of the tables in `schemas.TABLES` from a data folder, on request through `spread_if_small`."""
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(schemas.TABLES[name]).parquet(path)
+    return spread_if_small(rows, path) if spread else rows
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -65,3 +81,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType, period: Perio
     if period and HOUR_PARTITION in rows.columns:
         rows = rows.where(F.col(HOUR_PARTITION).between(period.start // HOUR, period.end // HOUR))
     return rows.select(*schema.names)
+
+
+def read_text_readings(spark: SparkSession, path: str) -> DataFrame:
+    """A compact readings file as twelve text columns, ready to be parsed on all cores."""
+    return spread_if_small(read_table(spark, path, schemas.READING_TEXT), path)

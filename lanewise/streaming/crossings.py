@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import MINUTE
 from lanewise.functions.geo import EAST_CENTRE, Area
-from lanewise.functions.nulls import all_filled
 from lanewise.operators.ranking import first_per_key
+from lanewise.plans.readings import decode_messages
 from lanewise.plans.seconds import POSITION, along_track
 from lanewise.schemas import READING_KEY
 from lanewise.sinks.live_tables import TableSpec
 from lanewise.streaming.job import StreamJob, replay_messages
-from lanewise.streaming.vehicles import keyed_readings, store_first_copies
+from lanewise.streaming.vehicles import store_first_copies
 
 ENTER, EXIT = "enter", "exit"
 
@@ -74,7 +74,8 @@ def keep_crossings(job: StreamJob, messages: DataFrame, area: Area = EAST_CENTRE
         track = sides.read_since(earliest).join(vehicles, "vehicle_id", "semi").unionByName(start)
         crossings.replace(known.where(affected), find_crossings(track).where(affected), batch)
 
-    located = keyed_readings(messages).where(all_filled(*POSITION))
+    fields = [*READING_KEY, *POSITION]
+    located = decode_messages(messages, fields, filled=fields)
     job.start(CROSSINGS.name, located.select(*READING_KEY, "msg_offset", area.contains().alias("inside")), store)
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.nulls import all_filled
+from lanewise.concurrency import side_by_side
 from lanewise.operators.ranking import top_per_key
 from lanewise.plans.readings import decode_messages
 from lanewise.plans.windows import TEN_SECONDS, Windows, highest_first, traffic_measures
@@ -85,20 +85,23 @@ def keep_window_tables(
     A micro-batch shows only the locations that changed, which is not enough to rank a window. So the
     totals of all locations are kept in `standings`, and each window that changed is ranked from there.
     """
-    rankings = [table for table in tables if table.ranked_by]
+    has_ranking = any(table.ranked_by for table in tables)
     needed = {measure for table in tables for measure in table.measures}
-    needed |= {"count", "pollution"} if rankings else set()
-    located = decode_messages(messages).where(all_filled("location_id"))
+    needed |= {"count", "pollution"} if has_ranking else set()
+    standings = job.table(STANDINGS)
 
     def store(changed: DataFrame, batch: int) -> None:
+        def write(table: MonitorTable) -> None:
+            totals = standings.read_sharing(changed, ["start_time"]) if table.ranked_by else changed
+            job.table(table.spec).upsert(table.rows(totals, top), batch)
+
         with cached(changed):
-            if rankings:
-                standings = job.table(STANDINGS)
-                standings.upsert(changed, batch)
-                whole_windows = standings.read_sharing(standings.read_batch(batch), ["start_time"])
-            for table in tables:
-                job.table(table.spec).upsert(table.rows(whole_windows if table.ranked_by else changed, top), batch)
+            if changed.count():
+                if has_ranking:
+                    standings.upsert(changed, batch)
+                side_by_side(job.spark, write, tables)
 
+    located = decode_messages(messages, filled=["location_id"])
     job.start("monitor", windows.by_location(located, *traffic_measures(*sorted(needed))), store)
 
 

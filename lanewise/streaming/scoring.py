@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.line_protocol import float_field, integer_field, point, tag, text_field
-from lanewise.functions.nulls import all_filled
 from lanewise.functions.payloads import wire_name
 from lanewise.ml.classifier import predict, trained_classifier
+from lanewise.ml.features import FEATURES
 from lanewise.ml.store import ModelStore
 from lanewise.operators.ranking import rank_within
 from lanewise.plans.readings import decode_messages
@@ -64,7 +64,7 @@ def keep_predictions(
         lines = table.read_batch(batch).select(prediction_point(measurement).alias("point"))
         write_points(lines, points or f"{job.folder}/points", f"batch-{batch}")
 
-    features = decode_messages(messages).select("msg_offset", "sent_at", *READING_NUMBERS, "location_id")
+    features = decode_messages(messages, FEATURES).select("msg_offset", "sent_at", *FEATURES)
     job.start(PREDICTIONS.name, features, store)
 
 
@@ -72,7 +72,7 @@ def keep_predicted_hotspots(
     job: StreamJob, messages: DataFrame, model_path: str, windows: Windows = TEN_SECONDS
 ) -> None:
     """Keep `predicted_hotspots`: each window's locations, ranked by their readings classed as polluting."""
-    complete = decode_messages(messages).where(all_filled("location_id", *READING_NUMBERS))
+    complete = decode_messages(messages, FEATURES, filled=FEATURES)
     counts = windows.by_location(
         predict(ModelStore(job.spark, model_path).load(), complete),
         F.count("*").alias("message_count"),

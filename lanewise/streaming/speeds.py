@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.nulls import all_filled
 from lanewise.functions.sketches import vehicle_sketch
 from lanewise.functions.traffic import STANDING_KMH
 from lanewise.operators.lookups import as_lookup
@@ -32,9 +31,10 @@ SPEED_RATIOS = window_table(
 VEHICLE_COUNTS = window_table("vehicle_counts", "location_id string, message_count long, vehicles long")
 
 
-def located_speeds(messages: DataFrame) -> DataFrame:
+def located_speeds(messages: DataFrame, *other_fields: str) -> DataFrame:
     """The decoded messages that have both a location and a speed."""
-    return decode_messages(messages).where(all_filled("location_id", "vehicle_speed"))
+    needed = ["location_id", "vehicle_speed"]
+    return decode_messages(messages, [*needed, *other_fields], filled=needed)
 
 
 def _count_and_mean() -> list[Column]:
@@ -51,8 +51,8 @@ def _first_by(name: str, order: Column) -> Column:
 
 def keep_extreme_vehicles(job: StreamJob, messages: DataFrame, windows: Windows = TEN_SECONDS) -> None:
     """Keep `extreme_vehicles`: who really was fastest and slowest per location and window, and where."""
-    speed = F.col("vehicle_speed")
-    extremes = windows.by_location(located_speeds(messages), _first_by("fastest", -speed), _first_by("slowest", speed))
+    readings, speed = located_speeds(messages, "vehicle_id", "vehicle_x", "vehicle_y"), F.col("vehicle_speed")
+    extremes = windows.by_location(readings, _first_by("fastest", -speed), _first_by("slowest", speed))
     job.keep(EXTREME_VEHICLES, extremes.select("*", "fastest.*", "slowest.*"))
 
 
@@ -82,8 +82,9 @@ def keep_speed_ratios(
 
 def keep_vehicle_counts(job: StreamJob, messages: DataFrame, windows: Windows = MINUTES) -> None:
     """Keep `vehicle_counts`: different vehicles per location and window, from a sketch of bounded size."""
+    ids = ["location_id", "vehicle_id"]
     counts = windows.by_location(
-        decode_messages(messages).where(all_filled("location_id", "vehicle_id")),
+        decode_messages(messages, ids, filled=ids),
         F.count("*").alias("message_count"),
         F.theta_sketch_estimate(vehicle_sketch()).alias("vehicles"),
     )

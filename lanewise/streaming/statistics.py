@@ -48,13 +48,14 @@ def keep_statistics(
     job: StreamJob, messages: DataFrame, windows: Windows = TEN_SECONDS, top: int | None = None
 ) -> None:
     """Keep the table `statistics` and, given `top`, also `top_visits` from the same pass over the messages."""
+    readings = decode_messages(messages, ["location_id", "vehicle_speed"])
     followers = [_leaderboard(job, top)] if top else []
-    job.keep(STATISTICS, speed_statistics(decode_messages(messages), windows), *followers)
+    job.keep(STATISTICS, speed_statistics(readings, windows), *followers)
 
 
 def keep_top_visits(job: StreamJob, messages: DataFrame, windows: Windows = TEN_SECONDS, top: int = 3) -> None:
     """Keep only `top_visits`: the `top` pairs of location and window with the most messages so far."""
-    counts = windows.by_location(decode_messages(messages), F.count("*").alias("count"))
+    counts = windows.by_location(decode_messages(messages, ["location_id"]), F.count("*").alias("count"))
     job.start(TOP_VISITS.name, counts, _leaderboard(job, top))
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.nulls import all_filled
 from lanewise.operators.ranking import first_per_key
 from lanewise.plans.readings import decode_messages
 from lanewise.schemas import READING_COLUMNS, READING_KEY
@@ -19,7 +18,7 @@ VEHICLE_STATES = TableSpec("vehicle_states", f"{MESSAGE_DDL}, message_count long
 
 def keyed_readings(messages: DataFrame) -> DataFrame:
     """The decoded messages that name both a vehicle and a second."""
-    return decode_messages(messages).where(all_filled(*READING_KEY)).select(*MESSAGE_COLUMNS)
+    return decode_messages(messages, filled=READING_KEY).select(*MESSAGE_COLUMNS)
 
 
 def store_first_copies(table: LiveTable, readings: DataFrame, batch: int) -> None:

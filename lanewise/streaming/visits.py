@@ -7,7 +7,6 @@ Here the stored visits are extended or bridged by whatever arrives, and open vis
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.nulls import all_filled
 from lanewise.plans.readings import decode_messages
 from lanewise.sinks.live_tables import TableSpec
 from lanewise.streaming.job import StreamJob, replay_messages
@@ -70,7 +69,7 @@ def keep_visits(job: StreamJob, messages: DataFrame, pause_seconds: int = 30) ->
                 in_reach = table.read_since(earliest - pause_seconds, before=batch).join(stays, VISITOR, "semi")
                 table.replace(in_reach, join_stays(in_reach.unionByName(stays), pause_seconds), batch)
 
-    readings = decode_messages(messages).where(all_filled(*VISITOR))
+    readings = decode_messages(messages, [*VISITOR, "vehicle_speed"], filled=VISITOR)
     job.start(VISITS.name, readings.select(*VISITOR, "sent_at", "vehicle_speed"), store)
 
 
