@@ -14,7 +14,9 @@ FOREIGN_TO_INTEGERS = "[^0-9+ -]"
 def parse_number(text: Column) -> Column:
     """The finite double that `text` spells, space padding aside; null for any other text."""
     value = F.when(~text.rlike(FOREIGN_TO_NUMBERS), text).try_cast("double")
-    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+    # "1e999" overflows. The remainder leaves a finite value as it is and turns an infinite one into NaN,
+    # without a comparison that would have the text parsed a second time.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def parse_integer(text: Column) -> Column:

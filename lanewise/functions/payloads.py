@@ -39,4 +39,6 @@ def parse_payload(payload: Column, columns: Sequence[str] = READING_COLUMNS) ->
     in_tables = ", ".join(f"{name}: string" for name in columns)
     framed = F.concat(F.lit("["), payload, F.lit(",null]"))
     values = F.from_json(framed, f"array<struct<{on_the_wire}>>", STRICT_JSON)
-    return F.when(F.size(values) == 2, F.get(values, 0)).cast(f"struct<{in_tables}>")
+    # The lambda lets the length be checked without naming `values` twice, which would parse twice.
+    just_the_two = F.flatten(F.filter(F.array(values), lambda parsed: F.size(parsed) == 2))
+    return F.get(just_the_two, 0).cast(f"struct<{in_tables}>")

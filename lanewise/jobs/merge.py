@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from lanewise.folders import Versions
 from lanewise.jobs.ingest import OK, REJECTED, rejected_lines, validate_lines
+from lanewise.operators.lookups import as_lookup
 from lanewise.operators.ranking import first_per_key
 from lanewise.plans.seconds import vehicle_seconds
 from lanewise.schemas import DELIVERED_LINES, OBSERVATIONS, READING_KEY
@@ -24,17 +25,15 @@ def apply_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     """`stored` with the winning revision of each vehicle and second in place of the whole row, or added.
 
     `action` says whether a row was `kept`, `updated` or `inserted`, and `source_file_id` by which file.
+    As long as the revised keys are few, the stored rows are filtered where they lie and not shuffled.
     """
-    winners = first_per_key(revisions, READING_KEY, [F.desc(name) for name in PRECEDENCE])
-    old = stored.select(*READING_KEY, F.struct(*MEASURES).alias("old"))
-    new = winners.select(*READING_KEY, F.struct(*MEASURES).alias("new"), F.col("file_id").alias("source_file_id"))
-    action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
-    return (
-        old.join(new, list(READING_KEY), "full")
-        .select(*READING_KEY, F.coalesce("new", "old").alias("row"), action.alias("action"), "source_file_id")
-        .select("*", "row.*")
-        .select(*OBSERVATIONS.names, "action", "source_file_id")
-    )
+    key = list(READING_KEY)
+    revised_keys = as_lookup(revisions.select(*key).distinct())
+    kept = stored.join(revised_keys, key, "anti").select(*OBSERVATIONS.names, F.lit("kept"), F.lit(None))
+    replaced = stored.join(revised_keys, key, "semi").select(*key, F.lit("updated").alias("action"))
+    winners = first_per_key(revisions, key, [F.desc(name) for name in PRECEDENCE]).join(replaced, key, "left")
+    action = F.coalesce("action", F.lit("inserted")).alias("action")
+    return winners.select(*OBSERVATIONS.names, action, F.col("file_id").alias("source_file_id")).union(kept)
 
 
 class RevisedObservations:
@@ -77,7 +76,7 @@ def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     table = RevisedObservations(spark, new_folder(spark, "revised"))
     table.start_from(load(spark, data_dir, "observations"))
     lines, arrival = load(spark, data_dir, "observation_lines", spread=True), F.unix_micros("arrived_at")
-    halfway = lines.agg(F.percentile_approx(arrival, 0.5)).first()[0]
+    halfway = load(spark, data_dir, "observation_lines").agg(F.percentile_approx(arrival, 0.5)).first()[0]
     table.merge(lines.where(arrival <= halfway))
     table.merge(lines.where(arrival > halfway))
     return table.read()

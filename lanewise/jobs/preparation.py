@@ -11,7 +11,7 @@ from lanewise.plans.readings import pair_logs, to_compact, with_labels, with_num
 from lanewise.plans.seconds import POSITION, vehicle_seconds
 from lanewise.sinks.tables import replace_csv, replace_hours, replace_table
 from lanewise.sources.tables import read_table, read_text_readings, table_path
-from lanewise.workspace import cached, new_folder
+from lanewise.workspace import cached, materialize, new_folder
 
 # What a compact reading takes from each log.
 MOTION_MEASURES = ("vehicle_speed", *POSITION)
@@ -45,11 +45,10 @@ def write_labelled(spark: SparkSession, path: str, folder: str) -> DataFrame:
 
     `<folder>/labelled` is ready for training. Rows that lack a term of the score go to `<folder>/unlabelled`.
     """
-    readings = with_labels(with_numbers(read_text_readings(spark, path)))
-    with cached(readings):
-        labelled = readings.where(all_filled("label")).withColumn("timestep_time", second_index())
-        replace_table(labelled.select(*schemas.LABELLED.names), f"{folder}/labelled")
-        replace_table(readings.where(F.isnull("label")).select(*schemas.READING_COLUMNS), f"{folder}/unlabelled")
+    readings = materialize(with_labels(with_numbers(read_text_readings(spark, path))))
+    labelled = readings.where(all_filled("label")).withColumn("timestep_time", second_index())
+    replace_table(labelled.select(*schemas.LABELLED.names), f"{folder}/labelled")
+    replace_table(readings.where(F.isnull("label")).select(*schemas.READING_COLUMNS), f"{folder}/unlabelled")
     return readings
 
 

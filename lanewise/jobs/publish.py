@@ -11,7 +11,7 @@ from lanewise.functions.payloads import encode_payload, parse_payload
 from lanewise.sinks.points import Sender, write_points
 from lanewise.sinks.topics import send_messages
 from lanewise.sources.kafka import Topic
-from lanewise.sources.tables import read_table, table_path
+from lanewise.sources.tables import read_table, spread_if_small, table_path
 from lanewise.workspace import new_folder
 
 READING_MEASUREMENT = "vehicle_reading"
@@ -51,7 +51,7 @@ def publish_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all compact readings, and show each message beside the values that it decodes to."""
     folder = new_folder(spark, "topic")
     publish_readings(spark, table_path(data_dir, "readings"), folder)
-    sent = read_table(spark, folder, schemas.MESSAGES)
+    sent = spread_if_small(read_table(spark, folder, schemas.MESSAGES), folder)
     return sent.withColumn("fields", parse_payload(F.col("payload"))).select("payload", "fields.*")
 
 

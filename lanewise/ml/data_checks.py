@@ -87,11 +87,11 @@ def population_stability(training: DataFrame, live: DataFrame, features: Sequenc
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the classifier's numeric features move with each other and with the pollution level."""
-    labelled = load(spark, data_dir, "labelled_readings").where(has_valid_level())
+    labelled = load(spark, data_dir, "labelled_readings", spread=True).where(has_valid_level())
     return pairwise_correlations(labelled, [*READING_NUMBERS, "pollution_index"])
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of the messages has drifted from the labelled readings."""
-    live = decode_messages(load(spark, data_dir, "messages"))
+    live = decode_messages(load(spark, data_dir, "messages", spread=True), READING_NUMBERS)
     return population_stability(load(spark, data_dir, "labelled_readings"), live, READING_NUMBERS)

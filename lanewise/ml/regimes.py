@@ -1,6 +1,6 @@
 """Grouping vehicle-seconds into driving regimes, such as idling, cruising and accelerating."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from lanewise.ml.splits import SEED
 from lanewise.operators.ranking import top_overall
 from lanewise.plans.seconds import vehicle_seconds
 from lanewise.sources.tables import load
-from lanewise.workspace import materialize
+from lanewise.workspace import materialize, materialize_measured
 
 MEASURES = {
     "speed": "vehicle_speed",
@@ -20,7 +20,7 @@ MEASURES = {
 
 # Iterations end once no centre moves by more than this many standard deviations.
 TOLERANCE = 0.01
-RESTARTS = 5
+ATTEMPTS = 6
 
 
 def _standardised(seconds: DataFrame) -> tuple[DataFrame, int]:
@@ -36,21 +36,30 @@ def _standardised(seconds: DataFrame) -> tuple[DataFrame, int]:
     return seconds.withColumn("scaled", F.array(*scaled)), total_rows
 
 
-def _fit_centres(points: DataFrame, k: int) -> KMeansModel:
+def _describe(assigned: DataFrame) -> DataFrame:
+    variance = sum(F.var_pop(F.col("scaled")[axis]) for axis in range(len(MEASURES)))
+    return assigned.groupBy("prediction").agg(
+        F.count("*").alias("row_count"),
+        *(F.avg(name).alias(name) for name in MEASURES),
+        (variance * F.count("*")).alias("squared_error"),
+    )
+
+
+def _clusters(points: DataFrame, k: int) -> DataFrame:
     """k-means that starts over while it finds fewer non-empty clusters than the points allow.
 
     Scalable seeding can miss a rare point among many copies of a few. A restart draws its first centres
     from the distinct points, weighted back by their copies, so they all differ.
     """
-    learner = KMeans(k=k, seed=SEED, tol=TOLERANCE, maxIter=100)
-    model = learner.fit(points)
+    learner, examples = KMeans(k=k, tol=TOLERANCE, maxIter=100), points
     distinct = points.groupBy("features").count()
-    for restart in range(RESTARTS):
-        found = sum(size > 0 for size in model.summary.clusterSizes)
-        if found == k or found == distinct.limit(k).count():
+    for attempt in range(ATTEMPTS):
+        model = learner.setSeed(SEED + attempt).fit(examples)
+        clusters, measured = materialize_measured(_describe(model.transform(points)), found=F.count("*"))
+        if measured["found"] == k or measured["found"] == distinct.limit(k).count():
             break
-        model = learner.setParams(initMode="random", weightCol="count", seed=SEED + restart).fit(distinct)
-    return model
+        learner, examples = learner.setInitMode("random").setWeightCol("count"), distinct
+    return clusters
 
 
 def driving_regimes(observations: DataFrame, k: int = 5) -> DataFrame:
@@ -61,18 +70,17 @@ def driving_regimes(observations: DataFrame, k: int = 5) -> DataFrame:
     columns = (F.col(column).alias(name) for name, column in MEASURES.items())
     seconds = vehicle_seconds(observations, *columns, filled=list(MEASURES.values())).select(*MEASURES)
     points, total_rows = _standardised(materialize(seconds))
-    points = points.withColumn("features", array_to_vector("scaled"))
-    assigned = _fit_centres(points, k).transform(points) if total_rows else points.withColumn("prediction", F.lit(0))
-
-    variance = sum(F.var_pop(F.col("scaled")[axis]) for axis in range(len(MEASURES)))
-    clusters = assigned.groupBy("prediction").agg(
-        F.count("*").alias("row_count"),
+    if total_rows:
+        clusters = _clusters(points.withColumn("features", array_to_vector("scaled")), k)
+    else:
+        clusters = _describe(points.withColumn("prediction", F.lit(0)))
+    return top_overall(clusters, list(MEASURES), k).select(
+        (F.col("rank") - 1).alias("regime"),
+        "row_count",
         F.lit(total_rows).cast("long").alias("total_rows"),
-        *(F.avg(name).alias(name) for name in MEASURES),
-        (variance * F.count("*")).alias("squared_error"),
+        *MEASURES,
+        "squared_error",
     )
-    ordered = top_overall(clusters, list(MEASURES), k)
-    return ordered.select((F.col("rank") - 1).alias("regime"), *clusters.drop("prediction").columns)
 
 
 def driving_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

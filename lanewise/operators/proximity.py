@@ -1,8 +1,8 @@
 """Finding points that are close together, through a grid in metres.
 
-Points are first summarised into boxes. Boxes are paired with their neighbours on the grid, and only the
-points of boxes that can be within reach are compared, in tiles of bounded size. Points have the columns
-`x` and `y`, in degrees.
+Where points are dense they are summarised into boxes. Boxes are paired with their neighbours on the grid,
+and only the points of boxes that can be within reach are compared, in tiles of bounded size. Points have
+the columns `x` and `y`, in degrees.
 """
 
 from collections.abc import Sequence
@@ -11,9 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.geo import METRES_PER_DEGREE_X, METRES_PER_DEGREE_Y, metres
-from lanewise.functions.grids import forward_steps, neighbour_step
+from lanewise.functions.grids import Step, all_steps, neighbour_step
+from lanewise.operators.hot_keys import crowded_keys
 from lanewise.workspace import materialize
 
+CELL = ("cell_x", "cell_y")
+
+# With cells this wide, a point reaches fewer than two of them on average.
+RADII_PER_CELL = 6
+
 # One task compares at most about this many points of one box with as many of another.
 POINTS_PER_TILE = 500
 
@@ -21,11 +27,11 @@ POINTS_PER_TILE = 500
 ROUNDING_MARGIN = 1e-6
 
 
-def grid_cell(side: float) -> list[Column]:
-    """`cell_x` and `cell_y` of a point, on a grid whose cells are `side` metres wide."""
+def grid_cell(side: float, shift: float = 0.0) -> list[Column]:
+    """`cell_x` and `cell_y` on a grid of `side` metres, for a point moved `shift` metres along both axes."""
     return [
-        F.floor(F.col("x") * METRES_PER_DEGREE_X / side).alias("cell_x"),
-        F.floor(F.col("y") * METRES_PER_DEGREE_Y / side).alias("cell_y"),
+        F.floor((F.col("x") * METRES_PER_DEGREE_X + shift) / side).alias("cell_x"),
+        F.floor((F.col("y") * METRES_PER_DEGREE_Y + shift) / side).alias("cell_y"),
     ]
 
 
@@ -50,7 +56,7 @@ def box_gap() -> Column:
 
 
 def neighbouring_boxes(
-    left: DataFrame, right: DataFrame, steps: Sequence[tuple[int, int]], radius: float, same: Sequence[str] = ()
+    left: DataFrame, right: DataFrame, steps: Sequence[Step], radius: float, same: Sequence[str] = ()
 ) -> DataFrame:
     """Pairs `(a, b)` of summarised boxes that are one of `steps` apart and may hold points within `radius`.
 
@@ -64,6 +70,11 @@ def neighbouring_boxes(
     return pairs.where(box_gap() <= radius).select("a", "b")
 
 
+def _within(pairs: DataFrame, radius: float) -> DataFrame:
+    distance = metres(F.col("a.x") - F.col("b.x"), F.col("a.y") - F.col("b.y"))
+    return pairs.select("a", "b", distance.alias("distance")).where(F.col("distance") <= radius)
+
+
 def points_within(left: DataFrame, right: DataFrame, box_pairs: DataFrame, radius: float) -> DataFrame:
     """`(a, b, distance)` for the points of paired boxes that are at most `radius` metres apart.
 
@@ -86,21 +97,42 @@ def points_within(left: DataFrame, right: DataFrame, box_pairs: DataFrame, radiu
 
     # A broadcast would undo the tiling, by leaving each crowded box in the task that holds it.
     tiles = spread(left, "a", "b").hint("merge").join(spread(right, "b", "a"), ["box_a", "box_b", "tile_a", "tile_b"])
-    distance = metres(F.col("a.x") - F.col("b.x"), F.col("a.y") - F.col("b.y"))
-    return tiles.select("a", "b", distance.alias("distance")).where(F.col("distance") <= radius)
+    return _within(tiles, radius)
 
 
-def near_pairs(points: DataFrame, radius: float, same: str, different: str) -> DataFrame:
-    """Each pair of points within `radius` metres that agree in the column `same` and not in `different`.
+def _pairs_by_cell(points: DataFrame, homes: DataFrame, radius: float, same: str, different: str) -> DataFrame:
+    """Send each point to the cells within its reach, and compare it with the points at home there."""
+    side, reach = radius * RADII_PER_CELL, radius * (1 + ROUNDING_MARGIN)
+    visitors = points.withColumn("a", F.struct(*points.columns))
+    for name, low, high in zip(CELL, grid_cell(side, -reach), grid_cell(side, reach)):
+        visitors = visitors.withColumn(name, F.explode(F.sequence(low, high)))
+    residents = homes.select(same, *CELL, F.struct(*points.columns).alias("b"))
+    pairs = visitors.select(same, *CELL, "a").join(residents, [same, *CELL])
+    return _within(pairs.where(F.col("a")[different] < F.col("b")[different]), radius)
 
-    The result is `(a, b, distance)`, where `a` and `b` hold the other columns and, in the field `box`,
-    those two. Points that agree in `different` share a box and are never compared, however many they are.
-    """
+
+def _pairs_by_box(points: DataFrame, crowd: DataFrame, radius: float, same: str, different: str) -> DataFrame:
+    """Points that agree in `different` share a box, so they are never compared, however many they are."""
     box = F.struct(same, different, *grid_cell(radius * (1 + ROUNDING_MARGIN)))
-    points = materialize(points.withColumn("box", box).drop(same, different))
-    boxes = summarise_boxes(points)
-    a, b = F.col("a.box"), F.col("b.box")
-    in_one_cell = (a["cell_x"] == b["cell_x"]) & (a["cell_y"] == b["cell_y"])
-    counted_once = F.when(in_one_cell, a[different] < b[different]).otherwise(a[different] != b[different])
-    box_pairs = neighbouring_boxes(boxes, boxes, [(0, 0), *forward_steps(2)], radius, [same])
-    return points_within(points, points, materialize(box_pairs.where(counted_once)), radius)
+    left, right = (rows.select(*points.columns, box.alias("box")) for rows in (points, crowd))
+    box_pairs = neighbouring_boxes(summarise_boxes(left), summarise_boxes(right), all_steps(2), radius, [same])
+    box_pairs = materialize(box_pairs.where(F.col("a.box")[different] < F.col("b.box")[different]))
+    found = points_within(left, right, box_pairs, radius)
+    return found.withColumns({side: F.col(side).dropFields("box") for side in "ab"})
+
+
+def near_pairs(
+    points: DataFrame, radius: float, same: str, different: str, crowd_size: int = POINTS_PER_TILE
+) -> DataFrame:
+    """`(a, b, distance)` for each two points within `radius` metres that agree in `same` but not in `different`.
+
+    A plain join on grid cells does while cells hold few points. Those with more than `crowd_size` would
+    make it quadratic, and go through boxes and tiles instead.
+    """
+    points = materialize(points)
+    homes, key = points.select("*", *grid_cell(radius * RADII_PER_CELL)), [same, *CELL]
+    crowded = crowded_keys(homes, key, crowd_size)
+    if crowded is None:
+        return _pairs_by_cell(points, homes, radius, same, different)
+    in_the_open = _pairs_by_cell(points, homes.join(crowded, key, "anti"), radius, same, different)
+    return in_the_open.union(_pairs_by_box(points, homes.join(crowded, key, "semi"), radius, same, different))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lanewise.functions.clock import HOUR, second_index
 from lanewise.functions.nulls import all_filled
 from lanewise.functions.traffic import is_standing
-from lanewise.operators.ordered import crowded_keys, with_next
+from lanewise.operators.hot_keys import crowded_keys
+from lanewise.operators.ordered import with_next
 from lanewise.operators.proximity import near_pairs
 from lanewise.operators.runs import group_runs
 from lanewise.plans.seconds import POSITION, vehicle_seconds
@@ -51,7 +52,7 @@ def encounters(observations: DataFrame, radius: float = 10) -> DataFrame:
     )
     meetings = near_pairs(moving, radius, same="timestep_time", different="vehicle_lane")
     vehicles = ["a.vehicle_id", "b.vehicle_id"]
-    second = F.col("a.box.timestep_time").cast("long")
+    second = F.col("a.timestep_time").cast("long")
     return meetings.groupBy(F.least(*vehicles).alias("vehicle_a"), F.greatest(*vehicles).alias("vehicle_b")).agg(
         F.count("*").alias("seconds"),
         F.min(second).alias("first_time"),

@@ -6,9 +6,9 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from lanewise.folders import Versions
+from lanewise.folders import Versions, matching
 
 Sender = Callable[[Sequence[str]], None]
 
@@ -53,3 +53,9 @@ def write_points(points: DataFrame, destination: str | Sender, delivery: str) ->
             destination(request)
 
     lines.foreachPartition(send)
+
+
+def read_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The `point` lines of all complete deliveries to a folder."""
+    deliveries = [part for delivery in matching(spark, f"{folder}/*") for part in Versions(spark, delivery).current()]
+    return spark.read.text(deliveries).toDF("point")

@@ -28,7 +28,8 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     sizes = [size for _, size in islice(folders.data_files(rows.sparkSession, path), cores)]
-    return rows.repartition(cores) if len(sizes) < cores and sum(sizes) < cores * BYTES_PER_CORE else rows
+    is_small = len(sizes) < cores and sum(sizes) < cores * BYTES_PER_CORE
+    return rows.repartition(cores, *rows.columns) if is_small else rows
 
 
 def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:

@@ -1,5 +1,7 @@
 """Comparing results with each other and with their SQL definitions."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
@@ -64,3 +66,10 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
         expected = connection.sql(sql_text(name))
         assert result.columns == expected.columns
         assert_same_rows(result, expected.fetchall())
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()

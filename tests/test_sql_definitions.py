@@ -1,17 +1,21 @@
 """Every query that has a SQL definition returns exactly what it states."""
 
+import re
+
 import pytest
 
 from lanewise.catalog import all_queries
 from lanewise.sql_text import has_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+    result = QUERIES[name](spark, sample_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, name, sample_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not name.startswith("stream_")])
