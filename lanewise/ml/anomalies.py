@@ -17,6 +17,9 @@ from lanewise.workspace import materialize
 # In a normal distribution, the 10th and 90th percentile lie this many deviations from the median.
 DECILE_DEVIATIONS = 1.2816
 
+# Little of these is smooth driving. For the other traits a low value is suspect too, as of a dead sensor.
+ONLY_TOO_HIGH = ("acceleration_spread", "hardest_braking", "standing_share")
+
 
 def _traits() -> dict[str, Column]:
     return {
@@ -70,7 +73,8 @@ def score_trips(
     # Traits are lopsided, so each side of the median has its own spread.
     value, (low, typical, high) = F.col("value"), (F.col("norm")[position] for position in range(3))
     spread = F.when(value >= typical, high - typical).otherwise(typical - low) / DECILE_DEVIATIONS
-    score = F.when(value == typical, 0.0).otherwise(F.try_divide(F.abs(value - typical), spread))
+    harmless = (value == typical) | ((value < typical) & F.col("trait").isin(*ONLY_TOO_HIGH))
+    score = F.when(harmless, 0.0).otherwise(F.try_divide(F.abs(value - typical), spread))
     finding = F.struct(score.alias("score"), "trait", "value", typical.alias("typical_value"), "compared_with")
     worst = _with_norms(values.where(all_filled("value")), min_peers).groupBy("vehicle_id")
     scored = trips.join(worst.agg(F.max(finding).alias("finding")), "vehicle_id", "left").select(*trip, "finding.*")

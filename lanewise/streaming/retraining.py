@@ -34,7 +34,7 @@ class Contest(NamedTuple):
     model_version: int | None
 
 
-def challenge(store: ModelStore, usable: DataFrame, min_gain: float = 0.0) -> Contest:
+def challenge(store: ModelStore, usable: DataFrame, min_gain: float = 0.0, **settings: int) -> Contest:
     """Train a model, and store it if there is none yet or it beats the live one by more than `min_gain`.
 
     Both are tested on the same rows. A vehicle's side never changes as data is added, so no model that
@@ -47,7 +47,7 @@ def challenge(store: ModelStore, usable: DataFrame, min_gain: float = 0.0) -> Co
     if train.isEmpty():
         return Contest(test.count(), live, None, False, store.version())
 
-    model = fit_classifier(train)
+    model = fit_classifier(train, **settings)
     new = evaluate(model, test).first().accuracy
     switched = is_first or (new is not None and new > live + min_gain)
     if switched:
@@ -55,16 +55,19 @@ def challenge(store: ModelStore, usable: DataFrame, min_gain: float = 0.0) -> Co
     return Contest(test.count(), live, new, switched, store.version())
 
 
-def keep_classifier_fresh(job: StreamJob, labelled: DataFrame, model_path: str, min_gain: float = 0.0) -> None:
+def keep_classifier_fresh(
+    job: StreamJob, labelled: DataFrame, model_path: str, min_gain: float = 0.0, **settings: int
+) -> None:
     """After each micro-batch of labelled readings, `challenge` the live model with all examples so far.
 
-    Every outcome is recorded in `contests`. The job's trigger sets how often this may happen.
+    Every outcome is recorded in `contests`. The job's trigger sets how often this may happen, and
+    `settings` go to `fit_classifier`.
     """
     examples, store = job.table(EXAMPLES), ModelStore(job.spark, model_path)
 
     def retrain(arrived: DataFrame, batch: int) -> None:
         if not arrived.isEmpty():
-            outcome = {"delivery": batch, **challenge(store, examples.read(), min_gain)._asdict()}
+            outcome = {"delivery": batch, **challenge(store, examples.read(), min_gain, **settings)._asdict()}
             contests = job.table(CONTESTS)
             row = (F.lit(outcome[field.name]).cast(field.dataType).alias(field.name) for field in contests.schema)
             contests.upsert(job.spark.range(1).select(*row), batch)

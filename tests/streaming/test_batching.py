@@ -6,43 +6,15 @@ runs in a new `StreamJob` for each, and crashes once in between with a batch wri
 
 from functools import partial
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from lanewise import schemas
 from lanewise.sources.streams import stream_messages, stream_table
-from lanewise.sources.tables import load, table_path
+from lanewise.sources.tables import load
 from lanewise.streaming import alerts, crossings, feed, log_pairs, monitor, speeds, statistics, vehicles, visits
 from lanewise.streaming.job import StreamJob
-from tests.builders import write_parquet
 from tests.compare import assert_matches_sql
-
-
-def crash(table, rows):
-    raise ConnectionError("made-up outage of a mirror")
-
-
-def in_three(data_dir: str, table: str) -> list[list[dict]]:
-    rows = pq.read_table(table_path(data_dir, table)).to_pylist()
-    punctual = [row for place, row in enumerate(rows) if place % 6]
-    return [punctual[: len(punctual) // 2], punctual[len(punctual) // 2 :], rows[::6]]
-
-
-def run_roughly(spark, folder, deliveries: dict[str, list[list[dict]]], start) -> StreamJob:
-    for number in range(3):
-        for table, parts in deliveries.items():
-            write_parquet(folder / table / f"{number}.parquet", parts[number], schemas.TABLES[table])
-        if number == 1:
-            doomed = StreamJob(spark, str(folder / "job"), mirrors=[crash])
-            start(doomed)
-            with pytest.raises(StreamingQueryException, match="made-up outage"):
-                doomed.wait()
-        else:
-            job = StreamJob(spark, str(folder / "job"))
-            start(job)
-            job.wait()
-    return job
+from tests.streaming.rough_runs import in_three, run_roughly
 
 
 @pytest.fixture
