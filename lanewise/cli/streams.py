@@ -20,6 +20,7 @@ from lanewise.functions.geo import Area
 from lanewise.plans.windows import TEN_SECONDS, Windows
 from lanewise.sinks.mirrors import Console, cassandra
 from lanewise.sources.streams import EARLIEST, LATEST, stream_messages, stream_table
+from lanewise.sources.tables import read_table
 from lanewise.streaming import (
     alerts,
     crossings,
@@ -35,15 +36,18 @@ from lanewise.streaming import (
 )
 from lanewise.streaming.job import StreamJob
 
-RESULT_TABLES = {
+LIVE_TABLES = {
     spec.name: spec
     for spec in (
         statistics.STATISTICS,
         statistics.TOP_VISITS,
         *(table.spec for table in monitor.MONITOR_TABLES),
+        monitor.STANDINGS,
         monitor.SET_ASIDE,
         scoring.PREDICTIONS,
+        scoring.POLLUTING_COUNTS,
         scoring.PREDICTED_HOTSPOTS,
+        retraining.EXAMPLES,
         retraining.CONTESTS,
         feed.ARCHIVE,
         feed.QUARANTINE,
@@ -55,8 +59,11 @@ RESULT_TABLES = {
         vehicles.UNIQUE_READINGS,
         vehicles.VEHICLE_STATES,
         visits.VISITS,
+        crossings.SIDES,
         crossings.CROSSINGS,
+        alerts.SLOW_COUNTS,
         alerts.ALERTS,
+        log_pairs.HALVES,
         log_pairs.LANE_EMISSIONS,
     )
 }
@@ -117,6 +124,11 @@ def watch_area(job: StreamJob, messages: DataFrame, x: float, y: float, size: st
     crossings.keep_crossings(job, messages, Area(x, y, size))
 
 
+def compare_speeds(job: StreamJob, messages: DataFrame, history_path: str, windows: Windows) -> None:
+    """Keep `speed_ratios`: each location's live speed over its usual speed in a table of labelled readings."""
+    speeds.keep_speed_ratios(job, messages, read_table(job.spark, history_path, schemas.LABELLED), windows)
+
+
 def pair_logs(job: StreamJob, motion_path: str, emission_path: str) -> None:
     """Keep `lane_emissions` from the folders that the motion log and the emission log arrive in."""
     motion = stream_table(job.spark, motion_path, schemas.MOTION)
@@ -130,11 +142,18 @@ def retrain(job: StreamJob, labelled_path: str, model_path: str) -> None:
 
 def show_table(spark: SparkSession, folder: str, name: str, output: str | None) -> None:
     """Print or export the current rows of a table that a streaming job keeps in a folder."""
-    deliver(StreamJob(spark, folder).read(RESULT_TABLES[name]), output)
+    deliver(StreamJob(spark, folder).read(LIVE_TABLES[name]), output)
+
+
+def compact_tables(spark: SparkSession, folder: str) -> None:
+    """Rewrite the tables of a stopped streaming job into few files, so that reading them stays fast."""
+    job = StreamJob(spark, folder)
+    for spec in LIVE_TABLES.values():
+        job.table(spec).compact()
 
 
 def register(commands: Commands) -> None:
-    """Declare `stream` with one subcommand per job, and `table`."""
+    """Declare `stream` with one subcommand per job, and the commands for their tables."""
     jobs = commands.group("stream", "Run a streaming job. A message source is a folder or kafka://host:port/topic.")
     both = _add_message_job(jobs, "statistics", statistics.keep_statistics, TEN_SECONDS)
     both.add_argument("--top", type=positive, help="also keep this many top visits")
@@ -157,6 +176,7 @@ def register(commands: Commands) -> None:
     _add_message_job(jobs, "feed-health", feed.keep_feed_health, TEN_SECONDS)
     _add_message_job(jobs, "extreme-vehicles", speeds.keep_extreme_vehicles, TEN_SECONDS)
     _add_message_job(jobs, "sliding-speeds", speeds.keep_sliding_speeds, speeds.LAST_MINUTE)
+    _add_message_job(jobs, "speed-ratios", compare_speeds, TEN_SECONDS).add_argument("history_path")
     _add_message_job(jobs, "vehicle-counts", speeds.keep_vehicle_counts, speeds.MINUTES)
     _add_message_job(jobs, "alerts", alerts.keep_alerts, TEN_SECONDS)
     _add_message_job(jobs, "deduplicate", vehicles.keep_unique_readings)
@@ -169,5 +189,6 @@ def register(commands: Commands) -> None:
     _add_job(jobs, "pair-logs", pair_logs, "motion_path", "emission_path")
 
     table = commands.add("table", show_table, "folder")
-    table.add_argument("name", choices=RESULT_TABLES)
+    table.add_argument("name", choices=LIVE_TABLES)
     add_output_option(table)
+    commands.add("compact-tables", compact_tables, "folder")

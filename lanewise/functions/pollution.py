@@ -40,3 +40,13 @@ def has_valid_level() -> Column:
 def is_polluting() -> Column:
     """Whether `pollution_index` is raised or high: the positive class of the binary classifier."""
     return F.col("pollution_index") >= RAISED
+
+
+def sound_energy(level: Column) -> Column:
+    """The relative energy of a sound level in dB. Energies can be added and averaged; levels can't."""
+    return F.pow(10.0, level / 10)
+
+
+def decibels(energy: Column) -> Column:
+    """The sound level of a `sound_energy`."""
+    return 10 * F.log10(energy)

@@ -9,6 +9,13 @@ KMH_PER_MS = 3.6
 STANDING_MS = 0.1
 STANDING_KMH = 0.36
 
+# Bits of `vehicle_signals`.
+RIGHT_INDICATOR = 1
+LEFT_INDICATOR = 2
+
+# Lanes are named `<road>_<lane number>`.
+LANE_SUFFIX = r"_([0-9]++)\z"
+
 
 def is_standing() -> Column:
     """Whether an observation shows a standing vehicle; null if its speed is unknown."""
@@ -16,5 +23,10 @@ def is_standing() -> Column:
 
 
 def road_of(lane: Column | str) -> Column:
-    """The road of a lane. Lanes are named `<road>_<lane number>`; any other name is a road itself."""
-    return F.regexp_replace(lane, r"_[0-9]++\z", "")
+    """The road of a lane. A name without a lane number is a road itself."""
+    return F.regexp_replace(lane, LANE_SUFFIX, "")
+
+
+def lane_number(lane: Column | str) -> Column:
+    """The number of a lane within its road; null if its name has none."""
+    return F.regexp_extract(lane, LANE_SUFFIX, 1).try_cast("int")

@@ -9,7 +9,7 @@ from lanewise.functions.grains import grain
 from lanewise.functions.grids import all_steps, neighbour_step
 from lanewise.functions.nulls import all_filled, or_zero
 from lanewise.functions.numbers import floor_to
-from lanewise.functions.pollution import known_pollution
+from lanewise.functions.pollution import decibels, known_pollution, sound_energy
 from lanewise.operators.ordered import rank_overall, running_sums
 from lanewise.plans.seconds import POSITION, vehicle_seconds
 from lanewise.sources.tables import load
@@ -33,7 +33,7 @@ STEADY_ACCELERATION = 0.5
 def pollution_by_location_and_hour(observations: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """Pollution and noise per grid cell and hour, with the cell's share of the hour and its last hour.
 
-    Decibels don't add, so the noise level is the mean of sound energy turned back into dB.
+    The noise level is that of the mean sound energy. The windows see one row per cell and hour.
     """
     seconds = vehicle_seconds(
         observations,
@@ -45,7 +45,7 @@ def pollution_by_location_and_hour(observations: DataFrame, grid: Grid = CITY_GR
     cells = seconds.groupBy("location_id", hour_index().alias("hour_index")).agg(
         F.count("*").alias("vehicle_seconds"),
         F.sum("pollution").alias("pollution"),
-        (10 * F.log10(F.avg(F.pow(10.0, F.col("vehicle_noise") / 10)))).alias("noise_level"),
+        decibels(F.avg(sound_energy(F.col("vehicle_noise")))).alias("noise_level"),
     )
     whole_city = Window.partitionBy("hour_index")
     hour_before = Window.partitionBy("location_id").orderBy("hour_index").rangeBetween(-1, -1)

@@ -15,19 +15,28 @@ from lanewise.plans.seconds import along_track, vehicle_seconds
 from lanewise.sources.tables import load
 
 
+def follows_directly() -> Column:
+    """Whether the vehicle's previous row is exactly one second earlier."""
+    return F.col("timestep_time") - F.lag("timestep_time").over(along_track()) == 1
+
+
 def road_seconds(observations: DataFrame, *columns: Column | str) -> DataFrame:
     """Vehicle-seconds on a known `road`, with the `road_before`, and `from_road` if they complete a move."""
     road = road_of("vehicle_lane").alias("road")
     road_before = F.lag("road").over(along_track())
-    one_second_on = F.col("timestep_time") - F.lag("timestep_time").over(along_track()) == 1
-    moved = one_second_on & (road_before != F.col("road"))
+    moved = follows_directly() & (road_before != F.col("road"))
     seconds = vehicle_seconds(observations, road, *columns, filled=["vehicle_lane"])
     return seconds.withColumns({"road_before": road_before, "from_road": F.when(moved, road_before)})
 
 
+def starts_passage() -> Column:
+    """Whether one of the `road_seconds` is the first of a passage."""
+    return ~F.col("road").eqNullSafe(F.col("road_before"))
+
+
 def passages(observations: DataFrame) -> DataFrame:
     """The first of the `road_seconds` of each passage."""
-    return road_seconds(observations).where(~F.col("road").eqNullSafe(F.col("road_before")))
+    return road_seconds(observations).where(starts_passage())
 
 
 def travel_times(observations: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.folders import matching, number_in
+from lanewise.folders import Versions, matching, number_in
 from lanewise.operators.ranking import first_per_key
 from lanewise.sources.tables import empty_table
 from lanewise.workspace import cached
@@ -51,7 +51,7 @@ class LiveTable:
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, mirrors: Sequence[Mirror] = ()):
         self.spark = spark
         self.spec = spec
-        self.path = f"{folder}/{spec.name}"
+        self.versions = Versions(spark, f"{folder}/{spec.name}")
         self.mirrors = mirrors
         self.schema = StructType.fromDDL(spec.columns)
 
@@ -85,28 +85,54 @@ class LiveTable:
     def read_since(self, moment: float, before: int | None = None) -> DataFrame:
         """Like `read`, for only the rows whose clock, as a number, is at or after `moment`."""
         first = moment // self.spec.period_length
-        periods = [number_in(folder, "period") for folder in matching(self.spark, f"{self.path}/period=*")]
+        periods = [number_in(folder, "period") for folder in matching(self.spark, f"{self._folder()}/period=*")]
         parts = [part for period in periods if period >= first for part in self._parts(period)]
         return self._rows(parts, before).where(F.col(self.spec.clock).cast("double") >= moment)
 
-    def _append(self, rows: DataFrame, batch: int) -> None:
+    def compact(self) -> None:
+        """Rewrite the table into few files without superseded rows. Its job must not be running meanwhile.
+
+        The last two batches stay apart, because a restart may do the last one again and look at the one before.
+        """
+        parts = self._parts("*")
+        if not parts:
+            return
+        last = max(number_in(part, "batch") for part in parts)
+        with self.versions.new() as folder:
+            settled = self._rows(parts, before=last - 1).withColumn("period", self.spec.period())
+            self._write(settled.hint("rebalance", "period"), last - 2, folder)
+            for batch in (last - 1, last):
+                if recent := self._parts("*", batch):
+                    self._write(self._scan(recent), batch, folder)
+
+    def _folder(self) -> str:
+        return self.versions.latest() or f"{self.versions.root}/version=0"
+
+    def _write(self, rows: DataFrame, batch: int, folder: str) -> None:
         place = {"period": self.spec.period(), "batch": F.lit(batch), "attempt": F.lit(time.time_ns())}
+        rows.withColumns(place).write.partitionBy(*place).mode("append").parquet(folder)
+
+    def _append(self, rows: DataFrame, batch: int) -> None:
         with cached(rows) if self.mirrors else nullcontext():
-            rows.withColumns(place).write.partitionBy(*place).mode("append").parquet(self.path)
+            self._write(rows, batch, self._folder())
             for mirror in self.mirrors:
                 mirror(self.spec.name, rows)
 
     def _parts(self, period: int | str, batch: int | str = "*") -> list[str]:
-        attempts = matching(self.spark, f"{self.path}/period={period}/batch={batch}/attempt=*")
+        """The folder of the last attempt for each matching period and batch."""
+        attempts = matching(self.spark, f"{self._folder()}/period={period}/batch={batch}/attempt=*")
         attempts.sort(key=lambda part: number_in(part, "attempt"))
         return list({part.rpartition("/")[0]: part for part in attempts}.values())
 
+    def _scan(self, parts: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.spec.columns}, {WITHDRAWN} boolean")
+        return reader.option("basePath", self._folder()).parquet(*parts)
+
     def _rows(self, parts: list[str], before: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
         parts = [part for part in parts if before is None or number_in(part, "batch") < before]
         if not parts:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.spec.columns}, {WITHDRAWN} boolean")
-        rows = reader.option("basePath", self.path).parquet(*parts)
+        rows = self._scan(parts)
         if wanted is not None:
             rows = rows.join(wanted, wanted.columns, "semi")
         if self.spec.key and len({number_in(part, "batch") for part in parts}) > 1:

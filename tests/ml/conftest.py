@@ -22,8 +22,8 @@ def labelled(spark, sample_dir):
 
 @pytest.fixture(scope="package")
 def training(spark, sample_dir, tmp_path_factory) -> Training:
-    model_path = str(tmp_path_factory.mktemp("model"))
-    return Training(model_path, train_classifier(spark, table_path(sample_dir, "labelled_readings"), model_path).first())
+    data_path, model_path = table_path(sample_dir, "labelled_readings"), str(tmp_path_factory.mktemp("model"))
+    return Training(model_path, train_classifier(spark, data_path, model_path).first())
 
 
 @pytest.fixture(scope="package")

@@ -31,7 +31,8 @@ def run_on_messages(spark, keep, data_dir, folder, model_path) -> StreamJob:
 def test_each_message_gets_its_batch_prediction_and_a_point_of_its_own(spark, training, awkward_dir, tmp_path):
     job = run_on_messages(spark, scoring.keep_predictions, awkward_dir, tmp_path, training.model_path)
     live = job.read(scoring.PREDICTIONS).drop("model_version")
-    batch = predict(ModelStore(spark, training.model_path).load(), decode_messages(load(spark, awkward_dir, "messages")))
+    model = ModelStore(spark, training.model_path).load()
+    batch = predict(model, decode_messages(load(spark, awkward_dir, "messages")))
     assert_same_rows(live, batch.select(*live.columns))
 
     points = [row.point for row in read_points(spark, f"{job.folder}/points").collect()]

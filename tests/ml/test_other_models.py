@@ -60,7 +60,8 @@ def test_co2_is_estimated_everywhere_and_far_better_than_by_the_mean(observation
     assert ((rows.split == "missing") == rows.vehicle_co2.isna()).all()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert not set(train.vehicle_id) & set(test.vehicle_id)
-    by_model, by_mean = ((test.vehicle_co2 - guess).abs().mean() for guess in (test.predicted_co2, train.vehicle_co2.mean()))
+    guesses = test.predicted_co2, train.vehicle_co2.mean()
+    by_model, by_mean = ((test.vehicle_co2 - guess).abs().mean() for guess in guesses)
     assert by_model < 0.4 * by_mean
 
 

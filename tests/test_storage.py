@@ -81,6 +81,21 @@ def test_replacing_writes_only_the_differences(spark, gauges, tmp_path):
     assert_same_rows(mirror.call_args.args[1], changes)
 
 
+def test_compacting_keeps_the_rows_and_the_ability_to_resume(spark, gauges, tmp_path):
+    table = LiveTable(spark, str(tmp_path), GAUGES)
+    for batch in range(5):
+        table.upsert(gauges(("counter", 1.0, batch), (f"from {batch}", 1.0, 0)), batch)
+    table.replace(gauges(("from 0", 1.0, 0)), gauges(), 5)
+    now, before_last, files = table.read().collect(), table.read(before=5).collect(), table.read().inputFiles()
+
+    table.compact()
+    assert_same_rows(table.read(), now)
+    assert_same_rows(table.read(before=5), before_last)
+    assert len(table.read().inputFiles()) < len(files) / 2
+    table.upsert(gauges(("new", 1.0, 0)), 6)
+    assert_same_rows(table.read(), [*now, ("new", 1.0, 0)])
+
+
 def test_mirrors_get_whole_rows_with_their_nulls(spark, gauges, tmp_path, capsys):
     database = Connector("parquet", table_option="path", table_prefix=f"{tmp_path}/database/")
     LiveTable(spark, str(tmp_path), GAUGES, [database, Console()]).upsert(gauges(("mirrored", 1.0, None)), 0)
@@ -137,4 +152,4 @@ def cluster_session(checkpoint_dir: str | None) -> mock.Mock:
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session(None))
-    assert new_folder(cluster_session("hdfs://cluster/shared/"), "run").startswith("hdfs://cluster/shared/lanewise/run-")
+    assert new_folder(cluster_session("hdfs://cluster/work/"), "run").startswith("hdfs://cluster/work/lanewise/run-")
