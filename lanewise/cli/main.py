@@ -20,4 +20,7 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Bad arguments are refused before a session is started."""
     arguments = vars(build_parser().parse_args(argv))
-    arguments.pop("run")(open_session(), **arguments)
+    try:
+        arguments.pop("run")(open_session(), **arguments)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"lanewise: {error}") from error

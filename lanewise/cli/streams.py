@@ -16,6 +16,7 @@ from lanewise.cli.commands import (
     point_destination,
     positive,
 )
+from lanewise.folders import exists
 from lanewise.functions.geo import Area
 from lanewise.plans.windows import TEN_SECONDS, Windows
 from lanewise.sinks.mirrors import Console, cassandra
@@ -140,14 +141,21 @@ def retrain(job: StreamJob, labelled_path: str, model_path: str) -> None:
     retraining.keep_classifier_fresh(job, stream_table(job.spark, labelled_path, schemas.LABELLED), model_path)
 
 
+def _earlier_job(spark: SparkSession, folder: str) -> StreamJob:
+    job = StreamJob(spark, folder)
+    if not exists(spark, job.state_folder):
+        raise FileNotFoundError(f"no streaming job has run in {folder}")
+    return job
+
+
 def show_table(spark: SparkSession, folder: str, name: str, output: str | None) -> None:
     """Print or export the current rows of a table that a streaming job keeps in a folder."""
-    deliver(StreamJob(spark, folder).read(LIVE_TABLES[name]), output)
+    deliver(_earlier_job(spark, folder).read(LIVE_TABLES[name]), output)
 
 
 def compact_tables(spark: SparkSession, folder: str) -> None:
     """Rewrite the tables of a stopped streaming job into few files, so that reading them stays fast."""
-    job = StreamJob(spark, folder)
+    job = _earlier_job(spark, folder)
     for spec in LIVE_TABLES.values():
         job.table(spec).compact()
 

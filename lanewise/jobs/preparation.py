@@ -11,7 +11,7 @@ from lanewise.plans.readings import pair_logs, to_compact, with_labels, with_num
 from lanewise.plans.seconds import POSITION, vehicle_seconds
 from lanewise.sinks.tables import replace_csv, replace_hours, replace_table
 from lanewise.sources.tables import read_table, read_text_readings, table_path
-from lanewise.workspace import cached, materialize, new_folder
+from lanewise.workspace import materialize, new_folder
 
 # What a compact reading takes from each log.
 MOTION_MEASURES = ("vehicle_speed", *POSITION)
@@ -25,10 +25,9 @@ def write_observations(spark: SparkSession, motion_path: str, emission_path: str
     """
     motion = read_table(spark, motion_path, schemas.MOTION).where(all_filled("vehicle_id"))
     emission = read_table(spark, emission_path, schemas.EMISSION).where(all_filled("vehicle_id"))
-    has_motion = all_filled("motion_rows")
-    with cached(pair_logs(motion, emission)) as seconds:
-        replace_table(seconds.where(~has_motion).select(*schemas.EMISSION.names), f"{folder}/unmatched_emissions")
-        replace_hours(seconds.where(has_motion).select(*schemas.OBSERVATIONS.names), f"{folder}/observations")
+    seconds, has_motion = materialize(pair_logs(motion, emission)), all_filled("motion_rows")
+    replace_table(seconds.where(~has_motion).select(*schemas.EMISSION.names), f"{folder}/unmatched_emissions")
+    replace_hours(seconds.where(has_motion).select(*schemas.OBSERVATIONS.names), f"{folder}/observations")
     return read_table(spark, f"{folder}/observations", schemas.OBSERVATIONS)
 
 
@@ -86,11 +85,11 @@ def write_training_table(spark: SparkSession, motion_path: str, emission_path: s
     """Go from the two logs straight to a labelled table, print what was dropped, and return the table."""
     motion = read_table(spark, motion_path, schemas.MOTION).select(*schemas.READING_KEY, *MOTION_MEASURES)
     emission = read_table(spark, emission_path, schemas.EMISSION).select(*schemas.READING_KEY, *EMISSION_MEASURES)
-    with cached(pair_logs(motion, emission)) as seconds:
-        complete = seconds.where(all_filled(*POSITION, *SCORE_TERMS))
-        labelled = replace_table(with_labels(to_compact(complete)).select(*schemas.LABELLED.names), destination)
-        for stage, rows in count_drops(seconds).items():
-            print(f"{stage:<12}{rows:>15,}")
+    seconds = materialize(pair_logs(motion, emission))
+    complete = seconds.where(all_filled(*POSITION, *SCORE_TERMS))
+    labelled = replace_table(with_labels(to_compact(complete)).select(*schemas.LABELLED.names), destination)
+    for stage, rows in count_drops(seconds).items():
+        print(f"{stage:<12}{rows:>15,}")
     return labelled
 
 

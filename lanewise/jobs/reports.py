@@ -1,5 +1,6 @@
 """The three printed traffic reports, and extracts for closer study. All read Parquet or CSV observations."""
 
+from dataclasses import astuple
 from enum import IntEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,22 +100,23 @@ def write_extract(
 
 def area_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area report for the small square east of the centre, over the whole run."""
-    return print_area_report(spark, table_path(data_dir, "observations"), EAST_CENTRE)
+    return run_report(spark, table_path(data_dir, "observations"), Mode.AREA, *astuple(EAST_CENTRE))
 
 
 def area_period_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area report for the city centre, in the 54 seconds after second 300."""
-    return print_area_report(spark, table_path(data_dir, "observations"), CITY_CENTRE, Period(300, 54))
+    path = table_path(data_dir, "observations")
+    return run_report(spark, path, Mode.AREA, *astuple(CITY_CENTRE), start=300, length=54)
 
 
 def lane_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed and position statistics for every lane."""
-    return print_lane_report(spark, table_path(data_dir, "observations"))
+    return run_report(spark, table_path(data_dir, "observations"), Mode.LANES)
 
 
 def congestion_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lane and the hour with the longest waiting, and the busiest lane of every hour."""
-    return print_congestion_report(spark, table_path(data_dir, "observations"))
+    return run_report(spark, table_path(data_dir, "observations"), Mode.CONGESTION)
 
 
 def extract_area_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,14 +15,19 @@ from lanewise.functions.traffic import KMH_PER_MS
 from lanewise.schemas import READING_COLUMNS, READING_KEY, READING_NUMBERS
 
 
+def _without_copies(log: DataFrame, copies: str) -> DataFrame:
+    """Grouping by the key alone leaves the rows partitioned for a join on it."""
+    measures = (F.first(name).alias(name) for name in log.columns if name not in READING_KEY)
+    return log.groupBy(*READING_KEY).agg(*measures, F.count("*").alias(copies))
+
+
 def pair_logs(motion: DataFrame, emission: DataFrame) -> DataFrame:
     """One row per vehicle and second of either log, with the columns of both and `sim_hour`.
 
     `motion_rows` and `emission_rows` say how many copies each log holds, and are null if it holds none.
     Rows without a vehicle are kept, unpaired.
     """
-    motion = motion.groupBy(*motion.columns).agg(F.count("*").alias("motion_rows"))
-    emission = emission.groupBy(*emission.columns).agg(F.count("*").alias("emission_rows"))
+    motion, emission = _without_copies(motion, "motion_rows"), _without_copies(emission, "emission_rows")
     return motion.join(emission, list(READING_KEY), "full").withColumn("sim_hour", hour_index().cast("double"))
 
 

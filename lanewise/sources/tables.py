@@ -2,16 +2,20 @@
 
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, NumericType, StructType
 
 from lanewise import folders, schemas
 from lanewise.functions.clock import HOUR, HOUR_PARTITION, Period
+from lanewise.functions.numbers import parse_number
 
 # Quotes inside a quoted field are doubled. With a null marker that no text uses, Spark tells an empty
 # field (null) from a quoted empty one (empty text).
-CSV_READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\0"}
+CSV_READ_OPTIONS = {"header": "true", "enforceSchema": "false", "escape": '"', "nullValue": "\0"}
+
+# What CSV exports call a column that the tables name differently.
+OTHER_NAMES = {"sim_hour": "hour"}
 
 BYTES_PER_CORE = 8 << 20
 
@@ -49,20 +53,33 @@ def read_folders(spark: SparkSession, paths: list[str], schema: StructType | str
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
-def read_csv(
-    spark: SparkSession, path: str | list[str], schema: StructType | None = None, **options: str
-) -> DataFrame:
-    """A CSV file or folder with header. Columns are matched by position; a misfit value reads as null.
+def read_csv(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
+    """A CSV file or folder as text columns named by the header, which all its files must share.
 
-    Without a schema, names come from the header and types are inferred, which costs an extra pass.
-    `options` go to Spark's reader: pass `multiLine="true"` for files with line breaks inside values.
+    `options` go to Spark's reader: `inferSchema="true"` guesses types at the cost of an extra pass, and
+    `multiLine="true"` allows line breaks inside values at the cost of reading each file in one task.
     """
-    reader = spark.read.options(**{**CSV_READ_OPTIONS, **options})
-    return reader.csv(path, inferSchema=True) if schema is None else reader.csv(path, schema=schema)
+    return spark.read.options(**{**CSV_READ_OPTIONS, **options}).csv(path)
+
+
+def _typed(value: Column, found: DataType, wanted: DataType) -> Column:
+    if found == schemas.TEXT and isinstance(wanted, NumericType):
+        value = parse_number(value)
+    return value if found == wanted else value.try_cast(wanted)
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of `schema`, found by name in any case and order. A value that doesn't fit becomes null."""
+    found = {field.name.lower(): field for field in rows.schema}
+    found = {name: found[other] for name, other in OTHER_NAMES.items() if other in found} | found
+    if missing := [name for name in schema.names if name not in found]:
+        raise ValueError(f"the input lacks the columns {', '.join(missing)}")
+    pairs = ((found[field.name], field) for field in schema)
+    return rows.select(*(_typed(F.col(has.name), has.dataType, want.dataType).alias(want.name) for has, want in pairs))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, period: Period | None = None) -> DataFrame:
-    """A Parquet or CSV file, a folder of either, or the output of another job, under `schema`.
+    """A Parquet or CSV file, a folder of either, or the output of another job, made to `conform` to `schema`.
 
     Of a table that is laid out by hour, only the hours that overlap `period` are opened.
     """
@@ -70,18 +87,21 @@ def read_table(spark: SparkSession, path: str, schema: StructType, period: Perio
     current = versions.current()
     if not current and versions.begun():
         raise FileNotFoundError(f"no run has finished writing {path}")
-    sample = next(filter(None, (folders.first_data_file(spark, part) for part in current or [path])), None)
-    if sample is None and (current or folders.exists(spark, path)):
+    parts = current or [path]
+    sample = next(filter(None, (folders.first_data_file(spark, part) for part in parts)), None)
+    if sample is None:
+        if not folders.exists(spark, path):
+            raise FileNotFoundError(f"there is nothing at {path}")
         return empty_table(spark, schema)
-    if not (sample or "").endswith(".parquet") and not path.rstrip("/").endswith(".parquet"):
-        # A job's output comes in task-sized files, so reading each as a whole costs no parallelism.
-        return read_csv(spark, current, schema, multiLine="true") if current else read_csv(spark, path, schema)
 
-    reader = spark.read.schema(schema)
-    rows = reader.option("basePath", path).parquet(*current) if current else reader.parquet(path)
+    if sample.endswith(".parquet") or path.rstrip("/").endswith(".parquet"):
+        rows = spark.read.options(**{"basePath": path} if current else {}).parquet(*parts)
+    else:
+        # A job's output comes in task-sized files, so reading each as a whole costs no parallelism.
+        rows = read_csv(spark, parts, multiLine=str(bool(current)).lower())
     if period and HOUR_PARTITION in rows.columns:
         rows = rows.where(F.col(HOUR_PARTITION).between(period.start // HOUR, period.end // HOUR))
-    return rows.select(*schema.names)
+    return conform(rows, schema)
 
 
 def read_text_readings(spark: SparkSession, path: str) -> DataFrame:

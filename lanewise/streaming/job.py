@@ -22,6 +22,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Each state partition costs a commit per micro-batch, so the default is one per core and not Spark's 200.
+FEWEST_PARTITIONS = 8
+
 READING_DDL = ddl(READING)
 MESSAGE_DDL = f"msg_offset long, sent_at timestamp, {READING_DDL}"
 WINDOW_DDL = "start_time timestamp, end_time timestamp"
@@ -35,11 +38,13 @@ def window_table(
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need to hold only for that moment."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open. A query copies them as it starts."""
+    partitions = max(spark.sparkContext.defaultParallelism, FEWEST_PARTITIONS)
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
@@ -75,7 +80,7 @@ class StreamJob:
         """Start a query that hands the new or changed `rows` of each micro-batch to `handle`."""
         trigger = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
-        with _state_settings(self.spark):
+        with _stream_defaults(self.spark):
             self.queries.append(writer.start(checkpointLocation=f"{self.state_folder}/{name}"))
 
     def keep(self, spec: TableSpec, rows: DataFrame, *followers: BatchHandler) -> None:

@@ -76,9 +76,9 @@ def keep_lane_emissions(job: StreamJob, motion: DataFrame, emission: DataFrame)
             halves.upsert(_unite_halves(waiting.unionByName(arrived)), batch)
 
         completed_now = all_filled(*arrival) & (F.greatest(*arrival) == batch)
-        with cached(_totals_of(halves.read_batch(batch).where(completed_now))) as added:
-            so_far = totals.read_sharing(added, LANE_MINUTE, before=batch)
-            totals.upsert(_add_up(so_far.unionByName(added)), batch)
+        added = _totals_of(halves.read_batch(batch).where(completed_now))
+        so_far = totals.read_sharing(added, LANE_MINUTE, before=batch)
+        totals.upsert(_add_up(so_far.unionByName(added)), batch)
 
     motion = motion.select(*READING_KEY, "vehicle_lane", "vehicle_speed", F.lit(True).alias("is_motion"))
     emission = emission.select(*READING_KEY, "vehicle_co2", "vehicle_nox", F.lit(False).alias("is_motion"))

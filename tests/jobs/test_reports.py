@@ -4,6 +4,7 @@ import csv
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lanewise import schemas
 from lanewise.functions.clock import Period
@@ -55,7 +56,18 @@ def test_a_missing_centre_or_unknown_mode_is_refused(spark, csv_file, mode):
 
 
 def test_types_can_be_inferred(spark, csv_file):
-    assert dict(read_csv(spark, csv_file).dtypes).items() >= {("vehicle_speed", "double"), ("hour", "double")}
+    types = dict(read_csv(spark, csv_file, inferSchema="true").dtypes)
+    assert (types["vehicle_id"], types["vehicle_speed"], types["hour"]) == ("string", "double", "double")
+
+
+def test_csv_columns_are_found_by_name_and_a_wrong_file_is_refused(spark, tmp_path):
+    (tmp_path / "other.csv").write_text("extra,hour,vehicle_CO2\nx,1,NaN\ny,2.0, 7 \n")
+    wanted = StructType([schemas.OBSERVATIONS["vehicle_co2"], schemas.OBSERVATIONS["sim_hour"]])
+    assert_same_rows(read_table(spark, str(tmp_path), wanted), [(None, 1.0), (7.0, 2.0)])
+    with pytest.raises(ValueError, match="lacks the columns timestep_time"):
+        run_report(spark, str(tmp_path), 2)
+    with pytest.raises(FileNotFoundError):
+        run_report(spark, str(tmp_path / "mistyped.csv"), 2)
 
 
 def test_the_lane_report_prints_thirty_lanes_twice_and_returns_all(spark, tmp_path, capsys):

@@ -49,3 +49,8 @@ def test_from_the_raw_logs_to_live_statistics(spark, sample_dir, tmp_path, capsy
 def test_a_named_query_stores_its_result(spark, sample_dir, tmp_path):
     main(["query", "profile_observations", sample_dir, "--output", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path / "version=1")).count() == 27
+
+
+def test_a_mistyped_job_folder_is_an_error_and_not_an_empty_table(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no streaming job has run"):
+        main(["table", str(tmp_path / "mistyped"), "statistics"])
