@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.nulls import all_filled
 from lanewise.functions.traffic import is_standing
 from lanewise.operators.lookups import as_lookup
-from lanewise.plans.seconds import vehicle_seconds
+from lanewise.plans.seconds import vehicle_tracks
 from lanewise.sources.tables import load
 from lanewise.workspace import materialize
 
@@ -60,7 +60,7 @@ def score_trips(
     measures = "vehicle_eclass", "vehicle_speed", "vehicle_acceleration", "vehicle_co2", "vehicle_nox", "vehicle_noise"
     traits, trip = _traits(), ["vehicle_id", "vehicle_eclass", "seconds_seen"]
     trips = materialize(
-        vehicle_seconds(observations, *measures)
+        vehicle_tracks(observations, *measures)
         .groupBy("vehicle_id")
         .agg(
             F.min("vehicle_eclass").alias("vehicle_eclass"),

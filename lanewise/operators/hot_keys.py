@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from lanewise.operators.lookups import as_lookup
 from lanewise.workspace import materialize_measured
 
-# A group up to this size is sorted in one task without holding up its stage.
-ROWS_PER_TASK = 200_000
 
-
-def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int = ROWS_PER_TASK) -> DataFrame | None:
+def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
     """The keys that have more than `max_rows` rows, or None if no key has."""
     oversized = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
     crowded, measured = materialize_measured(oversized, found=F.count("*"))
     return as_lookup(crowded) if measured["found"] else None
+
+
+def split_crowded(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary groups, and those of the `crowded_keys`."""
+    ordinary, hot = (rows.join(crowded, crowded.columns, how).select(*rows.columns) for how in ("anti", "semi"))
+    return ordinary, hot

@@ -4,7 +4,7 @@ A window function sorts each group in one task. Here the rows are cut into slice
 partitioning on group and order, which spreads a hot group over as many tasks as it needs. Windows run
 inside the slices, and one summary row per slice carries the result across the cuts.
 
-Group keys must not be null, and the order must have no ties within a group.
+Group keys must not be null, and different rows of a group must not tie in the order.
 """
 
 from collections.abc import Sequence
@@ -13,40 +13,54 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lanewise.functions.nulls import or_zero
+from lanewise.operators.hot_keys import crowded_keys, split_crowded
 from lanewise.operators.ranking import Order
 from lanewise.workspace import materialize
 
-SLICE = "_slice"
+SLICE, CARRIED = "_slice", "_carried"
 
+# A group up to this size is sorted in one task without holding up its stage.
+ROWS_PER_TASK = 50_000
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Range bounds are sampled anew on every evaluation, so the slices are stored to pin them."""
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
 
+def _up_to(window: WindowSpec, last: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last)
 
-def _so_far_in_slice(keys: Sequence[str], order: Order) -> WindowSpec:
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    return in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+class _Slices:
+    """Sliced rows, with the window `inside` a slice and the window `across` a group's slice summaries."""
 
-def _slices(keys: Sequence[str], last: int) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, last)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order):
+        # Range bounds are sampled anew on every evaluation, so the slices are stored to pin them.
+        self.rows = materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+        self.key = [*keys, SLICE]
+        self.inside = Window.partitionBy(*self.key).orderBy(*order)
+        self.across = Window.partitionBy(*keys).orderBy(SLICE)
+
+    def combine(
+        self, local: dict[str, Column], summary: dict[str, Column], carried: Column, final: dict[str, Column]
+    ) -> DataFrame:
+        """Add `local` columns, join what is `carried` from the `summary` of the slices, and work out `final`.
+
+        The windows come before the join, which could otherwise follow the summaries into a single task.
+        """
+        summaries = self.rows.groupBy(*self.key).agg(*(total.alias(name) for name, total in summary.items()))
+        joined = self.rows.withColumns(local).join(summaries.select(*self.key, carried.alias(CARRIED)), self.key)
+        return joined.withColumns(final).drop(SLICE, CARRIED)
 
 
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Order, **values: Column) -> DataFrame:
     """For each `name=value`, add the sum up to and including a row as `name`, and `<name>_total`."""
-    sliced = _slice(rows, keys, order)
-    earlier, whole_group = _slices(keys, -1), _slices(keys, Window.unboundedFollowing)
-    subtotals = sliced.groupBy(*keys, SLICE).agg(*(F.sum(value).alias(name) for name, value in values.items()))
-    carried = subtotals.select(
-        *keys,
-        SLICE,
-        *(or_zero(F.sum(name).over(earlier)).alias(name) for name in values),
-        *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in values),
-    )
-    so_far = _so_far_in_slice(keys, order)
-    sums = {name: F.col(name) + F.sum(value).over(so_far) for name, value in values.items()}
-    return sliced.join(carried, [*keys, SLICE]).withColumns(sums).drop(SLICE)
+    slices = _Slices(rows, keys, order)
+    local, summary, carried, final = {}, {}, [], {}
+    for name, value in values.items():
+        local[name] = F.sum(value).over(_up_to(slices.inside, Window.currentRow))
+        summary[name] = F.sum(value)
+        carried.append(or_zero(F.sum(name).over(_up_to(slices.across, -1))).alias(name))
+        carried.append(F.sum(name).over(_up_to(slices.across, Window.unboundedFollowing)).alias(f"{name}_total"))
+        final[name] = F.col(name) + F.col(CARRIED)[name]
+        final[f"{name}_total"] = F.col(CARRIED)[f"{name}_total"]
+    return slices.combine(local, summary, F.struct(*carried), final)
 
 
 def rank_overall(rows: DataFrame, order: Order, name: str = "rank") -> DataFrame:
@@ -56,29 +70,33 @@ def rank_overall(rows: DataFrame, order: Order, name: str = "rank") -> DataFrame
 
 def running_max(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add the greatest `value` up to and including each row as `name`."""
-    sliced = _slice(rows, keys, order)
-    peaks = sliced.groupBy(*keys, SLICE).agg(F.max(value).alias(name))
-    carried = peaks.withColumn(name, F.max(name).over(_slices(keys, -1)))
-    greatest = F.greatest(name, F.max(value).over(_so_far_in_slice(keys, order)))
-    return sliced.join(carried, [*keys, SLICE]).withColumn(name, greatest).drop(SLICE)
+    slices = _Slices(rows, keys, order)
+    return slices.combine(
+        local={name: F.max(value).over(_up_to(slices.inside, Window.currentRow))},
+        summary={name: F.max(value)},
+        carried=F.max(name).over(_up_to(slices.across, -1)),
+        final={name: F.greatest(name, CARRIED)},
+    )
 
 
-def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, crowded: DataFrame | None
-) -> DataFrame:
-    """Add `value` of the next row in each group, by the rising `order` columns, as `next`.
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows: int = ROWS_PER_TASK) -> DataFrame:
+    """The distinct rows, each with the struct `next`: its successor in its group by the rising `order` columns.
 
-    Slicing costs an extra shuffle, so only the groups in `crowded` (see `crowded_keys`) go through it.
+    Slicing costs extra shuffles, so only groups of more than `max_rows` go through it.
     """
-    in_group = F.lead(value).over(Window.partitionBy(*keys).orderBy(*order))
-    if crowded is None:
-        return rows.withColumn("next", in_group)
-
-    sliced = _slice(rows.join(crowded, list(keys), "semi"), keys, order)
-    heads = sliced.groupBy(*keys, SLICE).agg(F.min_by(value, F.struct(*order)).alias("next"))
-    carried = heads.withColumn("next", F.lead("next").over(Window.partitionBy(*keys).orderBy(SLICE)))
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    ends_slice = F.lead(SLICE).over(in_slice).isNull()
-    across_slices = F.when(ends_slice, F.col("next")).otherwise(F.lead(value).over(in_slice))
-    large = sliced.join(carried, [*keys, SLICE]).withColumn("next", across_slices).drop(SLICE)
-    return rows.join(crowded, list(keys), "anti").withColumn("next", in_group).unionByName(large)
+    row = F.struct(*rows.drop(*keys).columns)
+    crowded = crowded_keys(rows, keys, max_rows)
+    ordinary, hot = (rows, None) if crowded is None else split_crowded(rows, crowded)
+    followed = ordinary.withColumn("next", F.lead(row).over(Window.partitionBy(*keys).orderBy(*order)))
+    last_copies = followed.where(~row.eqNullSafe(F.col("next")))
+    if hot is None:
+        return last_copies
+
+    slices = _Slices(hot.distinct(), keys, order)
+    in_hot_groups = slices.combine(
+        local={"next": F.lead(row).over(slices.inside)},
+        summary={"first": F.min_by(row, F.struct(*order))},
+        carried=F.lead("first").over(slices.across),
+        final={"next": F.coalesce("next", CARRIED)},
+    )
+    return last_copies.unionByName(in_hot_groups)

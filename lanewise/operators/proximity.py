@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.geo import METRES_PER_DEGREE_X, METRES_PER_DEGREE_Y, metres
 from lanewise.functions.grids import Step, all_steps, neighbour_step
-from lanewise.operators.hot_keys import crowded_keys
+from lanewise.operators.hot_keys import crowded_keys, split_crowded
 from lanewise.workspace import materialize
 
 CELL = ("cell_x", "cell_y")
@@ -100,21 +100,16 @@ def points_within(left: DataFrame, right: DataFrame, box_pairs: DataFrame, radiu
     return _within(tiles, radius)
 
 
-def _pairs_by_cell(points: DataFrame, homes: DataFrame, radius: float, same: str, different: str) -> DataFrame:
-    """Send each point to the cells within its reach, and compare it with the points at home there."""
-    side, reach = radius * RADII_PER_CELL, radius * (1 + ROUNDING_MARGIN)
-    visitors = points.withColumn("a", F.struct(*points.columns))
-    for name, low, high in zip(CELL, grid_cell(side, -reach), grid_cell(side, reach)):
-        visitors = visitors.withColumn(name, F.explode(F.sequence(low, high)))
-    residents = homes.select(same, *CELL, F.struct(*points.columns).alias("b"))
-    pairs = visitors.select(same, *CELL, "a").join(residents, [same, *CELL])
-    return _within(pairs.where(F.col("a")[different] < F.col("b")[different]), radius)
+def _pairs_by_cell(visitors: DataFrame, residents: DataFrame, radius: float, same: str, different: str) -> DataFrame:
+    point = F.struct(*residents.drop(*CELL).columns)
+    left, right = visitors.select(same, *CELL, point.alias("a")), residents.select(same, *CELL, point.alias("b"))
+    return _within(left.join(right, [same, *CELL]).where(F.col("a")[different] < F.col("b")[different]), radius)
 
 
-def _pairs_by_box(points: DataFrame, crowd: DataFrame, radius: float, same: str, different: str) -> DataFrame:
+def _pairs_by_box(visitors: DataFrame, residents: DataFrame, radius: float, same: str, different: str) -> DataFrame:
     """Points that agree in `different` share a box, so they are never compared, however many they are."""
     box = F.struct(same, different, *grid_cell(radius * (1 + ROUNDING_MARGIN)))
-    left, right = (rows.select(*points.columns, box.alias("box")) for rows in (points, crowd))
+    left, right = visitors.drop(*CELL).distinct().withColumn("box", box), residents.drop(*CELL).withColumn("box", box)
     box_pairs = neighbouring_boxes(summarise_boxes(left), summarise_boxes(right), all_steps(2), radius, [same])
     box_pairs = materialize(box_pairs.where(F.col("a.box")[different] < F.col("b.box")[different]))
     found = points_within(left, right, box_pairs, radius)
@@ -124,15 +119,20 @@ def _pairs_by_box(points: DataFrame, crowd: DataFrame, radius: float, same: str,
 def near_pairs(
     points: DataFrame, radius: float, same: str, different: str, crowd_size: int = POINTS_PER_TILE
 ) -> DataFrame:
-    """`(a, b, distance)` for each two points within `radius` metres that agree in `same` but not in `different`.
+    """`(a, b, distance)` for distinct points within `radius` metres that agree in `same` but not in `different`.
 
-    A plain join on grid cells does while cells hold few points. Those with more than `crowd_size` would
-    make it quadratic, and go through boxes and tiles instead.
+    Each point visits the grid cells within its reach and is compared with the points that reside there.
+    In a cell with more than `crowd_size` residents that would be quadratic, so those go through boxes.
     """
-    points = materialize(points)
-    homes, key = points.select("*", *grid_cell(radius * RADII_PER_CELL)), [same, *CELL]
-    crowded = crowded_keys(homes, key, crowd_size)
+    side, reach = radius * RADII_PER_CELL, radius * (1 + ROUNDING_MARGIN)
+    visitors = points = materialize(points)
+    for name, low, high in zip(CELL, grid_cell(side, -reach), grid_cell(side, reach)):
+        visitors = visitors.withColumn(name, F.explode(F.sequence(low, high)))
+    residents = points.select("*", *grid_cell(side))
+
+    crowded = crowded_keys(residents, [same, *CELL], crowd_size)
     if crowded is None:
-        return _pairs_by_cell(points, homes, radius, same, different)
-    in_the_open = _pairs_by_cell(points, homes.join(crowded, key, "anti"), radius, same, different)
-    return in_the_open.union(_pairs_by_box(points, homes.join(crowded, key, "semi"), radius, same, different))
+        return _pairs_by_cell(visitors, residents, radius, same, different)
+    in_the_open, in_crowds = zip(split_crowded(visitors, crowded), split_crowded(residents, crowded))
+    rule = radius, same, different
+    return _pairs_by_cell(*in_the_open, *rule).union(_pairs_by_box(*in_crowds, *rule))

@@ -11,7 +11,7 @@ from lanewise.functions.nulls import all_filled
 from lanewise.functions.traffic import road_of
 from lanewise.operators.percentiles import distribution, percentile
 from lanewise.operators.ranking import top_overall
-from lanewise.plans.seconds import along_track, vehicle_seconds
+from lanewise.plans.seconds import along_track, vehicle_tracks
 from lanewise.sources.tables import load
 
 
@@ -25,7 +25,7 @@ def road_seconds(observations: DataFrame, *columns: Column | str) -> DataFrame:
     road = road_of("vehicle_lane").alias("road")
     road_before = F.lag("road").over(along_track())
     moved = follows_directly() & (road_before != F.col("road"))
-    seconds = vehicle_seconds(observations, road, *columns, filled=["vehicle_lane"])
+    seconds = vehicle_tracks(observations, road, *columns, filled=["vehicle_lane"])
     return seconds.withColumns({"road_before": road_before, "from_road": F.when(moved, road_before)})
 
 

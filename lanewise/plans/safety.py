@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from lanewise.functions.clock import HOUR, second_index
 from lanewise.functions.nulls import all_filled
 from lanewise.functions.traffic import is_standing
-from lanewise.operators.hot_keys import crowded_keys
 from lanewise.operators.ordered import with_next
 from lanewise.operators.proximity import near_pairs
 from lanewise.operators.runs import group_runs
-from lanewise.plans.seconds import POSITION, vehicle_seconds
+from lanewise.plans.seconds import POSITION, vehicle_seconds, vehicle_tracks
 from lanewise.sources.tables import load
 
 
@@ -20,14 +19,9 @@ def gaps_to_leader(observations: DataFrame) -> DataFrame:
     `headway` is the time to reach the leader's place, and `time_to_collision` the time to reach the
     leader itself if both keep their speed. Each is null if that would never happen.
     """
-    snapshot, placed = ["vehicle_lane", "timestep_time"], ["vehicle_lane", "vehicle_pos"]
-    followed = with_next(
-        vehicle_seconds(observations, *placed, "vehicle_speed", filled=placed),
-        keys=snapshot,
-        order=["vehicle_pos", "vehicle_id"],
-        value=F.struct("vehicle_id", "vehicle_pos", "vehicle_speed"),
-        crowded=crowded_keys(observations.where(all_filled(*snapshot)), snapshot),
-    )
+    snapshot, place = ["vehicle_lane", "timestep_time"], ["vehicle_pos", "vehicle_id"]
+    placed = observations.where(all_filled(*snapshot, *place)).select(*snapshot, *place, "vehicle_speed")
+    followed = with_next(placed, snapshot, place)
     gap, speed = F.col("next.vehicle_pos") - F.col("vehicle_pos"), F.col("vehicle_speed")
     closing_speed = speed - F.col("next.vehicle_speed")
     return followed.where(all_filled("next")).select(
@@ -67,7 +61,7 @@ def braking_by_lane(observations: DataFrame, threshold: float = -3) -> DataFrame
     An event is an unbroken spell at or below `threshold` m/s², and belongs to the lane where it begins.
     """
     braking = observations.where(F.col("vehicle_acceleration") <= threshold)
-    seconds = vehicle_seconds(braking, "vehicle_lane", "vehicle_acceleration")
+    seconds = vehicle_tracks(braking, "vehicle_lane", "vehicle_acceleration")
     events = group_runs(seconds, ["vehicle_id"], second_index()).agg(
         F.min_by("vehicle_lane", "timestep_time").alias("vehicle_lane"),
         F.min("vehicle_acceleration").alias("hardest"),

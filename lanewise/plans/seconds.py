@@ -3,12 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from lanewise.functions.nulls import all_filled
+from lanewise.operators.hot_keys import crowded_keys, split_crowded
 from lanewise.schemas import READING_KEY
 
 POSITION = ("vehicle_x", "vehicle_y")
 
+# A twelve-hour run has 43,200 seconds, so a vehicle with more rows than this has many copies.
+LONGEST_TRACK = 50_000
+
 
 def vehicle_seconds(rows: DataFrame, *columns: Column | str, filled: Sequence[str] = ()) -> DataFrame:
     """One row per vehicle and second, with `columns`, of the rows that have a vehicle and all of `filled`.
@@ -20,5 +25,21 @@ def vehicle_seconds(rows: DataFrame, *columns: Column | str, filled: Sequence[st
 
 
 def along_track() -> WindowSpec:
-    """A vehicle's `vehicle_seconds` in time order. No track is longer than the run, whatever the traffic."""
+    """A vehicle's seconds in time order. No track is longer than the run, whatever the traffic."""
     return Window.partitionBy("vehicle_id").orderBy("timestep_time")
+
+
+def vehicle_tracks(rows: DataFrame, *columns: Column | str, filled: Sequence[str] = ()) -> DataFrame:
+    """`vehicle_seconds`, already partitioned and sorted for work `along_track`, which saves a shuffle.
+
+    Sorting a track puts its copies side by side. Only a vehicle with so many copies that they would
+    swamp a task has them dropped beforehand.
+    """
+    identified = rows.where(all_filled("vehicle_id"))
+    selected = identified.where(all_filled(*filled)).select(*READING_KEY, *columns)
+    crowded = crowded_keys(identified, ["vehicle_id"], LONGEST_TRACK)
+    if crowded is not None:
+        ordinary, hot = split_crowded(selected, crowded)
+        selected = ordinary.union(hot.distinct())
+    is_first = ~F.col("timestep_time").eqNullSafe(F.lag("timestep_time").over(along_track()))
+    return selected.withColumn("is_first", is_first).where("is_first").drop("is_first")

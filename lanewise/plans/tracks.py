@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import second_index
 from lanewise.functions.geo import metres
-from lanewise.plans.seconds import POSITION, along_track, vehicle_seconds
+from lanewise.plans.seconds import POSITION, along_track, vehicle_tracks
 from lanewise.sources.tables import load
 
 INTERPOLATED = (*POSITION, "vehicle_speed")
@@ -17,7 +17,7 @@ def _change_to_next(column: str) -> Column:
 
 def track_faults(observations: DataFrame, top_speed: float = 70) -> DataFrame:
     """The steps between successive positions that skip seconds or need more than `top_speed` m/s."""
-    steps = vehicle_seconds(observations, *POSITION, filled=POSITION).select(
+    steps = vehicle_tracks(observations, *POSITION, filled=POSITION).select(
         "vehicle_id",
         second_index().alias("from_time"),
         F.lead(second_index()).over(along_track()).alias("to_time"),
@@ -38,7 +38,7 @@ def track_faults(observations: DataFrame, top_speed: float = 70) -> DataFrame:
 def interpolate_gaps(observations: DataFrame, longest_step: int = 10) -> DataFrame:
     """Tracks with position and speed filled in linearly between readings at most `longest_step` s apart."""
     step = _change_to_next("timestep_time").cast("long")
-    known = vehicle_seconds(observations, "vehicle_lane", *INTERPOLATED, filled=INTERPOLATED).withColumns(
+    known = vehicle_tracks(observations, "vehicle_lane", *INTERPOLATED, filled=INTERPOLATED).withColumns(
         {
             "step": F.when(step.between(2, longest_step), step).otherwise(1),
             **{f"{column}_change": _change_to_next(column) for column in INTERPOLATED},

@@ -8,7 +8,7 @@ from lanewise.functions.geo import CITY_GRID, Grid
 from lanewise.functions.nulls import all_filled, or_zero
 from lanewise.functions.traffic import is_standing
 from lanewise.operators.runs import group_runs
-from lanewise.plans.seconds import POSITION, vehicle_seconds
+from lanewise.plans.seconds import POSITION, vehicle_tracks
 from lanewise.sources.tables import load
 
 
@@ -21,7 +21,7 @@ def summarise_trips(observations: DataFrame) -> DataFrame:
     measures = ["vehicle_lane", "vehicle_odometer", "vehicle_speed", "vehicle_co2", "vehicle_fuel"]
     time_on_a_lane = F.when(all_filled("vehicle_lane"), F.col("timestep_time"))
     return (
-        vehicle_seconds(observations, *measures)
+        vehicle_tracks(observations, *measures)
         .groupBy("vehicle_id")
         .agg(
             *_time_span(),
@@ -40,7 +40,7 @@ def summarise_trips(observations: DataFrame) -> DataFrame:
 
 def find_stops(observations: DataFrame) -> DataFrame:
     """Every unbroken spell in which a vehicle stands, with where it began and the CO2 emitted meanwhile."""
-    standing = vehicle_seconds(observations.where(is_standing()), "vehicle_lane", "vehicle_pos", "vehicle_co2")
+    standing = vehicle_tracks(observations.where(is_standing()), "vehicle_lane", "vehicle_pos", "vehicle_co2")
     stops = group_runs(standing, ["vehicle_id"], second_index()).agg(
         *_time_span(),
         F.count("*").alias("seconds"),
@@ -68,7 +68,7 @@ def trips_between_cells(observations: DataFrame, grid: Grid = CITY_GRID) -> Data
 
 def _active_minutes(observations: DataFrame) -> DataFrame:
     stays = (
-        vehicle_seconds(observations, "vehicle_speed")
+        vehicle_tracks(observations, "vehicle_speed")
         .groupBy("vehicle_id", minute_index().alias("minute"))
         .agg(F.sum("vehicle_speed").alias("speed_sum"), F.count("vehicle_speed").alias("speeds"))
     )

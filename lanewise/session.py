@@ -12,8 +12,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Without this, a cached result keeps all its shuffle partitions and is written as that many files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Sketches and percentile summaries fall back to sorting their input beyond this many groups per task.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lanewise.folders import exists, matching
 from lanewise.schemas import READING, ddl
 from lanewise.sinks.live_tables import LiveTable, Mirror, TableSpec
 from lanewise.sources.streams import stream_messages
@@ -78,6 +79,8 @@ class StreamJob:
 
     def start(self, name: str, rows: DataFrame, handle: BatchHandler) -> None:
         """Start a query that hands the new or changed `rows` of each micro-batch to `handle`."""
+        if not exists(self.spark, self.state_folder) and matching(self.spark, f"{self.folder}/*/version=0"):
+            raise ValueError(f"{self.folder} has tables but no checkpoints, so its old rows would hide the new")
         trigger = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
         with _stream_defaults(self.spark):

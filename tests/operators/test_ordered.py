@@ -51,9 +51,9 @@ def test_rank_overall(rows):
 def test_with_next(rows, max_rows, crowded):
     found = crowded_keys(rows, ["key"], max_rows)
     assert (None if found is None else [row.key for row in found.collect()]) == crowded
-    often_null = F.when(F.col("value") > 40, F.col("value"))
-    expected = rows.select("*", F.lead(often_null).over(in_group()))
-    assert_same_rows(with_next(rows, ["key"], ["place"], often_null, found), expected)
+    rows = rows.withColumn("value", F.when(F.col("value") > 40, F.col("value")))
+    expected = rows.select("*", F.lead(F.struct("place", "value")).over(in_group()))
+    assert_same_rows(with_next(rows.union(rows.where("place < 300")), ["key"], ["place"], max_rows), expected)
 
 
 def test_percentiles_are_values_that_occur(rows):

@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lanewise.functions.clock import Period
 from lanewise.functions.geo import CITY_CENTRE
 from lanewise.plans import areas, congestion, lanes, quality, roads, trips
 from lanewise.plans.readings import decode_messages
+from lanewise.plans.seconds import LONGEST_TRACK, vehicle_seconds, vehicle_tracks
 from lanewise.sources.tables import load
-from tests.compare import plan_of
+from tests.compare import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -36,10 +38,10 @@ def test_the_area_report_filters_and_prunes_at_the_scan(observations):
         (lanes.lane_statistics, 1),
         (congestion.congestion_findings, 3),
         (quality.profile_columns, 2),
-        (trips.summarise_trips, 2),
-        (trips.find_stops, 2),
+        (trips.summarise_trips, 1),
+        (trips.find_stops, 1),
         (trips.trips_between_cells, 2),
-        (roads.top_corridors, 3),
+        (roads.top_corridors, 2),
     ],
 )
 def test_one_scan_and_no_spare_shuffle(observations, analysis, shuffles):
@@ -50,3 +52,11 @@ def test_one_scan_and_no_spare_shuffle(observations, analysis, shuffles):
 def test_a_payload_is_parsed_once_whatever_is_filtered(spark, sample_dir):
     decoded = decode_messages(load(spark, sample_dir, "messages"), filled=["location_id", "vehicle_speed"])
     assert plan_of(decoded.where("readable and vehicle_x > 0")).count("from_json") == 1
+
+
+def test_a_flood_of_copies_is_reduced_before_the_shuffle_by_vehicle(observations):
+    one_reading = observations.where("vehicle_id is not null").orderBy("vehicle_id", "timestep_time").limit(1)
+    flood = one_reading.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_TRACK)))).drop("copy")
+    calm, flooded = (vehicle_tracks(rows, "vehicle_speed") for rows in (observations, observations.union(flood)))
+    assert (steps(plan_of(calm), "HashAggregate"), steps(plan_of(flooded), "HashAggregate")) == (0, 2)
+    assert_same_rows(flooded, vehicle_seconds(observations, "vehicle_speed"))

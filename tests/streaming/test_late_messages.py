@@ -12,7 +12,7 @@ from lanewise.plans.windows import Windows
 from lanewise.sources.streams import EARLIEST, LATEST, stream_messages
 from lanewise.streaming import alerts, crossings, monitor, speeds, statistics, vehicles, visits
 from lanewise.streaming.job import STATE_SETTINGS, StreamJob
-from tests.builders import at, message, write_parquet
+from tests.builders import at, frame, message, write_parquet
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -114,3 +114,10 @@ def test_the_wall_clock_monitor_ignores_record_times(deliver):
     ((start, end, *totals),) = rows_of(monitor.monitor_overview(deliver(monitor.keep_wall_clock_monitor, messages)))
     assert began < end and start <= datetime.now(UTC).replace(tzinfo=None) and end - start == timedelta(seconds=10)
     assert totals == ["a", 2.0, 0.0, 1.0, None, 3, 1, 1, 0.0]
+
+
+def test_tables_without_their_checkpoints_are_not_written_to(spark, deliver, tmp_path):
+    states = StreamJob(spark, str(tmp_path / "job")).table(vehicles.VEHICLE_STATES)
+    states.upsert(frame(spark, [{"vehicle_id": "left by another job"}], states.schema), 7)
+    with pytest.raises(ValueError, match="no checkpoints"):
+        deliver(vehicles.keep_vehicle_states, [])
