@@ -115,9 +115,9 @@ def _add_message_job(jobs: Commands, name: str, keep: Keep, windows: Windows | N
     return parser
 
 
-def score(job: StreamJob, messages: DataFrame, model_path: str, points: str | None, token_variable: str | None) -> None:
+def score(job: StreamJob, messages: DataFrame, points: str | None, token_variable: str | None, **options: str) -> None:
     """Score every message with the stored classifier, and write one time-series point for each."""
-    scoring.keep_predictions(job, messages, model_path, point_destination(points, token_variable))
+    scoring.keep_predictions(job, messages, points=point_destination(points, token_variable), **options)
 
 
 def watch_area(job: StreamJob, messages: DataFrame, x: float, y: float, size: str) -> None:
@@ -176,6 +176,7 @@ def register(commands: Commands) -> None:
     scorer = _add_message_job(jobs, "score", score)
     scorer.add_argument("model_path")
     scorer.add_argument("--points", help="folder or write address for the points; by default inside the destination")
+    scorer.add_argument("--measurement", default=scoring.PREDICTION_MEASUREMENT, help="name of the points")
     add_token_option(scorer)
     _add_message_job(jobs, "hotspots", scoring.keep_predicted_hotspots, TEN_SECONDS).add_argument("model_path")
     _add_job(jobs, "retrain", retrain, "labelled_path").add_argument("model_path")

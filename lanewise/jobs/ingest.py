@@ -30,7 +30,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     """Add a `status` and the 27 typed observation columns to each line that is neither empty nor a header.
 
     The status is the first that applies of `field_count` (also for broken quoting), `bad_number`,
-    `no_key` and `ok`. The typed columns mean something only in lines that are `ok`.
+    `no_key` and `ok`. The typed columns count only in lines that are `ok`, and only the others keep their text.
     """
     line = F.col("line_text")
     # Looping over an array is twice as fast as 27 separate expressions, which outgrow the JVM's compiler.
@@ -48,7 +48,8 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         .when(~all_filled(*READING_KEY), NO_KEY)
         .otherwise(OK)
     )
-    return parsed.select(*lines.columns, status.alias("status"), *OBSERVATIONS.names)
+    validated = parsed.select(*lines.columns, status.alias("status"), *OBSERVATIONS.names)
+    return validated.withColumn("line_text", F.when(F.col("status") != OK, line))
 
 
 def rejected_lines(validated: DataFrame) -> DataFrame:

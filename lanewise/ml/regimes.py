@@ -51,7 +51,8 @@ def _clusters(points: DataFrame, k: int) -> DataFrame:
     Scalable seeding can miss a rare point among many copies of a few. A restart draws its first centres
     from the distinct points, weighted back by their copies, so they all differ.
     """
-    learner, examples = KMeans(k=k, tol=TOLERANCE, maxIter=100), points
+    # The block solver fails when there are fewer than k different points.
+    learner, examples = KMeans(k=k, tol=TOLERANCE, maxIter=100, solver="row"), points
     distinct = points.groupBy("features").count()
     for attempt in range(ATTEMPTS):
         model = learner.setSeed(SEED + attempt).fit(examples)

@@ -70,19 +70,19 @@ def _linked_cells(spots: DataFrame, radius: float, pairs_per_box: int) -> DataFr
     links = []
     for level in range(DEEPEST_LEVEL + 1):
         large = (F.col("a.size") > pairs_per_box / F.col("b.size")) & F.lit(level < DEEPEST_LEVEL)
-        verdict = F.when(proven, "linked").when(large, "divide").otherwise("compare")
+        outcome = F.when(proven, "linked").when(large, "divide").otherwise("compare")
         pairs, measured = materialize_measured(
-            pairs.withColumn("verdict", verdict), to_divide=F.count_if(F.col("verdict") == "divide")
+            pairs.withColumn("outcome", outcome), to_divide=F.count_if(F.col("outcome") == "divide")
         )
-        compared = points_within(spots, spots, pairs.where("verdict = 'compare'"), radius)
+        compared = points_within(spots, spots, pairs.where("outcome = 'compare'"), radius)
         links.append(compared.select("a.cell", "b.cell"))
-        links.append(pairs.where("verdict = 'linked'").select(a["cell"], b["cell"]))
+        links.append(pairs.where("outcome = 'linked'").select(a["cell"], b["cell"]))
         if not measured["to_divide"]:
             break
 
         spots = spots.withColumns({"parent": F.col("box"), "box": _box(radius, level + 1)})
         parts = summarise_boxes(spots, sample, F.first("parent").alias("parent"))
-        pairs = pairs.where("verdict = 'divide'").selectExpr("a.box AS parent_a", "b.box AS parent_b")
+        pairs = pairs.where("outcome = 'divide'").selectExpr("a.box AS parent_a", "b.box AS parent_b")
         for side in "ab":
             of_side = parts.select(F.col("parent").alias(f"parent_{side}"), F.struct("*").alias(side))
             pairs = pairs.join(of_side, f"parent_{side}")

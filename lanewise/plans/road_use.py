@@ -1,4 +1,4 @@
-"""Figures for planning a road: its peak demand, what stops on it cost, and how drivers change lanes."""
+"""Figures for planning a road: its peak demand, what stops on it cost, and how vehicles change lanes."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

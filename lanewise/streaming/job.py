@@ -1,5 +1,6 @@
 """Running streaming queries that share a destination."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -26,6 +27,9 @@ STATE_SETTINGS = {
 # Each state partition costs a commit per micro-batch, so the default is one per core and not Spark's 200.
 FEWEST_PARTITIONS = 8
 
+# Queries start one at a time, so that none sees the settings that another has filled in only for itself.
+_STARTING = threading.Lock()
+
 READING_DDL = ddl(READING)
 MESSAGE_DDL = f"msg_offset long, sent_at timestamp, {READING_DDL}"
 WINDOW_DDL = "start_time timestamp, end_time timestamp"
@@ -83,7 +87,7 @@ class StreamJob:
             raise ValueError(f"{self.folder} has tables but no checkpoints, so its old rows would hide the new")
         trigger = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
-        with _stream_defaults(self.spark):
+        with _STARTING, _stream_defaults(self.spark):
             self.queries.append(writer.start(checkpointLocation=f"{self.state_folder}/{name}"))
 
     def keep(self, spec: TableSpec, rows: DataFrame, *followers: BatchHandler) -> None:

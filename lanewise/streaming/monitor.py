@@ -109,7 +109,8 @@ def keep_monitor(job: StreamJob, messages: DataFrame, windows: Windows = TEN_SEC
     """Keep all five tables, and put messages that are unreadable or have no location in `set_aside`."""
     keep_window_tables(job, messages, MONITOR_TABLES, windows, top)
     reason = F.when(F.col("readable"), "no_location").otherwise("unreadable")
-    job.keep(SET_ASIDE, decode_messages(messages).where(F.isnull("location_id")).withColumn("reason", reason))
+    unplaced = decode_messages(messages, ["location_id"]).where(F.isnull("location_id"))
+    job.keep(SET_ASIDE, unplaced.withColumn("reason", reason))
 
 
 def keep_wall_clock_monitor(

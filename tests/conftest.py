@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from lanewise.session import open_session
 from tests.awkward_city import write_awkward_city
+from tests.settings import LIKE_A_CLUSTER, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -40,10 +41,5 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def like_a_cluster(spark) -> Iterator[None]:
-    """Keep small data in many partitions and out of broadcasts, so that plans run as they do at scale."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, LIKE_A_CLUSTER):
+        yield

@@ -11,6 +11,7 @@ from lanewise.jobs.merge import RevisedObservations
 from lanewise.sources.deliveries import read_delivered_lines
 from lanewise.sources.tables import load, read_table
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.settings import session_settings
 
 
 @contextmanager
@@ -56,11 +57,8 @@ def test_merges_may_stop_repeat_and_come_in_any_order(spark, awkward_dir, lines,
 def test_lines_of_text_files_are_numbered_across_blocks(spark, tmp_path):
     (tmp_path / "long.csv").write_text("".join(f"long {number}\n" for number in range(1, 2001)))
     (tmp_path / "short.csv").write_text("short 1\n\nshort 3")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         rows = read_delivered_lines(spark, str(tmp_path)).collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len({row.file_id for row in rows}) == 2
     expected = [(number, f"long {number}") for number in range(1, 2001)] + [(1, "short 1"), (2, ""), (3, "short 3")]
     assert_same_rows([(row.line_no, row.line_text) for row in rows], expected)

@@ -112,6 +112,11 @@ def test_as_many_regimes_as_there_are_different_points(spark, different_speeds):
     assert [regime.speed for regime in regimes] == speeds
 
 
+def test_a_single_second_is_a_single_regime(spark):
+    only = frame(spark, [seen("a", 0, speed=1.0, acceleration=2.0, co2=3.0, noise=4.0)])
+    assert_same_rows(driving_regimes(only), [(0, 1, 1, 1.0, 2.0, 3.0, 4.0, 0.0)])
+
+
 def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
     draw = random.Random(8)
 

@@ -1,5 +1,7 @@
 """The command line, from raw logs to live tables."""
 
+from unittest import mock
+
 import pytest
 
 from lanewise import schemas
@@ -54,3 +56,19 @@ def test_a_named_query_stores_its_result(spark, sample_dir, tmp_path):
 def test_a_mistyped_job_folder_is_an_error_and_not_an_empty_table(spark, tmp_path):
     with pytest.raises(SystemExit, match="no streaming job has run"):
         main(["table", str(tmp_path / "mistyped"), "statistics"])
+
+
+EXTRA_STREAM_ARGUMENTS = {"speed-ratios": ["{data}/labelled_readings.parquet"], "crossings": ["21.9", "43.3", "LARGE"]}
+
+
+@pytest.mark.parametrize(
+    "name",
+    "top-visits monitor wall-clock-monitor archive feed-health extreme-vehicles sliding-speeds speed-ratios "
+    "vehicle-counts alerts deduplicate vehicle-states visits crossings".split(),
+)
+def test_each_stream_command_builds_its_queries(spark, sample_dir, tmp_path, name):
+    extra = [argument.format(data=sample_dir) for argument in EXTRA_STREAM_ARGUMENTS.get(name, [])]
+    with mock.patch.object(StreamJob, "start", autospec=True) as start:
+        main(["stream", name, table_path(sample_dir, "messages"), str(tmp_path), *extra])
+    job, _, rows, _ = start.call_args.args
+    assert rows.isStreaming and job.trigger == "10 seconds"

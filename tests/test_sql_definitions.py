@@ -1,24 +1,56 @@
-"""Every query that has a SQL definition returns exactly what it states."""
+"""Every query that has a SQL definition returns exactly what it states.
+
+On small tables a query keeps only one core busy, so the selected queries run side by side in a fixture
+and each test looks at its own result.
+"""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.catalog import all_queries
 from lanewise.sql_text import has_sql
+from lanewise.workspace import materialize
 from tests.compare import assert_matches_sql, plan_of
+from tests.settings import LIKE_A_CLUSTER, session_settings
 
 QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
 
 
+def run_selected(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> dict[str, Future]:
+    """Each query's DataFrame and its computed rows, for the selected tests that use the calling fixture."""
+
+    def run(name: str) -> tuple[DataFrame, DataFrame]:
+        result = QUERIES[name](spark, data_dir)
+        return result, materialize(result)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with session_settings(spark, LIKE_A_CLUSTER):
+        return run_selected(request, spark, awkward_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
+def test_on_the_sample_tables(sample_results, sample_dir, name):
+    result, rows = sample_results[name].result()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_matches_sql(result, name, sample_dir)
+    assert_matches_sql(rows, name, sample_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not name.startswith("stream_")])
-def test_on_awkward_tables(spark, awkward_dir, like_a_cluster, name):
+def test_on_awkward_tables(awkward_results, awkward_dir, name):
     """The streaming queries meet these tables in `streaming/test_batching.py`."""
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+    _, rows = awkward_results[name].result()
+    assert_matches_sql(rows, name, awkward_dir)

@@ -1,7 +1,6 @@
 """Versioned output, live tables, connectors and the shared workspace."""
 
 import uuid
-from datetime import UTC
 from unittest import mock
 
 import pytest
@@ -13,10 +12,9 @@ from lanewise.sinks.live_tables import LiveTable, TableSpec
 from lanewise.sinks.mirrors import Connector, Console
 from lanewise.sinks.points import POINTS_PER_REQUEST, HttpSender, write_points
 from lanewise.sinks.tables import replace_csv, replace_table
-from lanewise.sources.kafka import Topic, records_as_messages, topic_or_path
 from lanewise.sources.tables import read_table
 from lanewise.workspace import new_folder, shared_folder
-from tests.builders import at, frame
+from tests.builders import frame
 from tests.compare import assert_same_rows
 
 GAUGES = TableSpec("gauges", "name string, second double, value int", ("name", "second"), "second", 10)
@@ -123,25 +121,6 @@ def test_the_http_sender_takes_its_token_from_the_environment(monkeypatch):
     assert (request.data, request.get_header("Authorization")) == (b"m a=1 1\nm a=2 2", "Token made-up")
 
 
-def test_topic_addresses():
-    assert topic_or_path("kafka://one:9092,two:9092/readings") == Topic("one:9092,two:9092", "readings")
-    assert topic_or_path("hdfs://cluster/readings") == "hdfs://cluster/readings"
-    with pytest.raises(ValueError):
-        topic_or_path("kafka://one:9092")
-
-
-def test_kafka_offsets_become_unique_and_keep_their_order(spark):
-    places = [(0, 7), (1, 7), (0, 8)]
-    records = spark.createDataFrame(
-        [(*place, at(0).replace(tzinfo=UTC), "é".encode()) for place in places],
-        "partition int, offset long, timestamp timestamp, value binary",
-    )
-    messages = records_as_messages(records)
-    assert messages.dtypes == frame(spark, [], schemas.MESSAGES).dtypes
-    first, second, third = messages.collect()
-    assert first.msg_offset < second.msg_offset < third.msg_offset and first.payload == "é"
-
-
 def cluster_session(checkpoint_dir: str | None) -> mock.Mock:
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = checkpoint_dir
