@@ -28,7 +28,8 @@ def table_path(data_dir: str, name: str) -> str:
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Deal the `rows` read from `path` out to all cores if there are too few files and bytes to occupy them.
 
-    Worth it before work that costs far more than the scan, such as parsing text. Large inputs are left alone.
+    Worth it before work that costs far more than the scan, such as parsing text. Large inputs are left
+    alone. The size is measured once, so this is not for a folder that is still growing.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     sizes = [size for _, size in islice(folders.data_files(rows.sparkSession, path), cores)]

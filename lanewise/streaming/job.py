@@ -11,7 +11,7 @@ from lanewise.folders import exists, matching
 from lanewise.schemas import READING, ddl
 from lanewise.sinks.live_tables import LiveTable, Mirror, TableSpec
 from lanewise.sources.streams import stream_messages
-from lanewise.sources.tables import table_path
+from lanewise.sources.tables import spread_if_small, table_path
 from lanewise.workspace import new_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -123,6 +123,6 @@ class StreamJob:
 
 def replay_messages(spark: SparkSession, data_dir: str, keep: Callable[..., None], **options) -> StreamJob:
     """Stream a data folder's messages through `keep(job, messages, **options)`, into a new folder."""
-    job = StreamJob(spark, new_folder(spark, keep.__name__))
-    keep(job, stream_messages(spark, table_path(data_dir, "messages")), **options)
+    job, path = StreamJob(spark, new_folder(spark, keep.__name__)), table_path(data_dir, "messages")
+    keep(job, spread_if_small(stream_messages(spark, path), path), **options)
     return job.wait()
