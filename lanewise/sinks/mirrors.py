@@ -7,27 +7,35 @@ from pyspark.sql import DataFrame
 
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
+# Cassandra allows no null in a primary key, and `statistics` counts unplaced messages under a null location.
+CASSANDRA_NULL_KEYS = {"statistics": {"location_id": "(no location)"}}
+
 
 @dataclass(frozen=True)
 class Connector:
     """Appends each batch to the table of the same name through a Spark data source.
 
     A batch may be sent twice after a failure, so the store must upsert by the table's key.
+    `null_keys` gives, by table and column, the text to write for a null that the store can't use as a key.
     """
 
     source_format: str
     options: Mapping[str, str] = field(default_factory=dict)
     table_option: str = "table"
     table_prefix: str = ""
+    null_keys: Mapping[str, dict[str, str]] = field(default_factory=dict)
 
     def __call__(self, table: str, rows: DataFrame) -> None:
+        if table in self.null_keys:
+            rows = rows.fillna(self.null_keys[table])
         options = {**self.options, self.table_option: self.table_prefix + table}
         rows.write.format(self.source_format).options(**options).mode("append").save()
 
 
 def cassandra(keyspace: str) -> Connector:
     """A keyspace on the cluster that the session's `spark.cassandra.*` settings name. Nulls are written."""
-    return Connector(CASSANDRA_FORMAT, {"keyspace": keyspace, "spark.cassandra.output.ignoreNulls": "false"})
+    options = {"keyspace": keyspace, "spark.cassandra.output.ignoreNulls": "false"}
+    return Connector(CASSANDRA_FORMAT, options, null_keys=CASSANDRA_NULL_KEYS)
 
 
 @dataclass(frozen=True)

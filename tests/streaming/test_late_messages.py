@@ -1,6 +1,7 @@
 """What a late message does to results that are already stored."""
 
 import itertools
+import time
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from unittest import mock
@@ -116,6 +117,15 @@ def test_the_wall_clock_monitor_ignores_record_times(deliver):
     assert totals == ["a", 2.0, 0.0, 1.0, None, 3, 1, 1, 0.0]
 
 
+def test_the_wall_clock_monitor_keeps_only_the_current_window_in_its_state(deliver):
+    keep = partial(monitor.keep_wall_clock_monitor, windows=Windows(seconds=1))
+    deliver(keep, [message(0, 0, location_id="a")])
+    time.sleep(1)
+    job = deliver(keep, [message(1, 0, location_id="a")])
+    assert job.read(monitor.AVG_DATA.spec).count() == 2
+    assert job.queries[0].lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
 def test_tables_without_their_checkpoints_are_not_written_to(spark, deliver, tmp_path):
     states = StreamJob(spark, str(tmp_path / "job")).table(vehicles.VEHICLE_STATES)
     states.upsert(frame(spark, [{"vehicle_id": "left by another job"}], states.schema), 7)

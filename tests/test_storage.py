@@ -1,6 +1,7 @@
 """Versioned output, live tables, connectors and the shared workspace."""
 
 import uuid
+from dataclasses import replace
 from unittest import mock
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from lanewise import schemas
 from lanewise.folders import Versions
 from lanewise.sinks.live_tables import LiveTable, TableSpec
-from lanewise.sinks.mirrors import Connector, Console
+from lanewise.sinks.mirrors import Connector, Console, cassandra
 from lanewise.sinks.points import POINTS_PER_REQUEST, HttpSender, write_points
 from lanewise.sinks.tables import replace_csv, replace_table
 from lanewise.sources.tables import read_table
@@ -101,6 +102,14 @@ def test_mirrors_get_whole_rows_with_their_nulls(spark, gauges, tmp_path, capsys
     assert "mirrored" in capsys.readouterr().out
 
 
+def test_cassandra_gets_no_null_in_a_key_and_all_other_nulls(spark, tmp_path):
+    stand_in = replace(cassandra("traffic"), source_format="parquet", table_option="path", table_prefix=f"{tmp_path}/")
+    rows = spark.createDataFrame([(None, None)], "location_id string, vehicle_id string")
+    for table, expected in [("statistics", "(no location)"), ("archive", None)]:
+        stand_in(table, rows)
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{table}"), [(expected, None)])
+
+
 def test_points_reach_a_sender_in_bounded_requests(spark, tmp_path):
     def record(points):
         (tmp_path / uuid.uuid4().hex).write_text("\n".join(points))
