@@ -18,6 +18,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with its file system, so that it means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _resolve(spark, path)
@@ -110,3 +116,12 @@ class Versions:
         folder = f"{self.root}/version={number}"
         yield folder
         touch(self.spark, f"{folder}/{COMMIT_MARKER}")
+
+
+def newest(spark: SparkSession, path: str) -> str:
+    """The newest committed version of the output at `path`, or `path` itself if it has no versions."""
+    versions = Versions(spark, path)
+    latest = versions.latest()
+    if latest is None and versions.begun():
+        raise FileNotFoundError(f"no run has finished writing {path}")
+    return latest or path

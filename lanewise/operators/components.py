@@ -19,6 +19,15 @@ from lanewise.workspace import materialize, materialize_measured
 # How many edges a task holds in memory at a time.
 EDGES_PER_STEP = 1_000_000
 
+# A graph that has shrunk to this many edges takes one task less time than scheduling another pass.
+LAST_PASS_EDGES = 100_000
+
+
+def _deal_out(edges: DataFrame, last_pass_edges: int) -> DataFrame:
+    """Ranges keep nodes with similar names together, and still divide the edges of a hub among tasks."""
+    edges, measured = materialize_measured(edges, edges=F.count("*"))
+    return edges.coalesce(1) if measured["edges"] <= last_pass_edges else edges.repartitionByRange("src", "dst")
+
 
 def _local_roots(edges: DataFrame, seed: int, edges_per_step: int) -> DataFrame:
     """`(node, root)` for the pieces that tasks can see on their own. A node may get several roots."""
@@ -49,8 +58,7 @@ def _local_roots(edges: DataFrame, seed: int, edges_per_step: int) -> DataFrame:
         if held:
             yield link(held)
 
-    # Ranges keep nodes with similar names together, and still divide the edges of a hub among tasks.
-    hashed = edges.repartitionByRange("src", "dst").withColumns(
+    hashed = _deal_out(edges, min(edges_per_step, LAST_PASS_EDGES)).withColumns(
         {"src_hash": F.xxhash64("src", F.lit(seed)), "dst_hash": F.xxhash64("dst", F.lit(seed))}
     )
     node_type = edges.schema["src"].dataType.simpleString()
@@ -68,7 +76,7 @@ def connected_components(edges: DataFrame, edges_per_step: int = EDGES_PER_STEP)
 
     Nodes are text or numbers. A component is named after one of its nodes, with no promise which.
     """
-    edges = materialize(edges.select("src", "dst"))
+    edges = edges.select("src", "dst")
     labels = None
     for seed in itertools.count():
         roots = materialize(_local_roots(edges, seed, edges_per_step))
@@ -84,4 +92,4 @@ def connected_components(edges: DataFrame, edges_per_step: int = EDGES_PER_STEP)
 
         merged = _merge_ends(_merge_ends(roots, parents, "node"), parents, "root").where("node != root")
         ends = F.least("node", "root").alias("src"), F.greatest("node", "root").alias("dst")
-        edges = materialize(merged.select(*ends).distinct())
+        edges = merged.select(*ends).distinct()

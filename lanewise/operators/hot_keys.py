@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.lookups import as_lookup
-from lanewise.workspace import materialize_measured
+from lanewise.operators.lookups import as_lookup, total_bytes
+from lanewise.workspace import materialize_measured, store_measured
+
+SMALL_SUMMARY_BYTES = 8 << 20
+SALTS_PER_PARTITION = 4
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
@@ -20,3 +23,26 @@ def split_crowded(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataF
     """The rows of ordinary groups, and those of the `crowded_keys`."""
     ordinary, hot = (rows.join(crowded, crowded.columns, how).select(*rows.columns) for how in ("anti", "semi"))
     return ordinary, hot
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: str, count: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a `summary` of their own groups, without sending a hot group to one task.
+
+    The summary has at most one row per `key`, and the size of the group in its column `count`. It is
+    broadcast if it measures at most `SMALL_SUMMARY_BYTES`. Otherwise each key gets salts in proportion to
+    its count, and its rows are dealt over them by the columns `spread_by`. `how` is "inner" or "left".
+    """
+    summary, measured = store_measured(summary, size=total_bytes(summary), total=F.sum(count))
+    if (measured["size"] or 0) <= SMALL_SUMMARY_BYTES:
+        return rows.join(F.broadcast(summary), key, how)
+
+    shares = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.ceil(F.col(count) / measured["total"] * shares)
+    # Fewer than `shares` keys can each hold more than one share of the rows, which bounds this broadcast.
+    hot = F.broadcast(summary.select(key, salts.alias("_salts")).where("_salts > 1"))
+    salt = F.pmod(F.xxhash64(*spread_by), F.coalesce("_salts", F.lit(1)))
+    salted = rows.join(hot, key, "left").withColumn("_salt", salt)
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt", "_salts")

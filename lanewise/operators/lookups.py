@@ -1,6 +1,6 @@
 """Preparing the small side of a join."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.workspace import materialize_measured
@@ -8,6 +8,11 @@ from lanewise.workspace import materialize_measured
 BROADCAST_BYTES = 64 << 20
 
 
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate for the size of `rows` as JSON, which is null if there are none."""
+    return F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
+
+
 def as_lookup(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Compute `rows` once, and mark them for broadcast if they measure at most `max_bytes` as JSON.
 
@@ -15,6 +20,5 @@ def as_lookup(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     the join before it finds out. A table over the limit is joined by shuffle, where adaptive execution
     splits the hot keys.
     """
-    size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
-    table, measured = materialize_measured(rows, size=size)
+    table, measured = materialize_measured(rows, size=total_bytes(rows))
     return table.hint("broadcast" if (measured["size"] or 0) <= max_bytes else "merge")

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,11 +41,39 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
 
     Loops use this for their stop condition, which would otherwise cost a second job per iteration.
     """
-    observation = Observation()
-    observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+    observed, observation = observing(rows, **metrics)
     return materialize(observed), observation.get
 
 
+def observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """`rows`, and an observation that holds the aggregates `metrics` once an action has run on them."""
+    observation = Observation()
+    return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for large results.
+
+    The rows go to Parquet, which is smaller and can be read by column, and Spark frees the shuffle files
+    that led to them at once. A job of several large shuffles then needs disk for only one of them.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "table")
+    before = spark.conf.get(RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def store_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `store`, and evaluate aggregates over the rows in the same pass."""
+    observed, observation = observing(rows, **metrics)
+    return store(observed), observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while a block uses them more than once. Lost parts are recomputed."""

@@ -10,8 +10,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from lanewise.schemas import TABLES
-from lanewise.sources.tables import table_path
 from lanewise.sql_text import sql_text
 
 
@@ -19,10 +17,8 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table that the data folder has."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = Path(table_path(str(data_dir), name))
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
