@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from lanewise.llm.arrays import offsets_of, portions
 from lanewise.llm.columns import PORTION_BYTES, add_columns, valid_text
 from lanewise.llm.piece_model import BLANK, BYTE, PieceModel
-from lanewise.llm.texts import cut_words, flat_bytes, flat_code_points, is_continuation
+from lanewise.llm.texts import WordMemory, cut_words, flat_bytes, flat_code_points, is_continuation
 from lanewise.llm.viterbi import Viterbi
 
 
@@ -18,7 +18,7 @@ class PieceEncoder:
     """Turns texts into ids. The `sentencepiece` library only applies the model's normalization rules."""
 
     def __init__(self, model: PieceModel):
-        self._unknown, self._viterbi = model.unknown, Viterbi(model)
+        self._unknown, self._viterbi, self._memory = model.unknown, Viterbi(model), WordMemory()
         self._normalizer = SentencePieceProcessor(model_proto=model.serialized)
         self._byte_ids = np.array(sorted(np.flatnonzero(model.types == BYTE), key=model.surface))
 
@@ -30,11 +30,11 @@ class PieceEncoder:
                 self._ends_word[left << 8 | right] = False
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """A list of ids for each text. Each different word of the batch is segmented once."""
+        """A list of ids for each text. Each different word is segmented once."""
         normalized = [self._normalizer.normalize(text).replace(BLANK, " ") for text in texts.to_pylist()]
         data, offsets = flat_bytes(pa.array(normalized, pa.string()))
         words = cut_words(data, offsets, self._ends_word[np.roll(data, 1).astype(np.uint16) << 8 | data])
-        ids = words.spell_with(self._encode_words(words.vocabulary))
+        ids = self._memory.encode(words, self._encode_words)
         return ids if len(self._byte_ids) else self._with_unknowns_joined(ids)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:

@@ -1,9 +1,11 @@
 """Splitting a batch of texts into words, without a Python object per word."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from lanewise.llm.arrays import offsets_of
 
@@ -54,10 +56,24 @@ class Words:
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
-    def spell_with(self, lists: pa.ListArray) -> pa.ListArray:
-        """Given a list for each entry of the vocabulary, the lists of each text's words joined up."""
-        spelled = lists.take(self.codes)
-        return pa.ListArray.from_arrays(spelled.offsets.take(self.offsets), spelled.values)
+
+class WordMemory:
+    """Remembers the ids of the words that a task has encoded, up to `limit` bytes. Frequent words come early."""
+
+    def __init__(self, limit: int = 24 << 20):
+        self._limit = limit
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, words: Words, encode_new: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of each text. `encode_new` gives a list of ids for each word that isn't known yet."""
+        places = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy()
+        is_new = places < 0
+        new_words = words.vocabulary.filter(is_new)
+        ids = pa.concat_arrays([self._ids, encode_new(new_words)])
+        spelled = ids.take(np.where(is_new, len(self._ids) + np.cumsum(is_new) - 1, places)[words.codes])
+        if ids.nbytes + self._words.nbytes + new_words.nbytes <= self._limit:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+        return pa.ListArray.from_arrays(spelled.offsets.take(words.offsets), spelled.values)
 
 
 def split_words(texts: pa.Array, table: bytes) -> Words:

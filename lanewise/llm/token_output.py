@@ -24,9 +24,6 @@ from lanewise.llm.texts import binary_array
 
 INDEX_SCHEMA = pa.schema({"doc_id": pa.int64(), "position": pa.int64(), "n_tokens": pa.int64()})
 
-# The more text is encoded at once, the more of its words are repeats that cost nothing.
-ENCODE_BYTES = 8 << 20
-
 
 @dataclass(frozen=True)
 class Packing:
@@ -69,7 +66,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, packing: Pac
     with folders.Versions(spark, folders.qualified(spark, folder)).new() as version:
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            portions = (batch[part] for batch in batches for part in text_portions(batch["text"], ENCODE_BYTES))
+            portions = (batch[part] for batch in batches for part in text_portions(batch["text"]))
             if first := next(portions, None):
                 n_tokens = _write_part(itertools.chain([first], portions), version, encoder, packing)
                 yield pa.record_batch({"part": [part_name()], "n_tokens": [n_tokens]})

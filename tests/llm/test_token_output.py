@@ -18,7 +18,7 @@ from lanewise.llm.sequence_files import SequenceReader, SequenceWriter
 from lanewise.llm.token_output import Packing, read_tokens, write_tokens
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, sample_rows, with_clashes
 
-TRICKY = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\u2003", "a", "é", "漢", "😀", "7", "'s", "'", "!", "<|endoftext|>"]
+TRICKY = [*"  \n\t\xa0\x85 aé漢😀7'!.", "'s", "'re", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
