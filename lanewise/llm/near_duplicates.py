@@ -101,7 +101,9 @@ def _list_entries(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     leader = F.when(F.count("*") > similarity.list_nodes, F.min("node"))
     shared = postings.groupBy("value").agg(F.count("*").alias("holders"), leader.alias("leader")).where("holders > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "value", "leader")))
-    ranked = join_summary(postings, shared, "value", "holders", ["node"]).groupBy("node").agg(by_rarity.alias("lists"))
+    # A node's values are scattered over all tasks, so gathering them before the shuffle would only add weight.
+    by_node = join_summary(postings, shared, "value", "holders", ["node"]).repartition("node")
+    ranked = by_node.groupBy("node").agg(by_rarity.alias("lists"))
 
     entered = F.greatest(F.size("lists") - similarity.least_overlap(F.col("n_shingles")) + 1, F.lit(0))
     # Rounding to 32 bits keeps the order of the values, which is all that an estimate needs, at half the size.
