@@ -70,8 +70,9 @@ def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
         "page_id", valid_text("url").alias("url"), payload.alias("payload"), F.sha1(payload).alias("digest")
     )
     # Short payloads are counted too, so that a very common one is spread out in the join like any other.
-    original = F.max(F.when(F.length("payload") >= revisit_bytes, F.struct("page_id", "url")))
-    shared = rows.groupBy("digest").agg(original.alias("original"), F.count("*").alias("copies")).where("copies > 1")
+    eligible = F.when(F.length("payload") >= revisit_bytes, F.struct("page_id", "url"))
+    payloads = rows.select("digest", eligible.alias("page")).groupBy("digest")
+    shared = payloads.agg(F.max("page").alias("original"), F.count("*").alias("copies")).where("copies > 1")
     joined = join_summary(rows, shared, "digest", "copies", ["page_id", "url"], "left").drop("copies")
     return joined.withColumn("original", F.when(F.expr("not page_id <=> original.page_id"), F.col("original")))
 
