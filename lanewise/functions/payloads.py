@@ -16,6 +16,7 @@ WIRE_NAMES = {
 }
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+SEAL = "payload_seal"
 
 
 def wire_name(column: str) -> str:
@@ -32,13 +33,18 @@ def encode_payload() -> Column:
 def parse_payload(payload: Column, columns: Sequence[str] = READING_COLUMNS) -> Column:
     """A struct with the text of `columns`, or null unless the payload is exactly one valid JSON object.
 
-    On its own, `from_json` stops after the first value and would accept anything behind it. Parsing
-    `[<payload>,null]` makes it read to the end of the payload, at no extra cost.
+    On its own, `from_json` stops after the first value and would accept anything behind it. So the payload is
+    parsed as the first of two array elements. The second holds the payload's hash, which no payload can forge,
+    and finding it there proves that the parser has read exactly one value and nothing else.
     """
-    on_the_wire = ", ".join(f"{wire_name(name)}: string" for name in columns)
+    on_the_wire = ", ".join(f"{name}: string" for name in [*map(wire_name, columns), SEAL])
     in_tables = ", ".join(f"{name}: string" for name in columns)
-    framed = F.concat(F.lit("["), payload, F.lit(",null]"))
+    seal = F.xxhash64(payload).cast("string")
+    framed = F.concat(F.lit("["), payload, F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]'))
     values = F.from_json(framed, f"array<struct<{on_the_wire}>>", STRICT_JSON)
-    # The lambda lets the length be checked without naming `values` twice, which would parse twice.
-    just_the_two = F.flatten(F.filter(F.array(values), lambda parsed: F.size(parsed) == 2))
-    return F.get(just_the_two, 0).cast(f"struct<{in_tables}>")
+
+    def if_sealed(parsed: Column) -> Column:
+        return F.when(F.get(parsed, 1)[SEAL] == seal, F.get(parsed, 0).dropFields(SEAL))
+
+    # The lambda lets both elements be used without naming `values` twice, which would parse twice.
+    return F.transform(F.array(values), if_sealed)[0].cast(f"struct<{in_tables}>")

@@ -51,6 +51,12 @@ def test_only_one_whole_json_object_is_readable(check):
     )
 
 
+def test_a_payload_cannot_close_the_frame_that_it_is_parsed_in(check):
+    # Made-up attempts to smuggle something in behind a valid object.
+    tails = [',{"location_id":"b"}]', ",null] junk", ',{"payload_seal":"0"}]', "]"]
+    check(lambda payload: parse_payload(payload).isNull(), {'{"location_id":"a"}' + tail: True for tail in tails})
+
+
 def test_field_names_are_case_sensitive_and_values_may_be_bare(check):
     cases = {'{"vehicle_CO2": "1"}': "1", '{"vehicle_co2": "1"}': None, '{"vehicle_CO2": 12}': "12"}
     cases |= {'{"vehicle_CO2": null}': None, '{"vehicle_CO2": "\\u00e9\\""}': 'é"'}
