@@ -20,6 +20,21 @@ DECILE_DEVIATIONS = 1.2816
 # Little of these is smooth driving. For the other traits a low value is suspect too, as of a dead sensor.
 ONLY_TOO_HIGH = ("acceleration_spread", "hardest_braking", "standing_share")
 
+# The least difference in each trait that means anything, in the trait's own unit. No spread is taken to be less.
+RESOLUTIONS = {
+    "avg_speed": 0.1,
+    "max_speed": 0.1,
+    "acceleration_spread": 0.05,
+    "hardest_braking": 0.05,
+    "standing_share": 0.02,
+    "co2_rate": 10.0,
+    "nox_rate": 0.01,
+    "noise": 0.2,
+}
+
+# A class whose trips are all alike in a trait is allowed this share of the fleet's spread.
+SHARE_OF_FLEET_SPREAD = 0.1
+
 
 def _traits() -> dict[str, Column]:
     return {
@@ -35,12 +50,16 @@ def _traits() -> dict[str, Column]:
 
 
 def _with_norms(values: DataFrame, min_peers: int) -> DataFrame:
-    """Add the `norm` of each value: the 10th, 50th and 90th percentile among its class, or the fleet."""
-    deciles = F.percentile_approx("value", [0.1, 0.5, 0.9])
+    """Add the `norm` of each value: the 10th, 50th and 90th percentile among its class, or the fleet.
+
+    Trips of low evidence shape a norm only if the fleet has no others.
+    """
+    solid_value = F.when(~F.col("low_evidence"), F.col("value"))
+    deciles, of_all = (F.percentile_approx(value, [0.1, 0.5, 0.9]) for value in (solid_value, "value"))
     by_class = values.groupBy("trait", "vehicle_eclass").agg(
-        F.when(F.count("*") >= min_peers, deciles).alias("class_norm")
+        F.when(F.count(solid_value) >= min_peers, deciles).alias("class_norm")
     )
-    by_fleet = values.groupBy("trait").agg(deciles.alias("fleet_norm"))
+    by_fleet = values.groupBy("trait").agg(F.coalesce(deciles, of_all).alias("fleet_norm"))
     return (
         values.join(as_lookup(by_class), ["trait", "vehicle_eclass"], "left")
         .join(as_lookup(by_fleet), "trait")
@@ -49,36 +68,48 @@ def _with_norms(values: DataFrame, min_peers: int) -> DataFrame:
     )
 
 
+def _spread() -> Column:
+    """The deviation of the norm on the value's side of the median, since traits are lopsided. It is never 0."""
+
+    def one_sided(norm: str) -> Column:
+        low, typical, high = (F.col(norm)[position] for position in range(3))
+        return F.when(F.col("value") >= F.col("norm")[1], high - typical).otherwise(typical - low) / DECILE_DEVIATIONS
+
+    resolution = F.coalesce(*(F.when(F.col("trait") == trait, least) for trait, least in RESOLUTIONS.items()))
+    borrowed = F.greatest(SHARE_OF_FLEET_SPREAD * one_sided("fleet_norm"), resolution)
+    return F.when(one_sided("norm") >= resolution, one_sided("norm")).otherwise(borrowed)
+
+
 def score_trips(
     observations: DataFrame, threshold: float = 3.5, min_seconds: int = 20, min_peers: int = 10
 ) -> DataFrame:
     """One row per vehicle with its most unusual `trait`, and how many deviations that is off as `score`.
 
-    A trip is `unusual` from a score of `threshold` on. Trips under `min_seconds` say too little and get
-    no score. A class with fewer than `min_peers` trips is compared with the whole fleet.
+    A trip is `unusual` from a score of `threshold` on. One under `min_seconds` is scored like any other but
+    marked `low_evidence`, and one without any measure scores 0. A class with fewer than `min_peers` longer
+    trips is compared with the whole fleet.
     """
     measures = "vehicle_eclass", "vehicle_speed", "vehicle_acceleration", "vehicle_co2", "vehicle_nox", "vehicle_noise"
-    traits, trip = _traits(), ["vehicle_id", "vehicle_eclass", "seconds_seen"]
+    traits, trip = _traits(), ["vehicle_id", "vehicle_eclass", "seconds_seen", "low_evidence"]
     trips = materialize(
         vehicle_tracks(observations, *measures)
         .groupBy("vehicle_id")
         .agg(
             F.min("vehicle_eclass").alias("vehicle_eclass"),
             F.count("*").alias("seconds_seen"),
+            (F.count("*") < min_seconds).alias("low_evidence"),
             *(trait.alias(name) for name, trait in traits.items()),
         )
     )
-    values = trips.where(F.col("seconds_seen") >= min_seconds).unpivot(trip, list(traits), "trait", "value")
+    values = trips.unpivot(trip, list(traits), "trait", "value")
 
-    # Traits are lopsided, so each side of the median has its own spread.
-    value, (low, typical, high) = F.col("value"), (F.col("norm")[position] for position in range(3))
-    spread = F.when(value >= typical, high - typical).otherwise(typical - low) / DECILE_DEVIATIONS
+    value, typical = F.col("value"), F.col("norm")[1]
     harmless = (value == typical) | ((value < typical) & F.col("trait").isin(*ONLY_TOO_HIGH))
-    score = F.when(harmless, 0.0).otherwise(F.try_divide(F.abs(value - typical), spread))
+    score = F.when(harmless, 0.0).otherwise(F.abs(value - typical) / _spread())
     finding = F.struct(score.alias("score"), "trait", "value", typical.alias("typical_value"), "compared_with")
     worst = _with_norms(values.where(all_filled("value")), min_peers).groupBy("vehicle_id")
     scored = trips.join(worst.agg(F.max(finding).alias("finding")), "vehicle_id", "left").select(*trip, "finding.*")
-    return scored.withColumn("unusual", (F.col("score") >= threshold).eqNullSafe(True))
+    return scored.fillna(0.0, ["score"]).withColumn("unusual", F.col("score") >= threshold)
 
 
 def unusual_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,19 +20,43 @@ DRIFT_BINS = 10
 BIN_SMOOTHING = 0.5
 
 
+def _pair_moments(rows: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """`(pos, count, a, b, covariance)` for each pair and each pattern of nulls that leaves both its columns filled.
+
+    Within a pattern all pairs see the same rows, so one wide aggregate serves them all and no row is repeated.
+    """
+    statistics = {"low": F.min, "high": F.max, "mean": F.avg, "variance": F.var_pop}
+    moments = (F.struct(*(of(name).alias(field) for field, of in statistics.items())).alias(name) for name in columns)
+    covariances = F.array(*(F.covar_pop(a, b) for a, b in pairs)).alias("covariances")
+    pattern = sum(F.isnull(name).cast("long") * (1 << place) for place, name in enumerate(columns))
+    numbers = rows.select(*(F.col(name).cast("double") for name in columns))
+    patterns = numbers.groupBy(pattern.alias("pattern")).agg(F.count("*").alias("count"), covariances, *moments)
+    sides = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs))
+    by_pair = patterns.select("count", "covariances", F.posexplode(sides))
+    covariance = F.get("covariances", "pos").alias("covariance")
+    return by_pair.select("pos", "count", "col.*", covariance).where(all_filled("a.mean", "b.mean"))
+
+
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation for each pair of columns over the rows that have both; null if one is constant."""
     pairs = list(itertools.combinations(sorted(columns), 2))
-    values = (F.struct(F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b")) for a, b in pairs)
+    count, pair, a, b = F.col("count"), Window.partitionBy("pos"), F.col("a_offset"), F.col("b_offset")
+
+    def offset(mean: Column) -> Column:
+        return mean - F.sum(count * mean).over(pair) / F.sum(count).over(pair)
+
+    def pooled(within: str, between: Column) -> Column:
+        return F.sum(count * (F.col(within) + between))
+
     # Rounding can leave a constant column a tiny variance, so its extremes decide whether it varies.
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    both_vary = (F.min("a.low") < F.max("a.high")) & (F.min("b.low") < F.max("b.high"))
+    scale = F.sqrt(pooled("a.variance", a * a)) * F.sqrt(pooled("b.variance", b * b))
+    correlation = F.when(both_vary, F.try_divide(pooled("covariance", a * b), scale))
     measured = (
-        rows.select(F.posexplode(F.array(*values)))
-        .select("pos", "col.*")
-        .where(all_filled("a", "b"))
+        _pair_moments(rows, columns, pairs)
+        .withColumns({f"{side}_offset": offset(F.col(f"{side}.mean")) for side in "ab"})
         .groupBy("pos")
-        .agg(F.count("*").alias("pair_count"), F.when(both_vary, correlation).alias("correlation"))
+        .agg(F.sum(count).alias("pair_count"), correlation.alias("correlation"))
     )
     names = rows.sparkSession.tvf.posexplode(F.lit([list(pair) for pair in pairs]))
     return names.join(measured, "pos", "left").select(
@@ -87,7 +111,7 @@ def population_stability(training: DataFrame, live: DataFrame, features: Sequenc
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the classifier's numeric features move with each other and with the pollution level."""
-    labelled = load(spark, data_dir, "labelled_readings", spread=True).where(has_valid_level())
+    labelled = load(spark, data_dir, "labelled_readings").where(has_valid_level())
     return pairwise_correlations(labelled, [*READING_NUMBERS, "pollution_index"])
 
 

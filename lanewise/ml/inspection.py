@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.pollution import is_polluting
-from lanewise.ml.classifier import fit_classifier, is_usable, predict, split_rows
-from lanewise.ml.features import FEATURES
+from lanewise.ml.classifier import fit_classifier, predict, split_rows
+from lanewise.ml.features import FEATURES, is_trained
 from lanewise.ml.metrics import threshold_curve
 from lanewise.schemas import READING_NUMBERS
 from lanewise.sources.tables import load
@@ -26,7 +26,8 @@ def feature_importance(model: PipelineModel, test: DataFrame) -> DataFrame:
     correct = (is_polluting() == (F.col("prediction") == 1)).cast("int")
     accuracy = {name: F.avg(F.when(hidden == name, correct)) for name in ["", *FEATURES]}
 
-    gains = dict(zip(FEATURES, model.stages[-1].featureImportances.toArray().tolist()))
+    shares = model.stages[-1].featureImportances.toArray().tolist() if is_trained(model) else [0.0] * len(FEATURES)
+    gains = dict(zip(FEATURES, shares))
     rows = [
         F.struct(
             F.lit(name).alias("feature"),
@@ -47,8 +48,7 @@ def classifier_feature_importance(spark: SparkSession, data_dir: str) -> DataFra
 
 def classifier_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier, and show its precision and recall on held-out rows for 21 alarm thresholds."""
-    labelled = load(spark, data_dir, "labelled_readings")
-    train, test = split_rows(labelled)
-    usable_rows = F.lit(labelled.where(is_usable()).count()).cast("long").alias("usable_rows")
+    train, test = split_rows(load(spark, data_dir, "labelled_readings"))
+    usable_rows = F.lit(train.union(test).count()).cast("long").alias("usable_rows")
     curve = threshold_curve(predict(fit_classifier(train), test))
     return curve.select("threshold_pct", usable_rows, "tp", "fp", "fn", "tn", "precision", "recall")

@@ -4,6 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from lanewise.folders import Versions, exists, number_in
+from lanewise.ml.features import is_trained
 
 
 class ModelStore:
@@ -15,9 +16,15 @@ class ModelStore:
 
     def save(self, model: PipelineModel) -> None:
         """Make `model`, with its location index, the one that is loaded from now on."""
+        if not is_trained(model):
+            raise ValueError("there are no usable labelled readings; the store stays as it is")
         with self.versions.new() as folder:
             model.save(folder)
 
+    def folder(self) -> str:
+        """Where other Spark code finds the current model with `PipelineModel.load`."""
+        return self.versions.latest() or self.versions.root
+
     def version(self) -> int | None:
         """The number of the current model: 0 for a pipeline saved straight to the path, None for none."""
         latest = self.versions.latest()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lanewise.concurrency import side_by_side
 from lanewise.functions.pollution import is_polluting
 from lanewise.ml.classifier import fit_classifier, is_usable, replace_model
+from lanewise.ml.features import is_trained
 from lanewise.ml.splits import vehicle_fold
 from lanewise.ml.store import ModelStore
 from lanewise.sources.tables import load
@@ -25,6 +26,8 @@ def correct_by_tree_count(model: PipelineModel, usable: DataFrame, tree_counts:
 
     Boosting never revises a tree, so these are the results of the smaller models without fitting them.
     """
+    if not is_trained(model):
+        return dict.fromkeys(tree_counts, usable.where(~is_polluting()).count())
     *preparation, boosted = model.stages
     votes = [tree.setPredictionCol(f"vote_{number}") for number, tree in enumerate(boosted.trees)]
     weighted = [F.col(f"vote_{number}") * weight for number, weight in enumerate(boosted.treeWeights)]

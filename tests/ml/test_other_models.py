@@ -132,5 +132,16 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
     rows += trip("gentle", "petrol", 2000, braking=-0.1) + trip("too short", "petrol", 9000, seconds=3)
     scores = score_trips(frame(spark, rows))
     assert scores.count() == 44
-    flagged = scores.where("unusual").select("vehicle_id", "trait")
-    assert_same_rows(flagged, [("smoker", "co2_rate"), ("braker", "hardest_braking")])
+    assert_same_rows(
+        scores.where("unusual").select("vehicle_id", "trait", "low_evidence"),
+        [("smoker", "co2_rate", False), ("braker", "hardest_braking", False), ("too short", "co2_rate", True)],
+    )
+
+
+@pytest.mark.parametrize("lorries", [0, 30])
+def test_an_electric_car_that_emits_stands_out(spark, lorries):
+    fleet = [(f"car{n}", "electric", 0.0) for n in range(30)] + [("smoker", "electric", 9000.0)]
+    fleet += [(f"lorry{n}", "diesel", 9000.0 + 20 * n) for n in range(lorries)]
+    rows = [seen(vehicle, second, eclass=eclass, co2=co2) for vehicle, eclass, co2 in fleet for second in range(20)]
+    flagged = score_trips(frame(spark, rows)).where("unusual")
+    assert_same_rows(flagged.select("vehicle_id", "trait"), [("smoker", "co2_rate")])
