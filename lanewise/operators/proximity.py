@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.geo import METRES_PER_DEGREE_X, METRES_PER_DEGREE_Y, metres
 from lanewise.functions.grids import Step, all_steps, neighbour_step
-from lanewise.operators.hot_keys import crowded_keys, split_crowded
+from lanewise.operators.hot_keys import crowded_keys, join_summary, split_crowded
 from lanewise.workspace import materialize
 
 CELL = ("cell_x", "cell_y")
@@ -78,22 +78,24 @@ def _within(pairs: DataFrame, radius: float) -> DataFrame:
 def points_within(left: DataFrame, right: DataFrame, box_pairs: DataFrame, radius: float) -> DataFrame:
     """`(a, b, distance)` for the points of paired boxes that are at most `radius` metres apart.
 
-    `a` is a row of `left` and `b` one of `right`. Two crowded boxes are compared in many tiles.
+    `a` is a row of `left` and `b` one of `right`. Two crowded boxes are compared in many tiles, and the points
+    of a box are dealt out by their own tile before they are copied for the tiles of its partners.
     """
-    tiled = box_pairs.select(
-        *(F.col(f"{side}.box").alias(f"box_{side}") for side in "ab"),
-        *(F.ceil(F.col(f"{side}.size") / POINTS_PER_TILE).alias(f"tiles_{side}") for side in "ab"),
-    )
+
+    def tiles_of(side: str) -> Column:
+        return F.ceil(F.col(f"{side}.size") / POINTS_PER_TILE)
 
     def spread(points: DataFrame, side: str, other: str) -> DataFrame:
-        members = points.select(F.col("box").alias(f"box_{side}"), F.struct("*").alias(side))
-        return members.join(tiled, f"box_{side}").select(
-            "box_a",
-            "box_b",
-            side,
-            F.pmod(F.xxhash64(side), F.col(f"tiles_{side}")).alias(f"tile_{side}"),
-            F.explode(F.sequence(F.lit(0), F.col(f"tiles_{other}") - 1)).alias(f"tile_{other}"),
+        box, tile = f"box_{side}", f"tile_{side}"
+        partner = F.struct(F.col(f"{other}.box").alias(f"box_{other}"), tiles_of(other).alias("partner_tiles"))
+        boxes = box_pairs.groupBy(F.col(f"{side}.box").alias(box)).agg(
+            F.max(tiles_of(side)).alias("tiles"), F.collect_list(partner).alias("partners")
         )
+        members = join_summary(points.withColumn(box, F.col("box")), boxes, box, "tiles", points.columns)
+        dealt = members.withColumn(tile, F.pmod(F.xxhash64(*points.columns), "tiles")).repartition(box, tile)
+        paired = dealt.select(*points.columns, box, tile, F.inline("partners"))
+        copies = paired.withColumn(f"tile_{other}", F.explode(F.sequence(F.lit(0), F.col("partner_tiles") - 1)))
+        return copies.select("box_a", "box_b", "tile_a", "tile_b", F.struct(*points.columns).alias(side))
 
     # A broadcast would undo the tiling, by leaving each crowded box in the task that holds it.
     tiles = spread(left, "a", "b").hint("merge").join(spread(right, "b", "a"), ["box_a", "box_b", "tile_a", "tile_b"])

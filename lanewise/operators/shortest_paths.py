@@ -18,8 +18,11 @@ from lanewise.workspace import materialize, materialize_measured
 
 EDGES_PER_BLOCK = 200_000
 
+# Even a town's graph is divided, but not finely, because each border that a route crosses costs a pass.
+FEWEST_BLOCKS = 4
 
-def _search_blocks(blocks: DataFrame, entries: DataFrame) -> DataFrame:
+
+def _search_blocks(blocks: DataFrame, entries: DataFrame, tasks: int) -> DataFrame:
     """The best way to each node that a block reaches from its `entries` `(block, node, distance)`."""
 
     # Nested so that it travels with the task and executors need not import this package.
@@ -47,7 +50,8 @@ def _search_blocks(blocks: DataFrame, entries: DataFrame) -> DataFrame:
 
     node_type = blocks.schema["src"].dataType.simpleString()
     entered = blocks.join(entries.select("block").distinct(), "block", "semi")
-    grouped = entries.withColumnRenamed("block", "entered").groupBy("entered").cogroup(entered.groupBy("block"))
+    starts = entries.withColumnRenamed("block", "entered").repartition(tasks, "entered")
+    grouped = starts.groupBy("entered").cogroup(entered.repartition(tasks, "block").groupBy("block"))
     return grouped.applyInArrow(search, f"node {node_type}, distance double, previous {node_type}, found_by int")
 
 
@@ -58,7 +62,7 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, edges_per_block: int =
     block: the better it keeps neighbours together, the fewer passes are needed.
     """
     edges, measured = materialize_measured(edges, size=F.count("*"))
-    block_count = max(1, math.ceil(measured["size"] / edges_per_block))
+    block_count = max(FEWEST_BLOCKS, math.ceil(measured["size"] / edges_per_block))
     in_blocks = edges.repartitionByRange(block_count, "region", "src", "dst")
     blocks = materialize(in_blocks.select("src", "dst", "cost", F.spark_partition_id().alias("block")))
     homes = blocks.select(F.col("src").alias("node"), "block").distinct()
@@ -72,5 +76,6 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, edges_per_block: int =
         entries, measured = materialize_measured(improved.select("block", "node", "distance"), size=F.count("*"))
         if not measured["size"]:
             return known.drop("found_by")
-        offers = known.drop("found_by").unionByName(_search_blocks(blocks, entries), allowMissingColumns=True)
+        found = _search_blocks(blocks, entries, block_count)
+        offers = known.drop("found_by").unionByName(found, allowMissingColumns=True)
         known = materialize(first_per_key(offers, ["node"], ["distance", F.asc_nulls_first("found_by")]))

@@ -20,7 +20,7 @@ def test_components_of_a_long_chain_a_hub_and_loose_pieces(spark):
     chain = [f"n{number}" for number in draw.sample(range(600), 600)]
     edges = list(zip(chain, chain[1:])) + [("", f"leaf{number}") for number in range(400)]
     edges += [(f"x{draw.randrange(150)}", f"x{draw.randrange(150)}") for _ in range(70)] * 2 + [("loop", "loop")]
-    found = connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()
+    found = connected_components(spark.createDataFrame(edges, "src string, dst string"), edges_per_step=50).collect()
     nodes = {node for edge in edges for node in edge}
     assert len(found) == len(nodes)
     assert brute_force.groups(found) == brute_force.pieces(nodes, edges)
