@@ -7,12 +7,21 @@ marks it as committed, so a job that stops halfway leaves the last good result i
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
 
 
+class DataFile(NamedTuple):
+    """A file's name, its size in bytes, and when it was last changed, in milliseconds."""
+
+    name: str
+    size: int
+    changed_at: int
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -42,19 +51,27 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, path: str, folder: str) -> None:
+    """Move something that this run has written into `folder`, which is made if need be."""
+    file_system, source = _resolve(spark, path)
+    target = _resolve(spark, f"{folder}/{source.getName()}")[1]
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+        raise OSError(f"could not move {path} to {folder}")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
-    """The name and size of each file that Spark would read at `path`. Folders are listed only when reached."""
+def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
+    """Each file that Spark would read at `path`. Folders are listed only when reached."""
     file_system, location = _resolve(spark, path)
 
-    def below(status) -> Iterator[tuple[str, int]]:
+    def below(status) -> Iterator[DataFile]:
         if status.isFile():
-            yield status.getPath().getName(), status.getLen()
+            yield DataFile(status.getPath().getName(), status.getLen(), status.getModificationTime())
             return
         for child in file_system.listStatus(status.getPath()):
             if not child.getPath().getName().startswith(("_", ".")):
@@ -66,7 +83,7 @@ def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of one of the `data_files`, if there is any."""
-    return next((name for name, _ in data_files(spark, path)), None)
+    return next((file.name for file in data_files(spark, path)), None)
 
 
 def number_in(path: str, name: str) -> int:

@@ -1,74 +1,81 @@
 """Upserting new and revised readings from delivered files into a stored observation table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.folders import Versions
+from lanewise.folders import Versions, matching
 from lanewise.jobs.ingest import OK, REJECTED, rejected_lines, validate_lines
-from lanewise.operators.lookups import as_lookup
 from lanewise.operators.ranking import first_per_key
 from lanewise.plans.seconds import vehicle_seconds
 from lanewise.schemas import DELIVERED_LINES, OBSERVATIONS, READING_KEY
-from lanewise.sinks.tables import replace_table
-from lanewise.sources.tables import load, read_folders, read_table
+from lanewise.sinks.tables import write_by_hour
+from lanewise.sources.tables import load, read_folders
 from lanewise.workspace import cached, new_folder
 
 # Of the lines for one vehicle and second, the greatest in these columns wins.
 PRECEDENCE = ("arrived_at", "file_id", "line_no")
 
-REVISIONS = StructType([*OBSERVATIONS, *(DELIVERED_LINES[name] for name in PRECEDENCE)])
+# A stored row keeps the precedence of its line, and whether its vehicle and second were in the table at the start.
+STORED = StructType([*OBSERVATIONS, *(DELIVERED_LINES[name] for name in PRECEDENCE)]).add("from_start", "boolean")
 MEASURES = tuple(name for name in OBSERVATIONS.names if name not in READING_KEY)
 
 
-def apply_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    """`stored` with the winning revision of each vehicle and second in place of the whole row, or added.
-
-    `action` says whether a row was `kept`, `updated` or `inserted`, and `source_file_id` by which file.
-    As long as the revised keys are few, the stored rows are filtered where they lie and not shuffled.
-    """
-    key = list(READING_KEY)
-    revised_keys = as_lookup(revisions.select(*key).distinct())
-    kept = stored.join(revised_keys, key, "anti").select(*OBSERVATIONS.names, F.lit("kept"), F.lit(None))
-    replaced = stored.join(revised_keys, key, "semi").select(*key, F.lit("updated").alias("action"))
-    winners = first_per_key(revisions, key, [F.desc(name) for name in PRECEDENCE]).join(replaced, key, "left")
-    action = F.coalesce("action", F.lit("inserted")).alias("action")
-    return winners.select(*OBSERVATIONS.names, action, F.col("file_id").alias("source_file_id")).union(kept)
+def _winners(rows: DataFrame, *tie_breakers: str) -> DataFrame:
+    return first_per_key(rows, READING_KEY, [F.desc(name) for name in (*PRECEDENCE, *tie_breakers)])
 
 
 class RevisedObservations:
-    """An observation table that takes revisions without being rewritten.
+    """An observation table, laid out by hour, that takes revisions.
 
-    A merge commits the delivered rows beside the table, so it costs as much as the delivery and not as
-    much as the table. Reading picks the winners, which makes the order and repetition of merges irrelevant.
+    A merge rewrites only the hours that it touches. Each row remembers the line that it came from, so the order
+    and repetition of merges are irrelevant, and reading is a plain scan.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.base_path = f"{path}/base"
-        self.merges = Versions(spark, f"{path}/merges")
+        self.versions = Versions(spark, path)
 
     def start_from(self, observations: DataFrame) -> None:
-        """Store `observations`, one row per vehicle and second, as the rows that revisions apply to."""
-        replace_table(vehicle_seconds(observations, *MEASURES), self.base_path)
+        """Take in `observations`, one row per vehicle and second, as rows that any delivered line overrides."""
+        no_line = {name: F.lit(None).cast(DELIVERED_LINES[name].dataType) for name in PRECEDENCE}
+        rows = vehicle_seconds(observations, *MEASURES).withColumns({**no_line, "from_start": F.lit(True)})
+        with self.versions.new() as folder:
+            self._fold_in(rows, folder)
 
     def merge(self, lines: DataFrame) -> None:
         """Upsert the valid lines of a delivery and set the others aside, all at once or not at all."""
-        with self.merges.new() as folder, cached(validate_lines(lines)) as validated:
-            validated.where(F.col("status") == OK).select(*REVISIONS.names).write.parquet(f"{folder}/revisions")
-            rejected_lines(validated).write.parquet(f"{folder}/quarantine")
+        with self.versions.new() as folder, cached(validate_lines(lines)) as validated:
+            valid = validated.where(F.col("status") == OK).withColumn("from_start", F.lit(False))
+            self._fold_in(_winners(valid.select(*STORED.names)), folder)
+            rejected_lines(validated).write.parquet(f"{folder}/_rejected/lines")
 
     def read(self) -> DataFrame:
-        """The table after all committed merges; see `apply_revisions`."""
-        stored = read_table(self.spark, self.base_path, OBSERVATIONS)
-        return apply_revisions(stored, self._merged("revisions", REVISIONS))
+        """The table, with the `action` (`kept`, `updated` or `inserted`) and `source_file_id` of each row."""
+        action = F.when(F.isnull("file_id"), "kept").when(F.col("from_start"), "updated").otherwise("inserted")
+        rows = read_folders(self.spark, list(self._hours().values()), STORED)
+        return rows.select(*OBSERVATIONS.names, action.alias("action"), F.col("file_id").alias("source_file_id"))
 
     def quarantined(self) -> DataFrame:
         """The invalid lines of all merges, each once, with their text and status."""
-        return self._merged("quarantine", REJECTED).distinct()
-
-    def _merged(self, part: str, schema: StructType) -> DataFrame:
-        return read_folders(self.spark, [f"{folder}/{part}" for folder in self.merges.committed()], schema)
+        found = (matching(self.spark, f"{version}/_rejected/lines") for version in self.versions.committed())
+        return read_folders(self.spark, [folder for folders in found for folder in folders], REJECTED).distinct()
+
+    def _hours(self) -> dict[str, str]:
+        return {folder.rpartition("/")[2]: folder for folder in self.versions.current()}
+
+    def _fold_in(self, rows: DataFrame, folder: str) -> None:
+        """Write to `folder` the hours that `rows` fall in, with the stored rows that they don't override."""
+        if hours := self._hours():
+            incoming = new_folder(self.spark, "incoming")
+            write_by_hour(rows, incoming)
+            touched = {part.rpartition("/")[2]: part for part in matching(self.spark, f"{incoming}/*=*")}
+            old = read_folders(self.spark, [hours[hour] for hour in touched if hour in hours], STORED)
+            new = read_folders(self.spark, list(touched.values()), STORED)
+            both = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+            from_start = F.max("from_start").over(Window.partitionBy(*READING_KEY))
+            rows = _winners(both.withColumn("from_start", from_start), "is_new")
+        write_by_hour(rows.select(*STORED.names), folder)
 
 
 def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

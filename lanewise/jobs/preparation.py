@@ -9,7 +9,7 @@ from lanewise.functions.nulls import all_filled, or_zero
 from lanewise.functions.pollution import SCORE_TERMS
 from lanewise.plans.readings import pair_logs, to_compact, with_labels, with_numbers
 from lanewise.plans.seconds import POSITION, vehicle_seconds
-from lanewise.sinks.tables import replace_csv, replace_hours, replace_table
+from lanewise.sinks.tables import replace_csv, replace_hours_of_two, replace_table
 from lanewise.sources.tables import read_table, read_text_readings, table_path
 from lanewise.workspace import materialize, new_folder
 
@@ -21,13 +21,13 @@ EMISSION_MEASURES = (*SCORE_TERMS, "vehicle_waiting")
 def write_observations(spark: SparkSession, motion_path: str, emission_path: str, folder: str) -> DataFrame:
     """Join the two logs into `<folder>/observations`, replacing the hours that they cover, and return it.
 
-    Emission rows that have no motion row go to `<folder>/unmatched_emissions`.
+    Emission rows that have no motion row go to `<folder>/unmatched_emissions`, whose other hours stay too.
     """
     motion = read_table(spark, motion_path, schemas.MOTION).where(all_filled("vehicle_id"))
     emission = read_table(spark, emission_path, schemas.EMISSION).where(all_filled("vehicle_id"))
-    seconds, has_motion = materialize(pair_logs(motion, emission)), all_filled("motion_rows")
-    replace_table(seconds.where(~has_motion).select(*schemas.EMISSION.names), f"{folder}/unmatched_emissions")
-    replace_hours(seconds.where(has_motion).select(*schemas.OBSERVATIONS.names), f"{folder}/observations")
+    matched = all_filled("motion_rows").alias("matched")
+    seconds = pair_logs(motion, emission).select(*schemas.OBSERVATIONS.names, matched)
+    replace_hours_of_two(seconds, "matched", f"{folder}/observations", f"{folder}/unmatched_emissions")
     return read_table(spark, f"{folder}/observations", schemas.OBSERVATIONS)
 
 

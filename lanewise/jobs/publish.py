@@ -1,12 +1,15 @@
 """Sending stored readings on: as messages for the streaming jobs, or as points for a time-series store."""
 
 import hashlib
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise import schemas
+from lanewise.folders import data_files
 from lanewise.functions.line_protocol import float_field, integer_field, point, tag, text_field
+from lanewise.functions.numbers import parse_number
 from lanewise.functions.payloads import encode_payload, parse_payload
 from lanewise.sinks.points import Sender, write_points
 from lanewise.sinks.topics import send_messages
@@ -17,11 +20,23 @@ from lanewise.workspace import new_folder
 READING_MEASUREMENT = "vehicle_reading"
 NANOSECONDS = 1_000_000_000
 
+# A reading whose simulated second lies beyond this, some thirty years, is taken to have none.
+LATEST_SECOND = 1e9
 
-def publish_readings(spark: SparkSession, path: str, destination: str | Topic) -> None:
-    """Send each row of a compact readings file once, unchecked and unchanged, as a JSON message."""
-    readings = read_table(spark, path, schemas.READING_TEXT)
-    send_messages(readings.select(encode_payload().alias("payload")), destination)
+
+def publish_readings(spark: SparkSession, path: str, destination: str | Topic, start: datetime | None = None) -> None:
+    """Send each row of a compact readings file once, unchecked and unchanged, as a JSON message.
+
+    Given a `start`, a message's record time is that plus its simulated second, or plus 0 if it has no usable one.
+    Windows then follow the run, however fast it is published. A `start` without a time zone is in UTC.
+    """
+    columns = [encode_payload().alias("payload")]
+    if start:
+        second = parse_number(F.col("timestep_time"))
+        elapsed = F.when(second.between(0, LATEST_SECOND), second).otherwise(0).cast("decimal(30, 18)")
+        origin = F.unix_micros(F.lit(start if start.tzinfo else start.replace(tzinfo=UTC)))
+        columns.append(F.timestamp_micros(origin + (elapsed * 1_000_000).cast("long")).alias("sent_at"))
+    send_messages(read_table(spark, path, schemas.READING_TEXT).select(*columns), destination)
 
 
 def history_points(labelled: DataFrame) -> DataFrame:
@@ -40,10 +55,14 @@ def history_points(labelled: DataFrame) -> DataFrame:
     )
 
 
+def _digest(value: object) -> str:
+    return hashlib.sha256(str(value).encode()).hexdigest()[:16]
+
+
 def export_points(spark: SparkSession, path: str, destination: str | Sender) -> DataFrame:
-    """Deliver a file of labelled readings as points. Exporting the same path again adds none."""
+    """Deliver a file of labelled readings as points. Exporting it again adds none, unless it has changed."""
     points = history_points(read_table(spark, path, schemas.LABELLED))
-    write_points(points, destination, f"history-{hashlib.sha256(path.encode()).hexdigest()[:16]}")
+    write_points(points, destination, f"history-{_digest(path)}", edition=_digest(sorted(data_files(spark, path))))
     return points
 
 

@@ -23,6 +23,9 @@ from lanewise.workspace import materialize, new_folder
 
 ROWS_PRINTED = 30
 
+# Unlike no limit at all, a width that no cell reaches keeps the columns aligned to the right.
+ANY_WIDTH = 2**31 - 1
+
 
 class Mode(IntEnum):
     """The reports, by the number that selects them."""
@@ -32,9 +35,9 @@ class Mode(IntEnum):
     CONGESTION = 3
 
 
-def _print(title: str, rows: DataFrame) -> None:
+def _print(title: str, rows: DataFrame, limit: int | None = None) -> None:
     print(title)
-    rows.show(ROWS_PRINTED, truncate=40)
+    rows.show(limit or rows.count(), truncate=ANY_WIDTH)
 
 
 def print_area_report(spark: SparkSession, path: str, area: Area, period: Period | None = None) -> DataFrame:
@@ -49,8 +52,8 @@ def print_area_report(spark: SparkSession, path: str, area: Area, period: Period
 def print_lane_report(spark: SparkSession, path: str) -> DataFrame:
     """Print the start of the lanes' speed table and position table, and return all lanes."""
     report = materialize(lane_statistics(read_table(spark, path, OBSERVATIONS)))
-    _print("Speed by lane, in m/s", report.select("vehicle_lane", *SPEED_COLUMNS))
-    _print("Position by lane, in m", report.select("vehicle_lane", *POSITION_COLUMNS))
+    _print("Speed by lane, in m/s", report.select("vehicle_lane", *SPEED_COLUMNS), ROWS_PRINTED)
+    _print("Position by lane, in m", report.select("vehicle_lane", *POSITION_COLUMNS), ROWS_PRINTED)
     return report
 
 

@@ -14,11 +14,18 @@ from lanewise.functions.pollution import is_polluting, pollution_level, pollutio
 from lanewise.functions.traffic import KMH_PER_MS
 from lanewise.schemas import READING_COLUMNS, READING_KEY, READING_NUMBERS
 
+TICKS_PER_SECOND = 1_000_000
+
 
 def _without_copies(log: DataFrame, copies: str) -> DataFrame:
-    """Grouping by the key alone leaves the rows partitioned for a join on it."""
+    """The log with its clock in whole microseconds as `tick`, grouped by vehicle and tick.
+
+    That leaves the rows partitioned for a join on the two. A floating-point key would not: Spark normalises it
+    anew for the join, and shuffles again.
+    """
     measures = (F.first(name).alias(name) for name in log.columns if name not in READING_KEY)
-    return log.groupBy(*READING_KEY).agg(*measures, F.count("*").alias(copies))
+    tick = F.rint(F.col("timestep_time") * TICKS_PER_SECOND).try_cast("long").alias("tick")
+    return log.groupBy("vehicle_id", tick).agg(*measures, F.count("*").alias(copies))
 
 
 def pair_logs(motion: DataFrame, emission: DataFrame) -> DataFrame:
@@ -28,7 +35,9 @@ def pair_logs(motion: DataFrame, emission: DataFrame) -> DataFrame:
     Rows without a vehicle are kept, unpaired.
     """
     motion, emission = _without_copies(motion, "motion_rows"), _without_copies(emission, "emission_rows")
-    return motion.join(emission, list(READING_KEY), "full").withColumn("sim_hour", hour_index().cast("double"))
+    pairs = motion.join(emission, ["vehicle_id", "tick"], "full")
+    seconds = pairs.withColumn("timestep_time", F.col("tick") / TICKS_PER_SECOND).drop("tick")
+    return seconds.withColumn("sim_hour", hour_index().cast("double"))
 
 
 def to_compact(observations: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from lanewise.folders import Versions, matching
+from lanewise.folders import Versions, exists, matching, touch
 
 Sender = Callable[[Sequence[str]], None]
 
@@ -36,16 +36,20 @@ class HttpSender:
         urllib.request.urlopen(request, timeout=self.timeout_seconds).close()
 
 
-def write_points(points: DataFrame, destination: str | Sender, delivery: str) -> None:
+def write_points(points: DataFrame, destination: str | Sender, delivery: str, edition: str = "") -> None:
     """Deliver the `point` column to a sender, or to text files in `<destination>/<delivery>`.
 
-    Repeating a delivery adds no points. In a folder it takes the place of the earlier one, and a
-    time-series store keeps one point per series and time.
+    Repeating a delivery adds no points: a folder that already has it is left alone, and a time-series store keeps
+    one point per series and time. Another `edition` of a delivery takes the place of the earlier one.
     """
     lines = points.select("point")
     if isinstance(destination, str):
-        with Versions(points.sparkSession, f"{destination}/{delivery}").new() as folder:
-            lines.write.option("maxRecordsPerFile", POINTS_PER_FILE).text(folder)
+        spark, marker = points.sparkSession, f"_EDITION{edition}"
+        versions = Versions(spark, f"{destination}/{delivery}")
+        if (latest := versions.latest()) is None or not exists(spark, f"{latest}/{marker}"):
+            with versions.new() as folder:
+                lines.write.option("maxRecordsPerFile", POINTS_PER_FILE).text(folder)
+                touch(spark, f"{folder}/{marker}")
         return
 
     def send(rows: Iterator[Row]) -> None:

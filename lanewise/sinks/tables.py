@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from lanewise.folders import Versions, touch
+from lanewise.folders import Versions, matching, move, touch
 from lanewise.functions.clock import HOUR_PARTITION, hour_index
 
 # Left to its defaults, Spark trims values and escapes quotes with a backslash.
@@ -49,3 +49,19 @@ def replace_hours(rows: DataFrame, path: str, clock: str = "timestep_time", hour
         write_by_hour(rows, folder, clock)
         for hour in hours:
             touch(spark, f"{folder}/{HOUR_PARTITION}={hour}/_REPLACED")
+
+
+def replace_hours_of_two(rows: DataFrame, in_first: str, first_path: str, second_path: str) -> None:
+    """Divide `rows` by the flag `in_first` between two tables that are laid out by hour, writing each row once.
+
+    The second table holds what was set aside from the first, so it also gives up every hour that the first replaces.
+    """
+    spark, layout = rows.sparkSession, [in_first, HOUR_PARTITION]
+    with Versions(spark, first_path).new() as first, Versions(spark, second_path).new() as second:
+        laid_out = rows.withColumn(HOUR_PARTITION, hour_index())
+        laid_out.sortWithinPartitions(*layout, "timestep_time").write.partitionBy(*layout).parquet(f"{first}/_both")
+        for hour in matching(spark, f"{first}/_both/{in_first}=false/*=*"):
+            move(spark, hour, second)
+        for hour in matching(spark, f"{first}/_both/{in_first}=true/*=*"):
+            move(spark, hour, first)
+            touch(spark, f"{second}/{hour.rpartition('/')[2]}/_REPLACED")

@@ -10,13 +10,17 @@ from lanewise.sources.streams import next_offset
 def send_messages(messages: DataFrame, destination: str | Topic) -> None:
     """Send the `payload` column as unkeyed UTF-8 messages.
 
-    In a folder, messages get the time of sending and unique offsets above those already there.
+    Their record time is the column `sent_at` if there is one, and else the time of sending. In a folder,
+    messages get unique offsets above those already there.
     """
-    destination = topic_or_path(destination)
+    destination, is_timed = topic_or_path(destination), "sent_at" in messages.columns
     if isinstance(destination, Topic):
+        if is_timed:
+            raise ValueError("Spark's Kafka connector can't set record times; publish to a folder instead")
         records = messages.select(F.encode("payload", "UTF-8").alias("value"))
         records.write.format("kafka").options(**destination.connector_options(), topic=destination.name).save()
         return
     offset = F.monotonically_increasing_id() + next_offset(messages.sparkSession, destination)
-    stamped = messages.select(offset.alias("msg_offset"), F.current_timestamp().alias("sent_at"), "payload")
+    sent_at = F.col("sent_at") if is_timed else F.current_timestamp()
+    stamped = messages.select(offset.alias("msg_offset"), sent_at.alias("sent_at"), "payload")
     stamped.write.mode("append").parquet(destination)

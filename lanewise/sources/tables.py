@@ -32,7 +32,7 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     alone. The size is measured once, so this is not for a folder that is still growing.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = [size for _, size in islice(folders.data_files(rows.sparkSession, path), cores)]
+    sizes = [file.size for file in islice(folders.data_files(rows.sparkSession, path), cores)]
     is_small = len(sizes) < cores and sum(sizes) < cores * BYTES_PER_CORE
     return rows.repartition(cores, *rows.columns) if is_small else rows
 

@@ -10,7 +10,7 @@ from lanewise.jobs.ingest import DeliveryTable, validate_lines
 from lanewise.jobs.merge import RevisedObservations
 from lanewise.sources.deliveries import read_delivered_lines
 from lanewise.sources.tables import load, read_table
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.settings import session_settings
 
 
@@ -51,6 +51,7 @@ def test_merges_may_stop_repeat_and_come_in_any_order(spark, awkward_dir, lines,
     for files in ("file_id >= 4", "file_id <= 4", "file_id = 0"):
         table.merge(lines.where(files))
     assert_matches_sql(table.read(), "merge_deliveries", awkward_dir)
+    assert plan_of(table.read()).count(") Scan parquet") == 1 and "Exchange" not in plan_of(table.read())
     assert table.quarantined().count() == validate_lines(lines).where("status != 'ok'").count()
 
 

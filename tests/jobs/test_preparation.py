@@ -25,11 +25,11 @@ def test_combining_replaces_only_the_hours_it_writes(spark, tmp_path):
         table = write_observations(spark, motion_path, emission_path, str(tmp_path / "out"))
         return table.select("vehicle_id", "timestep_time", "vehicle_co2", "sim_hour")
 
-    combine("first", [seen("a", 5), seen("a", 3600)], [seen("a", 5, co2=1.0)])
+    combine("first", [seen("a", 5), seen("a", 3600)], [seen("a", 5, co2=1.0), seen("early", 6), seen("gone", 3600)])
     table = combine("rerun", [seen("b", 3601)], [seen("b", 3601, co2=2.0), seen("orphan", 3601, co2=3.0)])
     assert_same_rows(table, [("a", 5.0, 1.0, 0.0), ("b", 3601.0, 2.0, 1.0)])
     unmatched = read_table(spark, str(tmp_path / "out/unmatched_emissions"), schemas.EMISSION)
-    assert [row.vehicle_id for row in unmatched.collect()] == ["orphan"]
+    assert sorted(row.vehicle_id for row in unmatched.collect()) == ["early", "orphan"]
 
     second_hour = read_table(spark, str(tmp_path / "out/observations"), schemas.OBSERVATIONS, Period(3600, 60))
     assert re.search(r"PartitionFilters: .*run_hour", plan_of(second_hour))
@@ -92,3 +92,11 @@ def test_exporting_twice_adds_no_points(spark, awkward_dir, tmp_path):
         points = export_points(spark, table_path(awkward_dir, "labelled_readings"), str(tmp_path))
     assert_same_rows(read_points(spark, str(tmp_path)), points.select("point"))
     assert points.count() == load(spark, awkward_dir, "labelled_readings").distinct().count()
+    assert sum(file.read_bytes().count(b"\n") for file in tmp_path.rglob("*.txt")) == points.count()
+
+
+def test_a_changed_file_is_exported_anew(spark, tmp_path):
+    for seconds in (1, 2):
+        path = write_parquet(tmp_path / "data.parquet", [seen("a", n) for n in range(seconds)], schemas.LABELLED)
+        export_points(spark, path, str(tmp_path / "points"))
+    assert read_points(spark, str(tmp_path / "points")).count() == 2

@@ -117,3 +117,11 @@ def test_the_running_report_counts_a_load_once_even_after_a_failure(spark, tmp_p
     restarted = RunningLaneReport(spark, str(tmp_path))
     assert [restarted.add_load(name, speeds(3)) for name in ("day/2", "day/2", "day/1")] == [True, False, False]
     assert_same_rows(restarted.read(), [(None, 3, 1, 1e9 + 1, 1e9 + 3, 1e9 + 2, 1.0, None)])
+
+
+def test_the_congestion_report_prints_every_tied_lane_in_full(spark, tmp_path, capsys):
+    lanes = [f"{'long' * 20}{number}_0" for number in range(45)]
+    rows = [seen("a", second, lane=lane, sim_hour=0.0) for second, lane in enumerate(lanes)]
+    run_report(spark, write_parquet(tmp_path / "run.parquet", rows, schemas.OBSERVATIONS), 3)
+    printed = capsys.readouterr().out
+    assert all(lane in printed for lane in lanes)

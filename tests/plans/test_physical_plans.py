@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import Period
 from lanewise.functions.geo import CITY_CENTRE
+from lanewise.ml.data_checks import pairwise_correlations
 from lanewise.plans import areas, congestion, lanes, quality, roads, trips
-from lanewise.plans.readings import decode_messages
+from lanewise.plans.readings import decode_messages, pair_logs
 from lanewise.plans.seconds import LONGEST_TRACK, vehicle_seconds, vehicle_tracks
 from lanewise.sources.tables import load
 from tests.compare import assert_same_rows, plan_of
@@ -60,3 +61,14 @@ def test_a_flood_of_copies_is_reduced_before_the_shuffle_by_vehicle(observations
     calm, flooded = (vehicle_tracks(rows, "vehicle_speed") for rows in (observations, observations.union(flood)))
     assert (steps(plan_of(calm), "HashAggregate"), steps(plan_of(flooded), "HashAggregate")) == (0, 2)
     assert_same_rows(flooded, vehicle_seconds(observations, "vehicle_speed"))
+
+
+def test_pairing_shuffles_each_log_once(spark, sample_dir):
+    logs = (load(spark, sample_dir, name) for name in ("motion_export", "emission_export"))
+    assert steps(plan_of(pair_logs(*logs)), "Exchange") == 2
+
+
+def test_correlations_aggregate_before_they_make_a_row_per_pair(observations):
+    plan = plan_of(pairwise_correlations(observations, ["vehicle_x", "vehicle_y", "vehicle_speed"]))
+    after_scan = re.findall(r"^\(\d+\) (\w+)", plan.partition(") Scan parquet")[2], re.MULTILINE)
+    assert after_scan.index("HashAggregate") < after_scan.index("Generate")
