@@ -33,11 +33,12 @@ def _complete_passages(observations: DataFrame) -> DataFrame:
     """The passages inside trips, with their `seconds`, their `co2` and whether the vehicle `stopped`."""
     in_order = Window.partitionBy("vehicle_id").orderBy("passage")
     return (
-        road_seconds(observations, "vehicle_speed", "vehicle_co2")
+        road_seconds(observations, "vehicle_speed", "vehicle_co2", "vehicle_eclass")
         .withColumn("passage", F.count_if(starts_passage()).over(along_track()))
         .groupBy("vehicle_id", "passage", "road")
         .agg(
             F.min("timestep_time").alias("entered"),
+            F.min("vehicle_eclass").alias("vehicle_eclass"),
             F.avg("vehicle_co2").alias("co2_rate"),
             (F.count_if(is_standing()) > 0).alias("stopped"),
         )
@@ -48,26 +49,29 @@ def _complete_passages(observations: DataFrame) -> DataFrame:
 
 
 def cost_of_stops(observations: DataFrame) -> DataFrame:
-    """The extra seconds and grams of CO2 of a passage with a stop over one without, where a road has both.
+    """The extra seconds and grams of CO2 of a passage with a stop over one without, per road.
 
-    `avoidable_co2_g` is what the road would have saved if nobody had had to stop on it.
+    Passages are compared within an emission class, or the result would show the fleet's mix and not the stop.
+    Only classes with both kinds of passage count, each weighted by its stops. `avoidable_co2_g` is what these
+    would have saved if nobody had had to stop.
     """
-    stopped = F.col("stopped")
+    stopped, stops = F.col("stopped"), F.col("stopped_passages")
 
     def extra(measure: str) -> Column:
         return F.avg(F.when(stopped, F.col(measure))) - F.avg(F.when(~stopped, F.col(measure)))
 
-    return (
-        _complete_passages(observations)
-        .groupBy("road")
-        .agg(
-            F.count_if(~stopped).alias("free_passages"),
-            F.count_if(stopped).alias("stopped_passages"),
-            extra("seconds").alias("extra_seconds"),
-            (extra("co2") / 1000).alias("extra_co2_g"),
-        )
-        .where(F.isnotnull("extra_seconds"))
-        .withColumn("avoidable_co2_g", F.col("extra_co2_g") * F.col("stopped_passages"))
+    classes = _complete_passages(observations).groupBy("road", "vehicle_eclass").agg(
+        F.count_if(~stopped).alias("free_passages"),
+        F.count_if(stopped).alias("stopped_passages"),
+        extra("seconds").alias("seconds"),
+        (extra("co2") / 1000).alias("grams"),
+    )
+    return classes.where(F.isnotnull("seconds")).groupBy("road").agg(
+        F.sum("free_passages").alias("free_passages"),
+        F.sum(stops).alias("stopped_passages"),
+        (F.sum(stops * F.col("seconds")) / F.sum(stops)).alias("extra_seconds"),
+        (F.sum(stops * F.col("grams")) / F.sum(stops)).alias("extra_co2_g"),
+        F.sum(stops * F.col("grams")).alias("avoidable_co2_g"),
     )
 
 

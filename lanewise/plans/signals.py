@@ -39,8 +39,9 @@ def signal_cycles(observations: DataFrame, shortest: int = 30, longest: int = 18
     """For each road with enough queue releases, the cycle length in seconds that fits them best.
 
     Each release is an angle on a clock that turns once per cycle. `regularity` is the length of their mean
-    direction: 1 if all fall on the same second of the cycle, near 0 if they are scattered. `fixed_time`
-    says that chance can't explain it (Rayleigh's test, corrected for the number of cycles tried).
+    direction: 1 if all fall on the same second of the cycle, near 0 if they are scattered. `chance` is
+    how likely scattered releases are to fit some cycle that well (Rayleigh's test in its form for few values,
+    corrected for the number of cycles tried), and `fixed_time` says that it is small.
     """
     cycle, regularity = F.col("cycle_seconds"), F.col("regularity")
     angle = 2 * math.pi * F.col("timestep_time") / cycle
@@ -57,8 +58,11 @@ def signal_cycles(observations: DataFrame, shortest: int = 30, longest: int = 18
     )
     is_multiple = cycle % F.col("best.cycle_seconds") == 0
     candidates = fits.where(is_multiple & (regularity >= MULTIPLE_FIT * F.col("best.regularity"))).drop("best")
-    by_chance = (longest - shortest + 1) * F.exp(-F.col("releases") * regularity * regularity)
-    return first_per_key(candidates, ["road"], [cycle.desc()]).withColumn("fixed_time", by_chance < FALSE_ALARM_CHANCE)
+    n = F.col("releases")
+    for_one_cycle = F.exp(F.sqrt(1 + 4 * n + 4 * n * n * (1 - regularity * regularity)) - (1 + 2 * n))
+    chance = F.least((longest - shortest + 1) * for_one_cycle, F.lit(1.0))
+    verdict = {"chance": chance, "fixed_time": chance < FALSE_ALARM_CHANCE}
+    return first_per_key(candidates, ["road"], [cycle.desc()]).withColumns(verdict)
 
 
 def signal_cycle_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

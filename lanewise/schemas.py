@@ -94,6 +94,14 @@ LABELLED = StructType(_fields(timestep_time=LONG) + READING.fields[1:] + _fields
 
 MESSAGES = StructType(_fields(msg_offset=LONG, sent_at=TIMESTAMP, payload=TEXT))
 
+# The topic on which vehicles sign off when their trip is over.
+TRIP_ENDS = StructType(_fields(end_offset=LONG, sent_at=TIMESTAMP, vehicle_id=TEXT))
+
+# Only where each vehicle is on its lane and how fast it goes, for runs of dense traffic.
+TRACKS = StructType(
+    _fields(timestep_time=DOUBLE, vehicle_id=TEXT, vehicle_lane=TEXT, vehicle_pos=DOUBLE, vehicle_speed=DOUBLE)
+)
+
 DELIVERED_LINES = StructType(_fields(file_id=LONG, line_no=LONG, arrived_at=TIMESTAMP, line_text=TEXT))
 
 AREA_REQUESTS = StructType(
@@ -116,4 +124,6 @@ TABLES = {
     "labelled_readings": LABELLED,
     "messages": MESSAGES,
     "area_requests": AREA_REQUESTS,
+    "rush_tracks": TRACKS,
+    "trip_ends": TRIP_ENDS,
 }

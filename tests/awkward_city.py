@@ -95,8 +95,19 @@ def _messages(draw: random.Random, readings: list[dict]) -> list[dict]:
     ]
 
 
+def _queues(draw: random.Random) -> list[dict]:
+    """Vehicles that mostly stand, at positions that lie exactly on and just beyond the reach of a queue."""
+    places = {"pos": [-21.0, 0.0, 7.0, 20.0, 20.25, 40.0, 60.0, None], "speed": [0.0, 0.0, 0.0, 0.1]}
+    lanes = ["hot_0", "hot_0", "hot_1", "r1_0", "r3", ""]
+    return [
+        seen(f"v{number}", second, lane=draw.choice(lanes), **{name: draw.choice(of) for name, of in places.items()})
+        for number in range(25)
+        for second in draw.sample(range(30), 25)
+    ]
+
+
 def write_awkward_city(folder: Path, seed: int = 7) -> None:
-    """Write all eight tables to `folder`."""
+    """Write all tables to `folder`."""
     draw = random.Random(seed)
     rows = [row for vehicle in [*ODD_IDS, *(f"v{number}" for number in range(45))] for row in _trip(draw, vehicle)]
     anonymous = [seen(None, second, sim_hour=0.0, lane="hot_0", speed=1.0) for second in (300, 301)]
@@ -126,5 +137,12 @@ def write_awkward_city(folder: Path, seed: int = 7) -> None:
             for number in range(60)
         ],
     }
+    tables["rush_tracks"] = _with_copies(draw, _queues(draw))
+    tables["trip_ends"] = [
+        {"end_offset": n, "sent_at": at(draw.randrange(260)).replace(tzinfo=UTC), "vehicle_id": vehicle}
+        for n, vehicle in enumerate(draw.choices([None, "unknown", *ODD_IDS, *(f"v{n}" for n in range(30))], k=45))
+    ]
+    for row in rows:
+        row["vehicle_signals"] = draw.choice([None, 0, 1, 2, 8, 9, 10])
     for name, table in tables.items():
         write_parquet(folder / f"{name}.parquet", table, schemas.TABLES[name])

@@ -29,3 +29,17 @@ def test_fixed_cycles_are_found_and_random_stops_are_not_taken_for_one(spark):
     }
     assert (found["fast light"].cycle_seconds, found["slow light"].cycle_seconds) == (45, 120)
     assert (found["slow light"].releases, found["slow light"].regularity) == (25, 1.0)
+
+
+def test_few_releases_give_the_cycle_with_a_chance_that_falls_as_they_add_up(spark):
+    cycles = [0, 1, 3, 7, 12, 20, 30, 44, 65, 80]
+    rows = [
+        seen(f"{count} {cycle}", 70 * cycle + moving, lane=f"{count:02d}_0", speed=2.0 * moving)
+        for count in range(5, 11)
+        for cycle in cycles[:count]
+        for moving in (0, 1)
+    ]
+    found = signal_cycles(frame(spark, rows)).orderBy("road").collect()
+    assert [row.cycle_seconds for row in found] == [70] * 6
+    assert all(more.chance < fewer.chance for fewer, more in zip(found, found[1:]))
+    assert not found[0].fixed_time and found[-1].fixed_time
