@@ -7,10 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.pollution import known_pollution
-from lanewise.schemas import READING_COLUMNS
-
-# The fields that a window's speed record takes from the window's first message.
-CARRIED_FIELDS = tuple(name for name in READING_COLUMNS if name not in ("vehicle_speed", "location_id"))
 
 
 @dataclass(frozen=True)
@@ -54,7 +50,6 @@ def traffic_measures(*names: str) -> list[Column]:
         "avg_speed": F.avg("vehicle_speed"),
         "avg_waiting": F.avg("vehicle_waiting"),
         "pollution": F.round(F.sum(known_pollution()), 2),
-        "first_message": F.min_by(F.struct(*CARRIED_FIELDS), "msg_offset"),
     }
     return [known[name].alias(name) for name in names]
 

@@ -5,16 +5,19 @@ takes the last attempt of every batch, so a retry adds no rows, and the last bat
 write is an upsert. The periods let a job look up the rows near a batch without listing all history.
 """
 
+import math
+import operator
 import time
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.folders import Versions, matching, number_in
+from lanewise.folders import Versions, exists, matching, number_in
 from lanewise.operators.ranking import first_per_key
 from lanewise.sources.tables import empty_table
 from lanewise.workspace import cached
@@ -23,6 +26,12 @@ Mirror = Callable[[str, DataFrame], None]
 
 WITHDRAWN = "withdrawn"
 
+# A lookup that touches more periods than this is a backlog. It scans the table instead of naming them all.
+MOST_PERIODS_NAMED = 128
+
+# This many keys of a batch may reach far back without making the others read that far too.
+STRAGGLERS = 16
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -30,7 +39,8 @@ class TableSpec:
 
     `columns` is a DDL string. Without a `key` the table is a log that only grows. `clock` names the
     timestamp or number column, fixed for a key, that divides the table into periods of `period_length`.
-    An `internal` table is a job's own working memory and is not mirrored.
+    An `internal` table is a job's own working memory and is not mirrored. A table whose keys are rewritten all
+    the time is compacted by its own job every `snapshot_every` batches, so that a read opens no more than that.
     """
 
     name: str
@@ -39,12 +49,17 @@ class TableSpec:
     clock: str | None = None
     period_length: int = 3600
     internal: bool = False
+    snapshot_every: int | None = None
 
     def period(self) -> Column:
         """The period that a row belongs to."""
         return F.floor(F.col(self.clock).cast("double") / self.period_length) if self.clock else F.lit(0)
 
 
+def _any(conditions: Sequence[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 class LiveTable:
     """The table of a `TableSpec` in a folder. Every write is also handed to the `mirrors`."""
 
@@ -57,16 +72,28 @@ class LiveTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of a micro-batch, at most one per key, over those of earlier batches."""
-        self._append(rows.select(*self.schema.names), batch)
+        self.apply(rows.select(*self.schema.names), batch)
 
     def replace(self, old: DataFrame, new: DataFrame, batch: int) -> None:
         """Put `new` in the place of the stored rows `old`, writing only what differs."""
-        names, key = self.schema.names, list(self.spec.key)
-        before = old.select(*key, F.struct(*names).alias("before"))
-        after = new.select(*key, F.struct(*names).alias("after"))
-        changes = before.join(after, key, "full").where(~F.col("before").eqNullSafe(F.col("after")))
+        key, row = F.struct(*self.spec.key).alias("key"), F.struct(*self.schema.names)
+        both = old.select(key, row.alias("before")).join(new.select(key, row.alias("after")), "key", "full")
+        changes = both.where(~F.col("before").eqNullSafe(F.col("after")))
         marked = changes.select(F.coalesce("after", "before").alias("row"), F.isnull("after").alias(WITHDRAWN))
-        self._append(marked.select("row.*", WITHDRAWN), batch)
+        self.apply(marked.select("row.*", WITHDRAWN), batch)
+
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        """Store rows of the table's columns. Those with a true column `withdrawn` take their key out."""
+        with cached(changes) if self.mirrors else nullcontext():
+            self._write(changes, batch, self._folder())
+            for mirror in self.mirrors:
+                mirror(self.spec.name, changes)
+        if self.spec.snapshot_every and (batch + 1) % self.spec.snapshot_every == 0:
+            self.compact()
+
+    def last_batch(self) -> int:
+        """The number of the last batch that wrote any row, or -1."""
+        return max((number_in(part, "batch") for part in self._parts("*")), default=-1)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch."""
@@ -78,19 +105,41 @@ class LiveTable:
 
     def read_sharing(self, rows: DataFrame, columns: Sequence[str], before: int | None = None) -> DataFrame:
         """Like `read`, for only the rows that agree with one of `rows` in key `columns`, the clock among them."""
-        periods = rows.select(self.spec.period()).distinct().collect()
-        parts = [part for (period,) in periods for part in self._parts(period)]
-        return self._rows(parts, before, rows.select(*columns).distinct())
+        if before == 0 or not exists(self.spark, self._folder()):
+            return self._rows([])
+        clock = F.col(self.spec.clock).cast("double")
+        spans = rows.where(clock.isNotNull()).groupBy(self.spec.period()).agg(F.min(clock), F.max(clock))
+        spans, wanted = spans.take(MOST_PERIODS_NAMED + 1), rows.select(*columns).distinct()
+        if len(spans) > MOST_PERIODS_NAMED:
+            return self._rows(self._parts("*"), before, wanted)
+        parts = [part for period, _, _ in spans for part in self._parts(period)]
+        return self._rows(parts, before, wanted).where(_any([self._around(low, high) for _, low, high in spans]))
 
     def read_since(self, moment: float, before: int | None = None) -> DataFrame:
         """Like `read`, for only the rows whose clock, as a number, is at or after `moment`."""
-        first = moment // self.spec.period_length
+        first = min(moment // self.spec.period_length, 2**63 - 1)
         periods = [number_in(folder, "period") for folder in matching(self.spark, f"{self._folder()}/period=*")]
         parts = [part for period in periods if period >= first for part in self._parts(period)]
-        return self._rows(parts, before).where(F.col(self.spec.clock).cast("double") >= moment)
+        return self._rows(parts, before).where(self._around(moment) & (F.col(self.spec.clock).cast("double") >= moment))
+
+    def read_each_since(self, starts: DataFrame, key: str, before: int | None = None) -> DataFrame:
+        """Like `read_since`, with a moment of its own for each row of `(key, since)`. Other keys are left out."""
+        earliest = starts.orderBy("since").take(STRAGGLERS + 1) if exists(self.spark, self._folder()) else []
+        if not earliest:
+            return self._rows([])
+        reaches = [(F.col(key) == row[key]) & self._around(row.since) for row in earliest[:-1]]
+        near = self.read_since(earliest[0].since, before).where(_any([*reaches, self._around(earliest[-1].since)]))
+        rows = near.join(starts.select(key, "since"), key)
+        return rows.where(F.col(self.spec.clock).cast("double") >= F.col("since")).select(*self.schema.names)
+
+    def _around(self, low: float, high: float | None = None) -> Column:
+        """A filter on the bare clock, so that it reaches Parquet. It is rounded outwards to whole seconds."""
+        clock, clock_type = F.col(self.spec.clock), self.schema[self.spec.clock].dataType
+        from_low = clock >= F.lit(float(math.floor(low))).cast(clock_type)
+        return from_low if high is None else from_low & (clock <= F.lit(float(math.ceil(high))).cast(clock_type))
 
     def compact(self) -> None:
-        """Rewrite the table into few files without superseded rows. Its job must not be running meanwhile.
+        """Rewrite the table into few files without superseded rows. Nothing else may write to it meanwhile.
 
         The last two batches stay apart, because a restart may do the last one again and look at the one before.
         """
@@ -99,8 +148,7 @@ class LiveTable:
             return
         last = max(number_in(part, "batch") for part in parts)
         with self.versions.new() as folder:
-            settled = self._rows(parts, before=last - 1).withColumn("period", self.spec.period())
-            self._write(settled.hint("rebalance", "period"), last - 2, folder)
+            self._write(self._rows(parts, before=last - 1), last - 2, folder)
             for batch in (last - 1, last):
                 if recent := self._parts("*", batch):
                     self._write(self._scan(recent), batch, folder)
@@ -110,13 +158,8 @@ class LiveTable:
 
     def _write(self, rows: DataFrame, batch: int, folder: str) -> None:
         place = {"period": self.spec.period(), "batch": F.lit(batch), "attempt": F.lit(time.time_ns())}
-        rows.withColumns(place).write.partitionBy(*place).mode("append").parquet(folder)
-
-    def _append(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows) if self.mirrors else nullcontext():
-            self._write(rows, batch, self._folder())
-            for mirror in self.mirrors:
-                mirror(self.spec.name, rows)
+        # Without the rebalancing, every task would write a small file into every period.
+        rows.withColumns(place).hint("rebalance", "period").write.partitionBy(*place).mode("append").parquet(folder)
 
     def _parts(self, period: int | str, batch: int | str = "*") -> list[str]:
         """The folder of the last attempt for each matching period and batch."""

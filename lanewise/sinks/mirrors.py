@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
 # Cassandra allows no null in a primary key, and `statistics` counts unplaced messages under a null location.
-CASSANDRA_NULL_KEYS = {"statistics": {"location_id": "(no location)"}}
+NO_LOCATION = "(no location)"
+CASSANDRA_NULL_KEYS = {"statistics": {"location_id": NO_LOCATION}}
 
 
 @dataclass(frozen=True)

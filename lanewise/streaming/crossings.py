@@ -1,7 +1,7 @@
 """Reporting each time a vehicle enters or leaves a watched area.
 
 A late reading can add, move or cancel a crossing. So the side of every reading is stored, and each batch
-works out the crossings of its vehicles again from its earliest new reading on.
+works out the crossings of each of its vehicles again from that vehicle's earliest new reading on.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,8 +14,9 @@ from lanewise.plans.readings import decode_messages
 from lanewise.plans.seconds import POSITION, along_track
 from lanewise.schemas import READING_KEY
 from lanewise.sinks.live_tables import TableSpec
-from lanewise.streaming.job import StreamJob, replay_messages
+from lanewise.streaming.job import SHORT_PERIOD, SNAPSHOT_BATCHES, StreamJob, replay_messages
 from lanewise.streaming.vehicles import store_first_copies
+from lanewise.workspace import cached
 
 ENTER, EXIT = "enter", "exit"
 
@@ -24,7 +25,7 @@ SIDES = TableSpec(
     "vehicle_id string, timestep_time double, msg_offset long, inside boolean",
     key=READING_KEY,
     clock="timestep_time",
-    period_length=600,
+    period_length=SHORT_PERIOD,
     internal=True,
 )
 CROSSINGS = TableSpec(
@@ -32,6 +33,11 @@ CROSSINGS = TableSpec(
     "vehicle_id string, timestep_time double, crossing string, msg_offset long, seconds_inside double",
     key=READING_KEY,
     clock="timestep_time",
+    period_length=SHORT_PERIOD,
+)
+# The vehicles whose last crossing is an entry. It spares a batch the search through all earlier crossings.
+OCCUPANTS = TableSpec(
+    "occupants", "vehicle_id string, entered double", ("vehicle_id",), internal=True, snapshot_every=SNAPSHOT_BATCHES
 )
 
 
@@ -57,22 +63,38 @@ def find_crossings(sides: DataFrame) -> DataFrame:
     )
 
 
+def _open_entries(later_crossings: DataFrame, occupants: DataFrame) -> DataFrame:
+    """For the vehicles that were inside before their `later_crossings`, the reading at which they had entered.
+
+    The first later crossing tells: an exit looks back to its entry. Without any, the vehicle is where it is now.
+    """
+    second = F.col("timestep_time")
+    hints = later_crossings.select("vehicle_id", (second - F.col("seconds_inside")).alias("entered"), second)
+    hints = hints.unionByName(occupants, allowMissingColumns=True)
+    entries = first_per_key(hints, ["vehicle_id"], [second.asc_nulls_last()]).where(F.isnotnull("entered"))
+    return entries.select("vehicle_id", F.col("entered").alias("timestep_time"), F.lit(True).alias("inside"))
+
+
 def keep_crossings(job: StreamJob, messages: DataFrame, area: Area = EAST_CENTRE) -> None:
     """Keep `crossings`: every entry to and exit from `area`, in the order of the simulated clock."""
-    sides, crossings = job.table(SIDES), job.table(CROSSINGS)
+    sides, crossings, occupants = job.table(SIDES), job.table(CROSSINGS), job.table(OCCUPANTS)
+
+    def revise(starts: DataFrame, batch: int) -> None:
+        known = crossings.read_each_since(starts, "vehicle_id", before=batch)
+        were_inside = occupants.read(before=batch).join(starts, "vehicle_id", "semi")
+        track = sides.read_each_since(starts, "vehicle_id")
+        track = track.unionByName(_open_entries(known, were_inside), allowMissingColumns=True)
+        with cached(find_crossings(track)) as found:
+            # An entry from before the new readings has no offset here, and is stored already.
+            crossings.replace(known, found.where(F.isnotnull("msg_offset")), batch)
+            last = first_per_key(found, ["vehicle_id"], [F.desc("timestep_time")]).where(F.col("crossing") == ENTER)
+            occupants.replace(were_inside, last.withColumnRenamed("timestep_time", "entered"), batch)
 
     def store(readings: DataFrame, batch: int) -> None:
         store_first_copies(sides, readings, batch)
-        added = sides.read_batch(batch)
-        earliest = added.agg(F.min("timestep_time")).first()[0]
-        if earliest is None:
-            return
-        vehicles, affected = added.select("vehicle_id").distinct(), F.col("timestep_time") >= earliest
-        known = crossings.read(before=batch).join(vehicles, "vehicle_id", "semi")
-        last_settled = first_per_key(known.where(~affected), ["vehicle_id"], [F.desc("timestep_time")])
-        start = last_settled.select(*READING_KEY, "msg_offset", (F.col("crossing") == ENTER).alias("inside"))
-        track = sides.read_since(earliest).join(vehicles, "vehicle_id", "semi").unionByName(start)
-        crossings.replace(known.where(affected), find_crossings(track).where(affected), batch)
+        with cached(sides.read_batch(batch).groupBy("vehicle_id").agg(F.min("timestep_time").alias("since"))) as starts:
+            if not starts.isEmpty():
+                revise(starts, batch)
 
     fields = [*READING_KEY, *POSITION]
     located = decode_messages(messages, fields, filled=fields)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewise.folders import exists, matching
+from lanewise.folders import exists, matching, number_in, touch
 from lanewise.schemas import READING, ddl
 from lanewise.sinks.live_tables import LiveTable, Mirror, TableSpec
 from lanewise.sources.streams import stream_messages
@@ -34,6 +34,10 @@ READING_DDL = ddl(READING)
 MESSAGE_DDL = f"msg_offset long, sent_at timestamp, {READING_DDL}"
 WINDOW_DDL = "start_time timestamp, end_time timestamp"
 
+# For tables that every micro-batch looks into: periods of a few batches, or else a snapshot every few batches.
+SHORT_PERIOD = 60
+SNAPSHOT_BATCHES = 10
+
 
 def window_table(
     name: str, columns: str, key: tuple[str, ...] = ("location_id",), internal: bool = False
@@ -81,16 +85,24 @@ class StreamJob:
         """The current rows of one of the job's tables."""
         return self.table(spec).read()
 
-    def start(self, name: str, rows: DataFrame, handle: BatchHandler) -> None:
-        """Start a query that hands the new or changed `rows` of each micro-batch to `handle`."""
+    def start(self, name: str, rows: DataFrame, handle: BatchHandler, **fixed: int) -> None:
+        """Start a query that hands the new or changed `rows` of each micro-batch to `handle`.
+
+        `fixed` are the settings that stored results depend on. Resuming with other values is refused.
+        """
         if not exists(self.spark, self.state_folder) and matching(self.spark, f"{self.folder}/*/version=0"):
             raise ValueError(f"{self.folder} has tables but no checkpoints, so its old rows would hide the new")
+        for setting, value in fixed.items():
+            marker = f"{self.state_folder}/{name}-settings/{setting}"
+            for first in {number_in(path, setting) for path in matching(self.spark, f"{marker}=*")} - {value}:
+                raise ValueError(f"{self.folder} was started with {setting}={first}; use a new folder for {value}")
+            touch(self.spark, f"{marker}={value}")
         trigger = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
         with _STARTING, _stream_defaults(self.spark):
             self.queries.append(writer.start(checkpointLocation=f"{self.state_folder}/{name}"))
 
-    def keep(self, spec: TableSpec, rows: DataFrame, *followers: BatchHandler) -> None:
+    def keep(self, spec: TableSpec, rows: DataFrame, *followers: BatchHandler, **fixed: int) -> None:
         """Start a query that upserts `rows` into a table and then shows the changes to the `followers`."""
         table = self.table(spec)
 
@@ -99,7 +111,7 @@ class StreamJob:
             for follow in followers:
                 follow(table.read_batch(batch), batch)
 
-        self.start(spec.name, rows.select(*table.schema.names), store)
+        self.start(spec.name, rows.select(*table.schema.names), store, **fixed)
 
     def catch_up(self) -> None:
         """Block until the running queries have processed all input that has arrived so far."""

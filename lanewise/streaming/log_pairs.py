@@ -15,7 +15,7 @@ from lanewise.schemas import READING_KEY
 from lanewise.sinks.live_tables import TableSpec
 from lanewise.sources.streams import stream_table
 from lanewise.sources.tables import table_path
-from lanewise.streaming.job import StreamJob
+from lanewise.streaming.job import SHORT_PERIOD, StreamJob
 from lanewise.workspace import cached, new_folder
 
 LANE_MINUTE = ("vehicle_lane", "minute_index")
@@ -27,6 +27,7 @@ HALVES = TableSpec(
     "emission_batch long, vehicle_co2 double, vehicle_nox double",
     key=READING_KEY,
     clock="timestep_time",
+    period_length=2 * SHORT_PERIOD,
     internal=True,
 )
 LANE_EMISSIONS = TableSpec(
@@ -35,7 +36,7 @@ LANE_EMISSIONS = TableSpec(
     "speed_count long",
     key=LANE_MINUTE,
     clock="minute_index",
-    period_length=60,
+    period_length=2,
 )
 
 
@@ -73,12 +74,11 @@ def keep_lane_emissions(job: StreamJob, motion: DataFrame, emission: DataFrame)
         arrival = {"motion_batch": F.when(is_motion, number), "emission_batch": F.when(~is_motion, number)}
         with cached(rows.withColumns(arrival).drop("is_motion")) as arrived:
             waiting = halves.read_sharing(arrived, READING_KEY, before=batch)
-            halves.upsert(_unite_halves(waiting.unionByName(arrived)), batch)
-
-        completed_now = all_filled(*arrival) & (F.greatest(*arrival) == batch)
-        added = _totals_of(halves.read_batch(batch).where(completed_now))
-        so_far = totals.read_sharing(added, LANE_MINUTE, before=batch)
-        totals.upsert(_add_up(so_far.unionByName(added)), batch)
+            with cached(_unite_halves(waiting.unionByName(arrived))) as united:
+                halves.upsert(united, batch)
+                added = _totals_of(united.where(all_filled(*arrival) & (F.greatest(*arrival) == batch)))
+                so_far = totals.read_sharing(added, LANE_MINUTE, before=batch)
+                totals.upsert(_add_up(so_far.unionByName(added)), batch)
 
     motion = motion.select(*READING_KEY, "vehicle_lane", "vehicle_speed", F.lit(True).alias("is_motion"))
     emission = emission.select(*READING_KEY, "vehicle_co2", "vehicle_nox", F.lit(False).alias("is_motion"))

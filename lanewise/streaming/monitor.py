@@ -1,4 +1,4 @@
-"""The traffic monitor: five tables per location and window, fed by one aggregation.
+"""The traffic monitor: five tables per location and window, fed by one pass over the messages.
 
 `max_data` and `min_data` hold a whole record with the window's extreme speed, `avg_data` the means, and
 `visits_data` and `pollution_data` each window's leading locations. Windows are written as soon as they
@@ -6,18 +6,28 @@ have a message and corrected as more arrive, so none waits for a watermark or is
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.concurrency import side_by_side
+from lanewise.functions.pollution import SCORE_TERMS
+from lanewise.jobs.publish import publish_readings
 from lanewise.operators.ranking import top_per_key
 from lanewise.plans.readings import decode_messages
-from lanewise.plans.windows import TEN_SECONDS, Windows, highest_first, traffic_measures
+from lanewise.plans.windows import TEN_SECONDS, Windows, highest_first
+from lanewise.schemas import READING_COLUMNS
 from lanewise.sinks.live_tables import TableSpec
-from lanewise.streaming.job import READING_DDL, StreamJob, replay_messages, window_table
-from lanewise.workspace import cached
+from lanewise.sources.tables import table_path
+from lanewise.streaming.job import READING_DDL, BatchHandler, StreamJob, replay_messages, window_table
+from lanewise.streaming.standings import STANDINGS, add_totals, batch_totals
+from lanewise.workspace import cached, new_folder
+
+# The record time that a replayed run starts at.
+REPLAY_START = datetime(2025, 3, 10, 9, 0, 5, tzinfo=UTC)
 
 
 def _with_row_key(spec: TableSpec) -> TableSpec:
@@ -32,45 +42,53 @@ def row_key(key: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class MonitorTable:
-    """A table of the monitor, and which of the `traffic_measures` it is made from."""
+    """A table of the monitor, the `totals` of the standings that it is made from, and the `fields` that they use."""
 
     spec: TableSpec
-    measures: tuple[str, ...]
+    totals: tuple[str, ...]
+    fields: tuple[str, ...]
     record_speed: str | None = None
     ranked_by: str | None = None
 
-    def rows(self, totals: DataFrame, top: int) -> DataFrame:
-        """The table's rows for `totals`. A ranking needs the totals of all locations in its windows."""
-        if self.record_speed:
-            return totals.select("*", "first_message.*", F.col(self.record_speed).alias("vehicle_speed"))
+    def rows(self, standings: DataFrame, top: int) -> DataFrame:
+        """The rows to write, given the standings of all locations in the windows that a batch has changed."""
+        located = standings.where(F.isnotnull("location_id"))
         if self.ranked_by:
-            totals = top_per_key(totals, ["start_time"], highest_first(self.ranked_by), top)
-        return totals.withColumn("partition_key", row_key(self.spec.key))
+            rows = top_per_key(located, ["start_time"], highest_first(self.ranked_by), top)
+        else:
+            rows = located.where("changed")
+        if self.record_speed:
+            return rows.select("*", "first_message.*", F.col(self.record_speed).alias("vehicle_speed"))
+        return rows.withColumn("partition_key", row_key(self.spec.key))
 
 
 def _speed_records(name: str, speed: str) -> MonitorTable:
     """Only the speed of such a record is the extreme. Its other fields are those of the first message."""
-    return MonitorTable(window_table(name, READING_DDL), ("first_message", speed), record_speed=speed)
+    return MonitorTable(window_table(name, READING_DDL), ("first_message", speed), READING_COLUMNS, record_speed=speed)
 
 
-def _ranking(name: str, measure: str, data_type: str) -> MonitorTable:
+def _ranking(name: str, measure: str) -> TableSpec:
     """Rows are keyed by rank, so a location that is overtaken gives way by a plain upsert."""
-    spec = window_table(name, f"rank int, location_id string, {measure} {data_type}", key=("rank",))
-    return MonitorTable(_with_row_key(spec), (measure,), ranked_by=measure)
+    return _with_row_key(window_table(name, f"rank int, location_id string, {measure}", key=("rank",)))
 
 
 MAX_DATA = _speed_records("max_data", "max_speed")
 MIN_DATA = _speed_records("min_data", "min_speed")
 AVG_DATA = MonitorTable(
     _with_row_key(window_table("avg_data", "location_id string, avg_speed double, avg_waiting double, count long")),
-    ("avg_speed", "avg_waiting", "count"),
+    ("speed_sum", "speed_count", "waiting_sum", "waiting_count"),
+    ("vehicle_speed", "vehicle_waiting"),
+)
+VISITS_DATA = MonitorTable(_ranking("visits_data", "count long"), (), (), ranked_by="count")
+POLLUTION_DATA = MonitorTable(
+    _ranking("pollution_data", "pollution double"), ("pollution_sum",), SCORE_TERMS, ranked_by="pollution"
 )
-VISITS_DATA = _ranking("visits_data", "count", "long")
-POLLUTION_DATA = _ranking("pollution_data", "pollution", "double")
 MONITOR_TABLES = (MAX_DATA, MIN_DATA, AVG_DATA, VISITS_DATA, POLLUTION_DATA)
 
-STANDINGS = window_table("standings", "location_id string, count long, pollution double", internal=True)
-SET_ASIDE = TableSpec("set_aside", "msg_offset long, sent_at timestamp, payload string, reason string", clock="sent_at")
+# Messages that fit no table. They have no key, so they stay in the job's folder and aren't mirrored.
+SET_ASIDE = TableSpec(
+    "set_aside", "msg_offset long, sent_at timestamp, payload string, reason string", clock="sent_at", internal=True
+)
 
 
 def keep_window_tables(
@@ -79,38 +97,42 @@ def keep_window_tables(
     tables: Sequence[MonitorTable] = MONITOR_TABLES,
     windows: Windows = TEN_SECONDS,
     top: int = 3,
+    set_aside: bool = False,
+    followers: Sequence[BatchHandler] = (),
 ) -> None:
-    """Keep some or all of the monitor's tables, computing only the measures that they need.
+    """Keep some or all of the monitor's tables, decoding each message once and only the fields that they need.
 
-    A micro-batch shows only the locations that changed, which is not enough to rank a window. So the
-    totals of all locations are kept in `standings`, and each window that changed is ranked from there.
+    The `followers` are shown the standings that changed, those of the null location included. There is no state
+    to free, so every message counts whatever the `lateness` of the windows.
     """
-    has_ranking = any(table.ranked_by for table in tables)
-    needed = {measure for table in tables for measure in table.measures}
-    needed |= {"count", "pollution"} if has_ranking else set()
-    standings = job.table(STANDINGS)
-
-    def store(changed: DataFrame, batch: int) -> None:
-        def write(table: MonitorTable) -> None:
-            totals = standings.read_sharing(changed, ["start_time"]) if table.ranked_by else changed
-            job.table(table.spec).upsert(table.rows(totals, top), batch)
-
-        with cached(changed):
-            if changed.count():
-                if has_ranking:
-                    standings.upsert(changed, batch)
-                side_by_side(job.spark, write, tables)
-
-    located = decode_messages(messages, filled=["location_id"])
-    job.start("monitor", windows.by_location(located, *traffic_measures(*sorted(needed))), store)
+    totals = {"count", *(total for table in tables for total in table.totals)}
+    fields = sorted({"location_id", *(field for table in tables for field in table.fields)})
+    standings, unplaced = job.table(STANDINGS), F.isnull("location_id")
+
+    def store(readings: DataFrame, batch: int) -> None:
+        with ExitStack() as caches:
+            if set_aside:
+                caches.enter_context(cached(readings))
+            added = caches.enter_context(cached(batch_totals(readings, windows, totals)))
+            earlier = standings.read_sharing(added, ["start_time"], before=batch)
+            current = caches.enter_context(cached(add_totals(earlier, added)))
+            if not current.count():
+                return
+            writes = {STANDINGS: current.where("changed")} | {table.spec: table.rows(current, top) for table in tables}
+            if set_aside:
+                reason = F.when(F.col("readable"), "no_location").otherwise("unreadable")
+                writes[SET_ASIDE] = readings.where(unplaced).withColumn("reason", reason)
+            side_by_side(job.spark, lambda spec: job.table(spec).upsert(writes[spec], batch), writes)
+            for follow in followers:
+                follow(current.where("changed"), batch)
+
+    decoded = decode_messages(messages, fields).withColumn("payload", F.when(unplaced, F.col("payload")))
+    job.start("monitor", decoded, store, window=windows.seconds, top=top)
 
 
 def keep_monitor(job: StreamJob, messages: DataFrame, windows: Windows = TEN_SECONDS, top: int = 3) -> None:
     """Keep all five tables, and put messages that are unreadable or have no location in `set_aside`."""
-    keep_window_tables(job, messages, MONITOR_TABLES, windows, top)
-    reason = F.when(F.col("readable"), "no_location").otherwise("unreadable")
-    unplaced = decode_messages(messages, ["location_id"]).where(F.isnull("location_id"))
-    job.keep(SET_ASIDE, unplaced.withColumn("reason", reason))
+    keep_window_tables(job, messages, MONITOR_TABLES, windows, top, set_aside=True)
 
 
 def keep_wall_clock_monitor(
@@ -118,11 +140,9 @@ def keep_wall_clock_monitor(
 ) -> None:
     """`keep_monitor` on the time of processing, for feeds whose record times can't be trusted.
 
-    A micro-batch's time is kept in its checkpoint, so a retry fills the same windows. No message can be
-    late on this clock, so past windows leave the state at once.
+    A micro-batch's time is kept in its checkpoint, so a retry fills the same windows.
     """
-    restamped = messages.withColumn("sent_at", F.current_timestamp())
-    keep_monitor(job, restamped, replace(windows, lateness="0 seconds"), top)
+    keep_monitor(job, messages.withColumn("sent_at", F.current_timestamp()), windows, top)
 
 
 def monitor_overview(job: StreamJob) -> DataFrame:
@@ -145,6 +165,13 @@ def stream_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor_overview(replay_messages(spark, data_dir, keep_monitor))
 
 
+def replay_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the compact readings with record times on the simulated clock, and monitor that stream."""
+    published = new_folder(spark, "replay")
+    publish_readings(spark, table_path(data_dir, "readings"), table_path(published, "messages"), REPLAY_START)
+    return stream_monitor_job(spark, published)
+
+
 def stream_wall_clock_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five monitor tables on windows of processing time, side by side."""
     return monitor_overview(replay_messages(spark, data_dir, keep_wall_clock_monitor))

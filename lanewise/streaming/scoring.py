@@ -1,9 +1,10 @@
 """Scoring live messages with the stored pollution classifier."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.line_protocol import float_field, integer_field, point, tag, text_field
+from lanewise.functions.nulls import or_zero
 from lanewise.functions.payloads import wire_name
 from lanewise.ml.classifier import predict, trained_classifier
 from lanewise.ml.features import FEATURES
@@ -14,33 +15,42 @@ from lanewise.plans.windows import TEN_SECONDS, Windows, highest_first
 from lanewise.schemas import READING_NUMBERS
 from lanewise.sinks.live_tables import TableSpec
 from lanewise.sinks.points import Sender, write_points
-from lanewise.streaming.job import StreamJob, replay_messages, window_table
+from lanewise.streaming.job import SHORT_PERIOD, StreamJob, replay_messages, window_table
 
 PREDICTION_MEASUREMENT = "pollution_prediction"
+SERIES = 64
 
 FEATURE_DDL = ", ".join([*(f"{name} double" for name in READING_NUMBERS), "location_id string"])
 PREDICTIONS = TableSpec(
     "predictions",
     f"msg_offset long, sent_at timestamp, {FEATURE_DDL}, prediction int, model_version int",
     clock="sent_at",
+    period_length=SHORT_PERIOD,
 )
 POLLUTING_DDL = "location_id string, message_count long, polluting long"
 POLLUTING_COUNTS = window_table("polluting_counts", POLLUTING_DDL, internal=True)
 PREDICTED_HOTSPOTS = window_table("predicted_hotspots", f"{POLLUTING_DDL}, rank int")
 
 
-def prediction_point(measurement: str = PREDICTION_MEASUREMENT) -> Column:
-    """A scored message as a point of its eleven features and the prediction, at the time it was sent.
+def prediction_points(scored: DataFrame, earlier: DataFrame, measurement: str = PREDICTION_MEASUREMENT) -> DataFrame:
+    """Each scored message as a `point` of its eleven features and the prediction, at the time it was sent.
 
-    A store keeps one point per series and time, so the offset is a tag: without it, messages sent at the
-    same moment would overwrite each other.
+    A store keeps one point per series and time, and is brought down by ever new series. So messages are dealt
+    over a few series, and those of one series and microsecond take its nanoseconds in turn, after the `earlier`
+    messages. Only a microsecond that is full makes a further series.
     """
+    shard = F.pmod(F.xxhash64("msg_offset"), SERIES).alias("shard")
+    taken = earlier.groupBy("sent_at", shard).agg(F.count("*").alias("taken"))
+    turn = or_zero("taken") + rank_within(["sent_at", "shard"], ["msg_offset"]) - 1
+    placed = scored.select("*", shard).join(taken, ["sent_at", "shard"], "left").withColumn("turn", turn)
     fields = [
         *(float_field(wire_name(name), F.col(name)) for name in READING_NUMBERS),
         text_field("location_id", F.col("location_id")),
         integer_field("prediction", F.col("prediction")),
     ]
-    return point(measurement, [tag("msg_offset", F.col("msg_offset"))], fields, F.unix_micros("sent_at") * 1000)
+    series = tag("shard", F.col("shard") + SERIES * F.floor(F.col("turn") / 1000))
+    nanoseconds = F.unix_micros("sent_at") * 1000 + F.col("turn") % 1000
+    return placed.select(point(measurement, [series], fields, nanoseconds).alias("point"))
 
 
 def keep_predictions(
@@ -61,7 +71,8 @@ def keep_predictions(
     def store(readings: DataFrame, batch: int) -> None:
         version, model = models.load_numbered()
         table.upsert(predict(model, readings).withColumn("model_version", F.lit(version)), batch)
-        lines = table.read_batch(batch).select(prediction_point(measurement).alias("point"))
+        scored = table.read_batch(batch)
+        lines = prediction_points(scored, table.read_sharing(scored, ["sent_at"], before=batch), measurement)
         write_points(lines, points or f"{job.folder}/points", f"batch-{batch}")
 
     features = decode_messages(messages, FEATURES).select("msg_offset", "sent_at", *FEATURES)

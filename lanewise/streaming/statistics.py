@@ -30,18 +30,17 @@ def speed_statistics(readings: DataFrame, windows: Windows = TEN_SECONDS) -> Dat
     )
 
 
-def _leaderboard(job: StreamJob, n: int) -> BatchHandler:
-    """Counts only grow, so the new leaders are among the last leaders and the pairs that just changed."""
-    table = job.table(TOP_VISITS)
+def new_leaders(leaders: DataFrame, changed: DataFrame, n: int) -> DataFrame:
+    """The top visits after a batch. Counts only grow, so they are among the last leaders and the changed pairs."""
     pair = ["start_time", "end_time", "location_id"]
+    contenders = leaders.select(*pair, "visited_count").union(changed.select(*pair, "count")).groupBy(*pair)
+    counts = contenders.agg(F.max("visited_count").alias("visited_count"))
+    return top_overall(counts, [F.desc("visited_count"), *pair], n)
 
-    def update(changed: DataFrame, batch: int) -> None:
-        leaders = table.read_batch(batch - 1).select(*pair, "visited_count")
-        contenders = leaders.union(changed.select(*pair, "count")).groupBy(*pair)
-        counts = contenders.agg(F.max("visited_count").alias("visited_count"))
-        table.upsert(top_overall(counts, [F.desc("visited_count"), *pair], n), batch)
 
-    return update
+def _leaderboard(job: StreamJob, n: int) -> BatchHandler:
+    table = job.table(TOP_VISITS)
+    return lambda changed, batch: table.upsert(new_leaders(table.read_batch(batch - 1), changed, n), batch)
 
 
 def keep_statistics(
@@ -50,13 +49,13 @@ def keep_statistics(
     """Keep the table `statistics` and, given `top`, also `top_visits` from the same pass over the messages."""
     readings = decode_messages(messages, ["location_id", "vehicle_speed"])
     followers = [_leaderboard(job, top)] if top else []
-    job.keep(STATISTICS, speed_statistics(readings, windows), *followers)
+    job.keep(STATISTICS, speed_statistics(readings, windows), *followers, window=windows.seconds, top=top or 0)
 
 
 def keep_top_visits(job: StreamJob, messages: DataFrame, windows: Windows = TEN_SECONDS, top: int = 3) -> None:
     """Keep only `top_visits`: the `top` pairs of location and window with the most messages so far."""
     counts = windows.by_location(decode_messages(messages, ["location_id"]), F.count("*").alias("count"))
-    job.start(TOP_VISITS.name, counts, _leaderboard(job, top))
+    job.start(TOP_VISITS.name, counts, _leaderboard(job, top), window=windows.seconds, top=top)
 
 
 def stream_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:

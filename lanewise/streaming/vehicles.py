@@ -7,13 +7,15 @@ from lanewise.operators.ranking import first_per_key
 from lanewise.plans.readings import decode_messages
 from lanewise.schemas import READING_COLUMNS, READING_KEY
 from lanewise.sinks.live_tables import LiveTable, TableSpec
-from lanewise.streaming.job import MESSAGE_DDL, StreamJob, replay_messages
+from lanewise.streaming.job import MESSAGE_DDL, SHORT_PERIOD, SNAPSHOT_BATCHES, StreamJob, replay_messages
 from lanewise.workspace import cached
 
 MESSAGE_COLUMNS = ("msg_offset", "sent_at", *READING_COLUMNS)
 
-UNIQUE_READINGS = TableSpec("unique_readings", MESSAGE_DDL, READING_KEY, "timestep_time", period_length=600)
-VEHICLE_STATES = TableSpec("vehicle_states", f"{MESSAGE_DDL}, message_count long", ("vehicle_id",))
+UNIQUE_READINGS = TableSpec("unique_readings", MESSAGE_DDL, READING_KEY, "timestep_time", SHORT_PERIOD)
+VEHICLE_STATES = TableSpec(
+    "vehicle_states", f"{MESSAGE_DDL}, message_count long", ("vehicle_id",), snapshot_every=SNAPSHOT_BATCHES
+)
 
 
 def keyed_readings(messages: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewise.plans.readings import decode_messages
 from lanewise.sinks.live_tables import TableSpec
-from lanewise.streaming.job import StreamJob, replay_messages
+from lanewise.streaming.job import SHORT_PERIOD, StreamJob, replay_messages
 from lanewise.workspace import cached
 
 VISITOR = ["vehicle_id", "location_id"]
@@ -20,6 +20,7 @@ VISITS = TableSpec(
     "avg_speed double, speed_count long",
     key=(*VISITOR, "last_seen"),
     clock="last_seen",
+    period_length=SHORT_PERIOD,
 )
 
 
@@ -64,10 +65,10 @@ def keep_visits(job: StreamJob, messages: DataFrame, pause_seconds: int = 30) ->
 
     def store(readings: DataFrame, batch: int) -> None:
         with cached(short_stays(readings, pause_seconds)) as stays:
-            earliest = stays.agg(F.unix_seconds(F.min("first_seen"))).first()[0]
-            if earliest is not None:
-                in_reach = table.read_since(earliest - pause_seconds, before=batch).join(stays, VISITOR, "semi")
-                table.replace(in_reach, join_stays(in_reach.unionByName(stays), pause_seconds), batch)
+            since = F.unix_seconds(F.min("first_seen")) - pause_seconds
+            recent = table.read_each_since(stays.groupBy("vehicle_id").agg(since.alias("since")), "vehicle_id", batch)
+            in_reach = recent.join(stays.select(*VISITOR), VISITOR, "semi")
+            table.replace(in_reach, join_stays(in_reach.unionByName(stays), pause_seconds), batch)
 
     readings = decode_messages(messages, [*VISITOR, "vehicle_speed"], filled=VISITOR)
     job.start(VISITS.name, readings.select(*VISITOR, "sent_at", "vehicle_speed"), store)

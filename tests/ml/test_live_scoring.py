@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lanewise import schemas
 from lanewise.ml.classifier import predict
@@ -16,7 +17,7 @@ from lanewise.sources.streams import stream_messages, stream_table
 from lanewise.sources.tables import load, table_path
 from lanewise.streaming import retraining, scoring
 from lanewise.streaming.job import StreamJob
-from tests.builders import write_parquet
+from tests.builders import at, frame, write_parquet
 from tests.compare import assert_same_rows, rows_of
 from tests.streaming.rough_runs import in_three, run_roughly
 
@@ -28,6 +29,20 @@ def run_on_messages(spark, keep, data_dir, folder, model_path) -> StreamJob:
     return run_roughly(spark, folder, {"messages": in_three(data_dir, "messages")}, start)
 
 
+def series_and_time(point: str) -> tuple[str, str]:
+    return point.partition(" ")[0], point.rpartition(" ")[2]
+
+
+def test_messages_of_one_instant_stay_apart_in_few_series(spark):
+    blank = frame(spark, [{"sent_at": at(0), "prediction": 0}], StructType.fromDDL(scoring.PREDICTIONS.columns))
+    scored = blank.withColumn("msg_offset", F.explode(F.sequence(F.lit(0), F.lit(69_999))))
+    first, second = scored.where("msg_offset < 500"), scored.where("msg_offset >= 500")
+    points = scoring.prediction_points(first, first.limit(0)).union(scoring.prediction_points(second, first))
+    places = {series_and_time(row.point) for row in points.collect()}
+    assert len(places) == 70_000 and len({series for series, _ in places}) <= 2 * scoring.SERIES
+    assert len({time[:-3] for _, time in places}) == 1
+
+
 def test_each_message_gets_its_batch_prediction_and_a_point_of_its_own(spark, training, awkward_dir, tmp_path):
     job = run_on_messages(spark, scoring.keep_predictions, awkward_dir, tmp_path, training.model_path)
     live = job.read(scoring.PREDICTIONS).drop("model_version")
@@ -36,7 +51,7 @@ def test_each_message_gets_its_batch_prediction_and_a_point_of_its_own(spark, tr
     assert_same_rows(live, batch.select(*live.columns))
 
     points = [row.point for row in read_points(spark, f"{job.folder}/points").collect()]
-    assert len(points) == len({point.split(" ")[0] for point in points}) == live.count()
+    assert len(points) == len(set(map(series_and_time, points))) == live.count()
     assert all("prediction=0i " in point or "prediction=1i " in point for point in points)
 
 

@@ -13,6 +13,7 @@ from lanewise.sources.streams import stream_messages, stream_table
 from lanewise.sources.tables import load
 from lanewise.streaming import alerts, crossings, feed, log_pairs, monitor, speeds, statistics, vehicles, visits
 from lanewise.streaming.job import StreamJob
+from lanewise.streaming.silences import SILENCES, keep_silences
 from tests.compare import assert_matches_sql
 from tests.streaming.rough_runs import in_three, run_roughly
 
@@ -92,3 +93,13 @@ def test_log_pairs(spark, awkward_dir, tmp_path):
 
     totals = run_roughly(spark, tmp_path, deliveries, start).read(log_pairs.LANE_EMISSIONS)
     assert_matches_sql(totals.drop("speed_count"), "stream_join_exports", awkward_dir)
+
+
+def test_silences(spark, awkward_dir, tmp_path):
+    deliveries = {table: in_three(awkward_dir, table) for table in ("messages", "trip_ends")}
+
+    def start(job):
+        keep_silences(job, *(stream_table(spark, str(tmp_path / table), schemas.TABLES[table]) for table in deliveries))
+
+    reports = run_roughly(spark, tmp_path, deliveries, start).read(SILENCES)
+    assert_matches_sql(reports, "stream_silent_vehicles", awkward_dir)

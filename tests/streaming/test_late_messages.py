@@ -10,8 +10,8 @@ import pytest
 
 from lanewise import schemas
 from lanewise.plans.windows import Windows
-from lanewise.sources.streams import EARLIEST, LATEST, stream_messages
-from lanewise.streaming import alerts, crossings, monitor, speeds, statistics, vehicles, visits
+from lanewise.sources.streams import EARLIEST, LATEST, stream_messages, stream_table
+from lanewise.streaming import alerts, crossings, monitor, silences, speeds, statistics, vehicles, visits
 from lanewise.streaming.job import STATE_SETTINGS, StreamJob
 from tests.builders import at, frame, message, write_parquet
 from tests.compare import assert_same_rows, rows_of
@@ -117,13 +117,49 @@ def test_the_wall_clock_monitor_ignores_record_times(deliver):
     assert totals == ["a", 2.0, 0.0, 1.0, None, 3, 1, 1, 0.0]
 
 
-def test_the_wall_clock_monitor_keeps_only_the_current_window_in_its_state(deliver):
+def test_the_wall_clock_monitor_reads_its_source_once_and_holds_no_state(deliver):
     keep = partial(monitor.keep_wall_clock_monitor, windows=Windows(seconds=1))
     deliver(keep, [message(0, 0, location_id="a")])
     time.sleep(1)
     job = deliver(keep, [message(1, 0, location_id="a")])
     assert job.read(monitor.AVG_DATA.spec).count() == 2
-    assert job.queries[0].lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    (query,) = job.queries
+    assert (query.lastProgress["numInputRows"], query.lastProgress["stateOperators"]) == (1, [])
+
+
+@pytest.mark.parametrize(
+    ("keep", "first", "others"),
+    [
+        (statistics.keep_statistics, None, [3]),
+        (statistics.keep_top_visits, 2, [1, 3]),
+        (monitor.keep_monitor, 2, [1, 3]),
+    ],
+)
+def test_a_ranking_is_not_resumed_with_another_length(deliver, keep, first, others):
+    deliver(partial(keep, top=first), [message(0, 0, location_id="a")])
+    for top in others:
+        with pytest.raises(ValueError, match=f"started with top={first or 0}"):
+            deliver(partial(keep, top=top), [])
+    deliver(partial(keep, top=first), [])
+
+
+def test_a_single_table_decodes_only_its_own_fields(spark):
+    job = mock.Mock()
+    monitor.keep_window_tables(job, frame(spark, [], schemas.MESSAGES), [monitor.VISITS_DATA])
+    assert set(job.start.call_args.args[1].columns) & set(schemas.READING_COLUMNS) == {"location_id"}
+
+
+def test_a_silence_is_reported_withdrawn_and_disproved(spark, deliver, tmp_path):
+    write_parquet(tmp_path / "ends" / "none.parquet", [], schemas.TRIP_ENDS)
+    keep = partial(silences.keep_silences, trip_ends=stream_table(spark, str(tmp_path / "ends"), schemas.TRIP_ENDS))
+
+    def reports(*messages):
+        return deliver(keep, messages).read(silences.SILENCES).select("last_seen", "back_at", "status")
+
+    assert reports(message(0, 0, vehicle_id="v"), message(1, 5)).isEmpty()
+    assert_same_rows(reports(message(2, 6)), [(at(0), None, "silent")])
+    assert_same_rows(reports(message(3, 9, vehicle_id="v")), [(at(0), at(9), "withdrawn")])
+    assert reports(message(4, 4, vehicle_id="v")).isEmpty()
 
 
 def test_tables_without_their_checkpoints_are_not_written_to(spark, deliver, tmp_path):

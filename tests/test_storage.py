@@ -16,7 +16,7 @@ from lanewise.sinks.tables import replace_csv, replace_table
 from lanewise.sources.tables import read_table
 from lanewise.workspace import new_folder, shared_folder
 from tests.builders import frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 
 GAUGES = TableSpec("gauges", "name string, second double, value int", ("name", "second"), "second", 10)
 
@@ -69,6 +69,15 @@ def test_lookups_open_only_the_periods_they_need(spark, gauges, tmp_path):
         assert all("/period=2/" in path for path in found.inputFiles())
 
 
+def test_a_straggler_reaches_back_alone_and_the_filter_reaches_the_files(spark, gauges, tmp_path):
+    table = LiveTable(spark, str(tmp_path), GAUGES)
+    table.upsert(gauges(*((name, second, 0) for name in "abc" for second in (1.0, 50.0))), 0)
+    found = table.read_each_since(spark.createDataFrame([("a", 0.0), ("b", 49.5)], "name string, since double"), "name")
+    assert_same_rows(found, [("a", 1.0, 0), ("a", 50.0, 0), ("b", 50.0, 0)])
+    assert "Or(And(EqualTo(name,a),GreaterThanOrEqual(second,0.0)),GreaterThanOrEqual(second,49.0))" in plan_of(found)
+    assert "LessThanOrEqual(second,1.0)" in plan_of(table.read_sharing(gauges(("a", 1.0, 0)), GAUGES.key))
+
+
 def test_replacing_writes_only_the_differences(spark, gauges, tmp_path):
     mirror = mock.Mock()
     table = LiveTable(spark, str(tmp_path), GAUGES, [mirror])
@@ -90,7 +99,7 @@ def test_compacting_keeps_the_rows_and_the_ability_to_resume(spark, gauges, tmp_
     table.compact()
     assert_same_rows(table.read(), now)
     assert_same_rows(table.read(before=5), before_last)
-    assert len(table.read().inputFiles()) < len(files) / 2
+    assert (len(files), len(table.read().inputFiles())) == (6, 3)
     table.upsert(gauges(("new", 1.0, 0)), 6)
     assert_same_rows(table.read(), [*now, ("new", 1.0, 0)])
 
