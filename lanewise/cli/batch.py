@@ -1,5 +1,7 @@
 """Commands for reports, data preparation, models and queries."""
 
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 
 from lanewise import schemas
@@ -14,7 +16,7 @@ from lanewise.cli.commands import (
 )
 from lanewise.functions.clock import Period
 from lanewise.functions.geo import HALF_SIDES, Area
-from lanewise.jobs import backfill, preparation, publish, reports
+from lanewise.jobs import backfill, preparation, publish, reports, xml_logs
 from lanewise.jobs.ingest import DeliveryTable
 from lanewise.jobs.merge import RevisedObservations
 from lanewise.jobs.running_report import RunningLaneReport
@@ -66,6 +68,12 @@ def split(spark: SparkSession, data_path: str, folder: str) -> None:
     splits.write_split(read_table(spark, data_path, schemas.LABELLED), folder)
 
 
+def train(spark: SparkSession, data_path: str, model_path: str) -> None:
+    """Train on 70% of a labelled table, store the model, and print its results on the rest."""
+    if not classifier.train_classifier(spark, data_path, model_path).first().train_rows:
+        raise ValueError("there are no usable labelled readings, so no model was stored")
+
+
 def tune(spark: SparkSession, data_path: str, model_path: str) -> None:
     """Cross-validate the classifier's tree depth and tree count, and store the best model."""
     tuning.tune(read_table(spark, data_path, schemas.LABELLED), model_path).show()
@@ -101,17 +109,20 @@ def _register_preparation(commands: Commands) -> None:
     upsert.add_argument("--start-from", help="observations to make the table's base first")
     upsert.add_argument("--export", help="also write the merged table here, by hour, for the reports")
 
+    commands.add("convert-xml", xml_logs.convert_logs, "motion_path", "emission_path", "folder")
     commands.add("combine", preparation.write_observations, "motion_path", "emission_path", "folder")
     commands.add("compact", preparation.write_compact, "path", "destination")
     commands.add("label", preparation.write_labelled, "path", "folder")
     commands.add("training-table", preparation.write_training_table, "motion_path", "emission_path", "destination")
-    commands.add("publish", publish.publish_readings, "path", "destination")
+    sender = commands.add("publish", publish.publish_readings, "path", "destination")
+    sender.add_argument("--start", type=datetime.fromisoformat, help="record time of the run's second 0, for a folder")
     add_token_option(commands.add("export-points", export_points, "path", "destination"))
 
 
 def _register_models(commands: Commands) -> None:
     commands.add("split", split, "data_path", "folder")
-    commands.add("train", classifier.train_classifier, "data_path", "model_path")
+    commands.add("train", train, "data_path", "model_path")
+    commands.add("export-model", classifier.export_classifier, "data_path", "export_path")
     commands.add("tune", tune, "data_path", "model_path")
     commands.add("score", classifier.score_readings, "model_path", "path", "destination")
 

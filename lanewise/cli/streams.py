@@ -1,9 +1,11 @@
 """Commands that run streaming jobs and read their tables."""
 
+import json
 from argparse import ArgumentParser
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,10 +29,13 @@ from lanewise.streaming import (
     crossings,
     feed,
     log_pairs,
+    mapped_tables,
     monitor,
     retraining,
     scoring,
+    silences,
     speeds,
+    standings,
     statistics,
     vehicles,
     visits,
@@ -43,7 +48,7 @@ LIVE_TABLES = {
         statistics.STATISTICS,
         statistics.TOP_VISITS,
         *(table.spec for table in monitor.MONITOR_TABLES),
-        monitor.STANDINGS,
+        standings.STANDINGS,
         monitor.SET_ASIDE,
         scoring.PREDICTIONS,
         scoring.POLLUTING_COUNTS,
@@ -62,6 +67,10 @@ LIVE_TABLES = {
         visits.VISITS,
         crossings.SIDES,
         crossings.CROSSINGS,
+        crossings.OCCUPANTS,
+        silences.SPELLS,
+        silences.SILENCES,
+        mapped_tables.LEADING_VISITS,
         alerts.SLOW_COUNTS,
         alerts.ALERTS,
         log_pairs.HALVES,
@@ -130,6 +139,24 @@ def compare_speeds(job: StreamJob, messages: DataFrame, history_path: str, windo
     speeds.keep_speed_ratios(job, messages, read_table(job.spark, history_path, schemas.LABELLED), windows)
 
 
+def watch_silences(job: StreamJob, messages: DataFrame, trip_ends_path: str, silence: int) -> None:
+    """Keep `silences`: the vehicles that stop sending before they have signed off in a folder of trip ends."""
+    silences.keep_silences(job, messages, stream_table(job.spark, trip_ends_path, schemas.TRIP_ENDS), silence)
+
+
+def feed_store(job: StreamJob, messages: DataFrame, store: str, mapping: str | None, windows: Windows) -> None:
+    """Deliver chosen results into existing tables of `cassandra:KEYSPACE` or a folder, under their own names."""
+    mappings = mapped_tables.DASHBOARD
+    if mapping:
+        mappings = [mapped_tables.TableMapping(**entry) for entry in json.loads(Path(mapping).read_text("utf-8"))]
+    scheme, _, keyspace = store.partition(":")
+    if scheme == "cassandra":
+        target = mapped_tables.through(cassandra(keyspace))
+    else:
+        target = mapped_tables.FolderStore(job.spark, store)
+    mapped_tables.keep_mapped_tables(job, messages, target, mappings, windows)
+
+
 def pair_logs(job: StreamJob, motion_path: str, emission_path: str) -> None:
     """Keep `lane_emissions` from the folders that the motion log and the emission log arrive in."""
     motion = stream_table(job.spark, motion_path, schemas.MOTION)
@@ -195,6 +222,12 @@ def register(commands: Commands) -> None:
     area.add_argument("x", type=float)
     area.add_argument("y", type=float)
     area.add_argument("size")
+    silent = _add_message_job(jobs, "silences", watch_silences)
+    silent.add_argument("trip_ends_path")
+    silent.add_argument("--silence", type=positive, default=5, help="seconds without a message that make a report")
+    mapped = _add_message_job(jobs, "mapped-tables", feed_store, TEN_SECONDS)
+    mapped.add_argument("store")
+    mapped.add_argument("--mapping", help='JSON file with a list of {"result", "table", "columns"} objects')
     _add_job(jobs, "pair-logs", pair_logs, "motion_path", "emission_path")
 
     table = commands.add("table", show_table, "folder")

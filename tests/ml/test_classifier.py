@@ -3,13 +3,17 @@
 import math
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from lanewise import schemas
+from lanewise.cli.main import main
 from lanewise.functions.nulls import all_filled
 from lanewise.functions.pollution import RAISED_FROM, pollution_score
 from lanewise.ml.classifier import (
     evaluate,
+    export_classifier,
     fit_classifier,
     is_usable,
     predict,
@@ -17,8 +21,8 @@ from lanewise.ml.classifier import (
     split_rows,
     train_classifier,
 )
-from lanewise.ml.features import FEATURES, index_locations
-from lanewise.ml.inspection import feature_importance
+from lanewise.ml.features import FEATURES, fit_trees, index_locations
+from lanewise.ml.inspection import classifier_threshold_curve, feature_importance
 from lanewise.ml.metrics import threshold_curve
 from lanewise.ml.store import ModelStore
 from lanewise.ml.tuning import correct_by_tree_count, tune
@@ -76,18 +80,58 @@ def test_the_model_numbers_locations_like_the_location_index(model, labelled):
 def test_as_many_locations_as_rows(spark):
     rows = [COMPLETE | {"location_id": "x" * n, "vehicle_co2": n, "pollution_index": n // 25} for n in range(50)]
     usable = frame(spark, rows, schemas.LABELLED)
-    assert evaluate(fit_classifier(usable, trees=1), usable).first().accuracy == 1
+    model = fit_classifier(usable, trees=1)
+    assert len(model.stages[0].labels) == 50
+    assert evaluate(model, usable).first().accuracy == 1
 
 
-def test_no_data_gives_a_harmless_model_but_never_replaces_one(spark, tmp_path):
+def test_each_of_many_locations_keeps_its_index_in_the_store(spark, tmp_path):
+    rows = [COMPLETE | {"location_id": str(n % 5000), "pollution_index": n % 2} for n in range(6000)]
+    usable = frame(spark, rows, schemas.LABELLED)
+    ModelStore(spark, str(tmp_path)).save(fit_classifier(usable, trees=1, max_depth=1))
+    indexed = ModelStore(spark, str(tmp_path)).load().transform(usable)
+    expected = index_locations(usable).where("location_id is not null").drop("row_count")
+    assert_same_rows(indexed.select("location_id", F.col("location_id_index").cast("int")).distinct(), expected)
+    with pytest.raises(ValueError, match="too many for a tree model"):
+        fit_trees(usable, GBTClassifier(), F.col("pollution_index"), [], ["location_id"], max_index_bytes=1000)
+
+
+def test_the_model_does_not_depend_on_how_the_table_is_stored(labelled):
+    models = (fit_classifier(split_rows(rows)[0], trees=2) for rows in (labelled, labelled.repartition(7)))
+    first, second = (model.stages[-1].toDebugString.partition("\n")[2] for model in models)
+    assert first == second
+
+
+def test_no_data_gives_a_report_but_no_model_and_never_replaces_one(spark, model, tmp_path):
     data, model_path = write_parquet(tmp_path / "data.parquet", [{}], schemas.LABELLED), str(tmp_path / "model")
     assert_same_rows(train_classifier(spark, data, model_path), [(0, 1, 0, 0, 0, 0, 0, 0, None, None, None)])
-    reading = frame(spark, [COMPLETE], schemas.READING)
-    assert predict(ModelStore(spark, model_path).load(), reading).first().prediction == 0
+    with pytest.raises(SystemExit, match="no model was stored"):
+        main(["train", data, model_path])
+    assert export_classifier(spark, data, model_path).isEmpty() and not (tmp_path / "model").exists()
+    ModelStore(spark, model_path).save(model)
     with pytest.raises(ValueError, match="no usable"):
         train_classifier(spark, data, model_path)
 
 
+def test_an_export_scores_plain_columns_like_the_trained_model(spark, sample_dir, training, tmp_path):
+    data, path = table_path(sample_dir, "labelled_readings"), str(tmp_path / "export")
+    rows = export_classifier(spark, data, path).collect()
+    assert len(rows) == training.report.usable_rows
+    assert sum(row.split == "train" for row in rows) == training.report.train_rows
+    assert {(row.prediction, row.exported_prediction) for row in rows} == {(0, 0), (1, 1)}
+    plain = frame(spark, [COMPLETE], schemas.READING).select(*FEATURES)
+    assert PipelineModel.load(path).transform(plain).first().prediction == 0
+    with pytest.raises(ValueError, match="exists"):
+        export_classifier(spark, data, path)
+
+
+def test_the_curve_of_the_sample_table_has_every_threshold(spark, sample_dir, training):
+    curve, report = classifier_threshold_curve(spark, sample_dir).orderBy("threshold_pct").collect(), training.report
+    assert [(row.threshold_pct, row.usable_rows) for row in curve] == [(5 * n, report.usable_rows) for n in range(21)]
+    assert (curve[0].tp + curve[0].fp, curve[10].tp, curve[10].fp) == (report.test_rows, report.tp, report.fp)
+    assert all(low.tp >= high.tp and low.fp >= high.fp for low, high in zip(curve, curve[1:]))
+
+
 def test_a_pipeline_saved_by_other_code_is_loaded_and_can_be_replaced(spark, model, tmp_path):
     store = ModelStore(spark, str(tmp_path / "model"))
     with pytest.raises(FileNotFoundError):
@@ -121,7 +165,8 @@ def test_the_first_trees_of_a_model_equal_a_smaller_model(model, training, label
 
 
 def test_tuning_stores_the_best_setting(spark, labelled, training, rule_accuracy, tmp_path):
-    scores = tune(labelled, str(tmp_path), depths=(1, 3), tree_counts=(1, 3)).collect()
+    scores = tune(labelled, str(tmp_path)).collect()
+    assert sorted(row[:2] for row in scores) == [(3, 10), (3, 20), (5, 10), (5, 20)]
     (best,) = [row for row in scores if row.best]
     assert [row.rows_scored for row in scores] == [training.report.usable_rows] * 4
     assert best == min(scores, key=lambda row: (-row.correct, row.trees, row.max_depth))

@@ -36,7 +36,7 @@ def test_from_the_raw_logs_to_live_statistics(spark, sample_dir, tmp_path, capsy
     assert "Busiest lane of each hour" in run("report @wide/observations 3")
     assert "between seconds 300 and 7500" in run("report @wide/observations 1 21.9 43.32 ENORMOUS 300 7200")
     run("compact @wide/observations @compact")
-    run("publish @compact @topic")
+    run("publish @compact @topic --start 2025-03-10T09:00")
     assert "top_visits" in run("stream statistics @topic @live --once --window 60 --top 2 --console")
     assert "visited_count" in run("table @live top_visits")
 
@@ -45,6 +45,7 @@ def test_from_the_raw_logs_to_live_statistics(spark, sample_dir, tmp_path, capsy
     observations = read_table(spark, str(tmp_path / "wide/observations"), schemas.OBSERVATIONS)
     assert sum(window["count"] for window in windows) == observations.count()
     assert {(window.end_time - window.start_time).seconds for window in windows} == {60}
+    assert len({window.start_time for window in windows}) > 10
     assert job.read(TOP_VISITS).count() == 2
 
 
@@ -58,13 +59,18 @@ def test_a_mistyped_job_folder_is_an_error_and_not_an_empty_table(spark, tmp_pat
         main(["table", str(tmp_path / "mistyped"), "statistics"])
 
 
-EXTRA_STREAM_ARGUMENTS = {"speed-ratios": ["{data}/labelled_readings.parquet"], "crossings": ["21.9", "43.3", "LARGE"]}
+EXTRA_STREAM_ARGUMENTS = {
+    "speed-ratios": ["{data}/labelled_readings.parquet"],
+    "crossings": ["21.9", "43.3", "LARGE"],
+    "silences": ["{data}/trip_ends.parquet"],
+    "mapped-tables": ["cassandra:traffic"],
+}
 
 
 @pytest.mark.parametrize(
     "name",
     "top-visits monitor wall-clock-monitor archive feed-health extreme-vehicles sliding-speeds speed-ratios "
-    "vehicle-counts alerts deduplicate vehicle-states visits crossings".split(),
+    "vehicle-counts alerts deduplicate vehicle-states visits crossings silences mapped-tables".split(),
 )
 def test_each_stream_command_builds_its_queries(spark, sample_dir, tmp_path, name):
     extra = [argument.format(data=sample_dir) for argument in EXTRA_STREAM_ARGUMENTS.get(name, [])]
