@@ -17,8 +17,8 @@ from lanewise.llm.pii.examples import invented_examples
 from lanewise.llm.pii.redaction import redact_personal_data
 from lanewise.workspace import store
 
-# A document stays if one language holds at least this share of its words, which any mix of two languages does.
-LEAST_LANGUAGE_SHARE = 0.4
+# A document stays if one language holds at least this share of its words.
+LEAST_LANGUAGE_SHARE = 0.5
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
