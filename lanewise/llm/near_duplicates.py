@@ -92,24 +92,28 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 
 
 def _list_entries(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """`(node, sketch, lists)`: the inverted lists `(holders, value, leader)` that each node enters.
+    """`(node, sketch, lists)`: the inverted lists `(holders, list, leader)` that each node enters.
 
     With all values ordered by their number of holders, two sketches that share `least_overlap` values share one
-    before the last `least_overlap - 1` of either. Values with one holder come first and need no list.
+    before the last `least_overlap - 1` of either. Values with one holder come first and need no list. A list is
+    named by a hash of its holders, so the many values that the same documents share make only one.
     """
     postings = nodes.select("node", F.explode("sketch").alias("value"))
-    leader = F.when(F.count("*") > similarity.list_nodes, F.min("node"))
-    shared = postings.groupBy("value").agg(F.count("*").alias("holders"), leader.alias("leader")).where("holders > 1")
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "value", "leader")))
+    lists = postings.groupBy("value").agg(
+        F.count("*").alias("holders"),
+        F.xxhash64(F.count("*"), F.min("node"), F.bit_xor(F.hash("node"))).alias("list"),
+        F.when(F.count("*") > similarity.list_nodes, F.min("node")).alias("leader"),
+    )
+    shared, by_rarity = lists.where("holders > 1"), F.sort_array(F.collect_list(F.struct("holders", "list", "leader")))
     # A node's values are scattered over all tasks, so gathering them before the shuffle would only add weight.
     by_node = join_summary(postings, shared, "value", "holders", ["node"]).repartition("node")
     ranked = by_node.groupBy("node").agg(by_rarity.alias("lists"))
 
     entered = F.greatest(F.size("lists") - similarity.least_overlap(F.col("n_shingles")) + 1, F.lit(0))
     # Rounding to 32 bits keeps the order of the values, which is all that an estimate needs, at half the size.
-    entries = ranked.join(nodes, "node").select(
-        "node", F.col("sketch").cast("array<float>"), F.slice("lists", 1, entered.cast("int")).alias("lists")
-    )
+    sketch = F.col("sketch").cast("array<float>")
+    rarest = F.array_distinct(F.slice("lists", 1, entered.cast("int")))
+    entries = ranked.join(nodes, "node").select("node", sketch, rarest.alias("lists"))
     return store(entries.where(F.size("lists") > 0))
 
 
@@ -136,7 +140,7 @@ def _cells(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, offsets in _whole_groups(batches, "value"):
+        for batch, offsets in _whole_groups(batches, "list"):
             bounds = offsets_of(batch["sketch"].value_lengths().to_numpy())
             sketches = np.full((len(batch), similarity.sketch_size), np.inf, dtype=np.float32)
             rows = owners(bounds)
@@ -149,7 +153,7 @@ def _cells(entries: DataFrame, similarity: Similarity) -> DataFrame:
                 yield pa.record_batch({"cell": batch["node"].take(roots[members]), "node": batch["node"].take(members)})
 
     postings = entries.select("node", "sketch", F.inline("lists"))
-    short = _in_groups(postings.where("leader is null").select("value", "node", "sketch"), "value")
+    short = _in_groups(postings.where("leader is null").select("list", "node", "sketch"), "list")
     long = postings.where("leader is not null").select(F.col("leader").alias("cell"), "node")
     return short.mapInArrow(suspects, "cell long, node long").union(long).distinct()
 
