@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from lanewise.llm.arrays import merge_spans, offsets_of, owner_at, ranges, run_offsets
 from lanewise.llm.columns import SPANS, add_columns, row_key, shuffle_width, unused_name
 from lanewise.llm.fragments import Tier, expansion, fragments_of, without_third_copies
-from lanewise.llm.suffix_arrays import have_long_match
+from lanewise.llm.suffix_arrays import have_long_match, prefixes_of
 from lanewise.llm.texts import flat_bytes
 from lanewise.workspace import store
 
@@ -120,20 +120,31 @@ def _whole_fragments(fragments: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _matches(fragments: pa.RecordBatch, length: int, anchor_bytes: int, batch_size: int) -> pa.RecordBatch:
-    """The spans of the windows that occur twice among a shard's fragments.
+    """Spans that cover the windows which occur twice among a shard's fragments.
 
-    Equal windows have equal anchors. So a sparse family over the suffixes at the anchors comes first, and only
-    fragments with a match there enter the full family with all their suffixes.
+    Three families of suffix arrays, each denser than the one before, index only what is still in doubt.
     """
     text, offsets = flat_bytes(fragments["bytes"])
-    suspect = have_long_match(text, offsets[:-1] + fragments["anchor"].to_numpy(), anchor_bytes, batch_size)
-    windows = ranges(offsets[:-1][suspect], np.diff(offsets)[suspect] - length + 1).astype(np.int32)
+    sizes, anchors = np.diff(offsets), offsets[:-1] + fragments["anchor"].to_numpy()
+
+    # Equal windows have equal anchors, so a fragment whose anchor has no match holds no repeat.
+    suspects = np.flatnonzero(have_long_match(text, anchors, anchor_bytes, batch_size))
+
+    # A fragment is shorter than two windows, so it goes as a whole if its first and its last one have a match.
+    outermost, first_and_last = np.unique([offsets[suspects], offsets[suspects + 1] - length], return_inverse=True)
+    whole = have_long_match(text, outermost, length, batch_size)[first_and_last].all(axis=0)
+
+    # The others are indexed with all their suffixes, together with the fragments that they could match.
+    spelled = prefixes_of(text, anchor_bytes)[anchors[suspects]]
+    doubtful = suspects[np.isin(spelled, spelled[~whole])]
+    windows = ranges(offsets[doubtful], sizes[doubtful] - length + 1).astype(np.int32)
     repeated = windows[have_long_match(text, windows, length, batch_size)]
 
     runs = run_offsets(repeated - np.arange(len(repeated), dtype=np.int32))
-    rows = owner_at(offsets, repeated[runs[:-1]])
-    starts = fragments["start"].to_numpy()[rows] + repeated[runs[:-1]] - offsets[rows]
-    ends = starts + np.diff(runs) + length - 1
+    positions = np.concatenate([offsets[suspects[whole]], repeated[runs[:-1]]])
+    rows = owner_at(offsets, positions)
+    starts = fragments["start"].to_numpy()[rows] + positions - offsets[rows]
+    ends = starts + np.concatenate([sizes[suspects[whole]], np.diff(runs) + length - 1])
     return pa.record_batch({"key": fragments["key"].take(rows), "start": starts, "end": ends})
 
 

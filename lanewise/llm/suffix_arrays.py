@@ -9,6 +9,11 @@ import numpy as np
 SUFFIXES_PER_STEP = 1 << 14
 
 
+def prefixes_of(text: np.ndarray, depth: int) -> np.ndarray:
+    """A view whose entry `i` is the first `depth` bytes of the suffix at `i`."""
+    return np.ndarray(max(len(text) - depth + 1, 0), f"S{depth}", text, strides=(1,))
+
+
 class SuffixFamily:
     """Finds the suffixes of a text that agree with another one in their first `depth` bytes.
 
@@ -19,7 +24,7 @@ class SuffixFamily:
     """
 
     def __init__(self, text: np.ndarray, depth: int):
-        self._prefixes = np.ndarray(max(len(text) - depth + 1, 0), f"S{depth}", text, strides=(1,))
+        self._prefixes = prefixes_of(text, depth)
         self.levels: dict[int, np.ndarray] = {}
         self.matched = np.zeros(len(text), dtype=bool)
 
