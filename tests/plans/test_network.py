@@ -2,11 +2,12 @@
 
 import pytest
 
-from lanewise.plans.network import fastest_routes, quickest_routes
+from lanewise.plans.network import fastest_routes, network_components, quickest_routes, rank_roads
 from lanewise.sql_text import sql_text
 from tests import brute_force
 from tests.builders import frame, seen
 from tests.compare import assert_same_rows, database
+from tests.plans.cases import drive, twice
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -35,3 +36,14 @@ def test_routes_from_a_chosen_road_follow_only_observed_moves(spark):
     track = [(0, "a_0"), (1, "b_0"), (2, "b_1"), (3, "c_0"), (9, "beyond a gap_0")]
     observations = frame(spark, [seen("v", second, lane=lane) for second, lane in track])
     assert_same_rows(quickest_routes(observations, source="b"), [("b", 0.0, None), ("c", 2.0, "b")])
+
+
+def test_moves_connect_roads_in_either_direction_and_gaps_do_not(spark):
+    pieces = network_components(twice(spark, drive("u", "b a") + drive("v", "c c a - d")))
+    assert_same_rows(pieces, [("a", "a", 3, 5), ("b", "a", 3, 5), ("c", "a", 3, 5), ("d", "d", 1, 1)])
+
+
+def test_importance_follows_the_moves_and_dead_ends_share_theirs_evenly(spark):
+    ranked = rank_roads(twice(spark, drive("u", "a b") + drive("v", "a b") + drive("w", "a c")), iterations=1)
+    received_ninths = [("a", 0, 3, 2), ("b", 2, 0, 4), ("c", 1, 0, 3)]
+    assert_same_rows(ranked, [(*road, 0.05 + 0.85 * ninths / 9) for *road, ninths in received_ninths])
