@@ -2,10 +2,11 @@
 
 import inspect
 from argparse import ArgumentParser, ArgumentTypeError
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from lanewise.session import open_session
 from lanewise.sinks.points import HttpSender, Sender
 from lanewise.sinks.tables import replace_table
 
@@ -36,6 +37,15 @@ class Commands:
         return Commands(self._choices.add_parser(name, help=description, description=description))
 
 
+def run_command(parser: ArgumentParser, argv: Sequence[str] | None) -> None:
+    """Run the one of the parser's `Commands` that is asked for. Bad arguments are refused before a session starts."""
+    arguments = vars(parser.parse_args(argv))
+    try:
+        arguments.pop("run")(open_session(), **arguments)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"{parser.prog}: {error}") from error
+
+
 def positive(text: str) -> int:
     """An argument type for whole numbers from 1."""
     if int(text) < 1:

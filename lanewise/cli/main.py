@@ -4,8 +4,7 @@ from argparse import ArgumentParser
 from collections.abc import Sequence
 
 from lanewise.cli import batch, streams
-from lanewise.cli.commands import Commands
-from lanewise.session import open_session
+from lanewise.cli.commands import Commands, run_command
 
 
 def build_parser() -> ArgumentParser:
@@ -18,9 +17,5 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Bad arguments are refused before a session is started."""
-    arguments = vars(build_parser().parse_args(argv))
-    try:
-        arguments.pop("run")(open_session(), **arguments)
-    except (FileNotFoundError, ValueError) as error:
-        raise SystemExit(f"lanewise: {error}") from error
+    """Run one command."""
+    run_command(build_parser(), argv)
