@@ -1,5 +1,6 @@
 """Working space in the cluster's shared folder, for intermediate results that must outlive an executor."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +13,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def _local_folder() -> str:
+    """A new temporary folder that lasts as long as this process."""
+    own = tempfile.TemporaryDirectory(prefix="lanewise-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    return own.name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unnamed."""
     context = spark.sparkContext
@@ -19,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="lanewise-")
+        folder = _local_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
