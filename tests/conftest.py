@@ -14,7 +14,8 @@ from tests.settings import LIKE_A_CLUSTER, session_settings
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "6g",
