@@ -27,6 +27,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def beside_text(docs: DataFrame) -> DataFrame:
+    """`(text, row)`, so that the columns which an operator adds can't replace any of the document's own."""
+    return docs.select("text", F.struct("*").alias("row"))
+
+
 def row_key() -> Column:
     """96 bits that tell documents apart even where ids are null or repeated. Equal rows share theirs."""
     return F.struct(F.hash("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash"))

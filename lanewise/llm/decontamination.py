@@ -1,9 +1,11 @@
 """Finding passages of evaluation sets in training documents, by Wu-Manber search over words.
 
-The benchmark's windows travel to the documents, so the corpus is scanned and never shuffled.
+The benchmark's windows travel to the documents, so the corpus is searched where it lies.
 """
 
 import math
+from collections.abc import Iterable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import merge_spans, offsets_of, owner_at, ranges
-from lanewise.llm.columns import SPANS, add_columns, unused_name
+from lanewise.llm.columns import SPANS, add_columns, beside_text, unused_name
 from lanewise.llm.texts import folding, split_words
 from lanewise.llm.wu_manber import WuManber
+from lanewise.operators.hot_keys import join_summary
 from lanewise.workspace import store
 
 # Words are made of ASCII letters and digits, and of all characters beyond ASCII.
 WORDS = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 
+FINDINGS = f"n_words long, hits {SPANS}, item_ids array<string>"
+
 
 def _grouped(groups: np.ndarray, values: np.ndarray, group_count: int) -> pa.ListArray:
     """For each group from 0 to `group_count`, its different values. Both are numbers below 2**31."""
@@ -81,6 +86,23 @@ def _runs_per_text(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray, text_
     return pa.ListArray.from_arrays(offsets_of(np.bincount(starts >> 32, minlength=text_count)), runs)
 
 
+def _with_findings(docs: DataFrame, indexes: Iterable[BenchmarkIndex], name: str) -> DataFrame:
+    """Add the struct `(hits, item_ids)` of all the indexes, or null. Each takes one scan, and stores only its hits."""
+    digest, copies, source = (unused_name(docs, column) for column in ("digest", "copies", "source"))
+    text_digest = F.unhex(F.sha2("text", 256))
+
+    def scan(index: BenchmarkIndex) -> DataFrame:
+        searched = add_columns(docs.select("text"), [F.col("text"), F.array().cast(SPANS)], index.search, FINDINGS)
+        by_text = searched.where("size(hits) > 0").groupBy(text_digest.alias(digest), "hits", "item_ids")
+        return store(by_text.count())
+
+    joined = F.struct(*(F.flatten(F.collect_list(column)).alias(column) for column in ("hits", "item_ids")))
+    scans = reduce(DataFrame.union, map(scan, indexes))
+    findings = scans.groupBy(digest).agg(joined.alias(name), F.max("count").alias(copies))
+    keyed = docs.withColumns({digest: text_digest, source: F.spark_partition_id()})
+    return join_summary(keyed, findings, digest, copies, [source], "left").drop(digest, copies, source)
+
+
 def mark_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, index_bytes: int = 4 << 20
 ) -> DataFrame:
@@ -94,18 +116,29 @@ def mark_contamination(
     aren't listed. An empty benchmark marks nothing.
 
     The benchmark's size is measured first. One of more than `index_bytes` is divided into parts of about that
-    size, each with its own pass over the documents, so memory doesn't grow with it.
+    size, each with its own scan of the texts, so memory doesn't grow with it. The hits of the earlier parts are
+    joined to the documents before the last scan; the corpus itself is never stored.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / index_bytes)
-    found = unused_name(docs, "found")
-    marked = docs.withColumns({"hits": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
-    for part in range(parts):
-        index = BenchmarkIndex(items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow(), window)
-        schema = f"n_words long, hits {SPANS}, {found} array<string>"
-        marked = add_columns(store(marked) if part else marked, [F.col("text"), F.col("hits")], index.search, schema)
-        item_ids = F.sort_array(F.array_union("item_ids", F.array_compact(found)))
-        marked = marked.withColumn("item_ids", item_ids).drop(found)
-
-    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
-    return marked.withColumns({"n_hit": n_hit, "contaminated": F.size("hits") > 0})
+
+    def index(part: int) -> BenchmarkIndex:
+        return BenchmarkIndex(items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow(), window)
+
+    earlier = unused_name(docs, "earlier")
+    hits, item_ids = F.array().cast(SPANS), F.array().cast("array<string>")
+    if parts > 1:
+        docs = _with_findings(docs, map(index, range(1, parts)), earlier)
+        hits, item_ids = F.coalesce(F.col(earlier)["hits"], hits), F.coalesce(F.col(earlier)["item_ids"], item_ids)
+    marked = add_columns(docs, [F.col("text"), hits], index(0).search, FINDINGS)
+    totals = {
+        "item_ids": F.sort_array(F.array_compact(F.array_union("item_ids", item_ids))),
+        "n_hit": F.aggregate("hits", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"]),
+        "contaminated": F.size("hits") > 0,
+    }
+    return marked.withColumns(totals).drop(earlier)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows in which `mark_contamination` finds nothing, with their own columns."""
+    return mark_contamination(beside_text(docs), benchmark, window).where("not contaminated").select("row.*")

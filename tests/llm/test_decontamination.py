@@ -9,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lanewise.llm import decontamination
 from lanewise.llm.decontamination import mark_contamination
 from lanewise.llm.queries import benchmark_overlap
 from lanewise.llm.wu_manber import WuManber
+from lanewise.workspace import store
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpora import ODD_DOCUMENTS, assert_own_columns_kept, documents, prose, sample_rows, table, with_clashes
 
@@ -87,6 +89,17 @@ def test_empty_tables_and_clashing_columns(spark):
     assert plan_of(marked.where("contaminated")).count(") ArrowEvalPython") == 1
 
 
+def test_a_benchmark_in_parts_stores_hits_and_not_the_corpus(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(decontamination, "store", lambda rows: stored.append(store(rows)) or stored[-1])
+    items = [(number, prose(number, 12)) for number in range(6)]
+    rows = [(1, " ".join(text for _, text in items))] * 20 + [(number, prose(number, 30)) for number in range(10, 30)]
+    marked = mark_contamination(with_clashes(documents(spark, rows)), benchmark(spark, items), index_bytes=150)
+    assert_same_rows(marked.select("doc_id", "n_words", "n_hit", "item_ids"), brute_force(rows, items))
+    assert_own_columns_kept(marked.first(), "hits")
+    assert stored and all("text" not in hits.columns and hits.count() <= 1 for hits in stored)
+
+
 def test_the_query_on_the_sample_tables(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     expected = [
