@@ -7,8 +7,9 @@ the last return the columns of `docs`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.llm.columns import beside_text
 from lanewise.llm.corpus import PIECE_VOCABULARY, read_corpus_table, vocabulary_path
-from lanewise.llm.decontamination import mark_contamination
+from lanewise.llm.decontamination import drop_contaminated
 from lanewise.llm.language import fit_language_model, identify_languages
 from lanewise.llm.near_duplicates import Similarity, drop_near_duplicates
 from lanewise.llm.pieces import encode_pieces
@@ -21,17 +22,12 @@ from lanewise.workspace import store
 LEAST_LANGUAGE_SHARE = 0.5
 
 
-def _beside_text(docs: DataFrame) -> DataFrame:
-    """`(text, row)`, so that the columns which an operator adds can't replace any of the document's own."""
-    return docs.select("text", F.struct("*").alias("row"))
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those that no language learned from the `lang` labels prevails in.
 
     If no document has a label, no language is known and all go.
     """
-    identified = identify_languages(_beside_text(docs), fit_language_model(docs))
+    identified = identify_languages(beside_text(docs), fit_language_model(docs))
     return identified.where(F.col("score") >= LEAST_LANGUAGE_SHARE).select("row.*")
 
 
@@ -40,10 +36,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark", "item_id", "text")
-    return mark_contamination(_beside_text(docs), benchmark, window=10).where("not contaminated").select("row.*")
+    return drop_contaminated(docs, benchmark, window=10)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +56,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("language_id", keep_known_languages),
     ("near_dedup", keep_one_of_each_group),
-    ("decontamination", drop_contaminated),
+    ("decontamination", keep_uncontaminated),
     ("pii", redact),
     ("sentencepiece", encode),
 ]
