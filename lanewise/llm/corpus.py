@@ -13,7 +13,10 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Some columns of the table `<data_dir>/<name>.parquet`, divided among all cores even if it is small."""
     path = table_path(data_dir, name)
-    return spread_if_small(spark.read.parquet(path).select(*columns), path)
+    rows = spark.read.parquet(path).select(*columns)
+    spread = spread_if_small(rows, path)
+    # A shuffle delivers rows in any order, and a task that is repeated must see them as its first attempt did.
+    return rows if spread is rows else spread.sortWithinPartitions(*columns)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
