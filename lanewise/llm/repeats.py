@@ -6,11 +6,13 @@ and the matches travel back to their documents as spans. Hashes only choose shar
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,6 +34,8 @@ MOST_TASKS = 100_000
 
 # The fragments that a task gathers before it compresses them into one parcel per shard.
 PARCEL_BUFFER_BYTES = 32 << 20
+# The most parcels that a buffer is divided into. Any smaller, they would be more wrapping than content.
+FAN_OUT = 8192
 
 
 def _fragments(batches: Iterable[pa.RecordBatch], length: int, tiers: Sequence[Tier]) -> Iterator[pa.RecordBatch]:
@@ -73,14 +77,18 @@ def plan_shards(texts: DataFrame, length: int, shard_bytes: int) -> list[Tier]:
     return tiers
 
 
-def _pack(fragments: pa.RecordBatch, shard_count: int) -> pa.RecordBatch:
-    """One compressed parcel per shard, which takes half the room of a row per fragment."""
+def _pack(fragments: pa.RecordBatch, shard_count: int, stride: int) -> pa.RecordBatch:
+    """One compressed parcel per `stride` neighbouring shards, which takes half the room of a row per fragment.
+
+    Each task addresses another of those shards, so that they share the work of passing the fragments on.
+    """
     # Fragments without bytes are only passed on, so any shard will do.
     anywhere = fragments["key"].field("id_hash").to_numpy() % shard_count
     shards = np.where(fragments["bytes"].is_valid(), fragments["shard"], anywhere)
+    shards = shards - shards % stride + TaskContext.get().partitionId() % stride
     order = np.argsort(shards, kind="stable")
     edges = run_offsets(shards[order])
-    content, parcels = fragments.drop_columns("shard"), []
+    content, parcels = fragments.drop_columns("shard") if stride == 1 else fragments, []
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for low, high in zip(edges, edges[1:]):
         sink = pa.BufferOutputStream()
@@ -90,21 +98,43 @@ def _pack(fragments: pa.RecordBatch, shard_count: int) -> pa.RecordBatch:
     return pa.record_batch({"shard": shards[order[edges[:-1]]], "parcel": pa.array(parcels, pa.binary())})
 
 
-def _parcels(texts: DataFrame, length: int, tiers: Sequence[Tier]) -> DataFrame:
-    shard_count = tiers[-1].shards.stop
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for parcel in batch["parcel"]:
+            yield pa.ipc.open_stream(parcel.as_buffer()).read_next_batch()
+
+
+def _hop(rows: DataFrame, fragments_in: Callable[..., Iterator], shard_count: int, stride: int) -> DataFrame:
+    """Shuffle the fragments in `rows` to within `stride` of their shards."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_bytes = [], 0
-        for fragments in _fragments(batches, length, tiers):
+        for fragments in fragments_in(batches):
             held.append(fragments)
             held_bytes += fragments.get_total_buffer_size()
             if held_bytes >= PARCEL_BUFFER_BYTES:
-                yield _pack(pa.concat_batches(held), shard_count)
+                yield _pack(pa.concat_batches(held), shard_count, stride)
                 held, held_bytes = [], 0
         if held:
-            yield _pack(pa.concat_batches(held), shard_count)
+            yield _pack(pa.concat_batches(held), shard_count, stride)
 
-    return texts.mapInArrow(deal, "shard int, parcel binary").repartitionById(min(shard_count, MOST_TASKS), "shard")
+    return rows.mapInArrow(deal, "shard int, parcel binary").repartitionById(min(shard_count, MOST_TASKS), "shard")
+
+
+def strides(shard_count: int) -> list[int]:
+    """How near to their shards fragments are after each of the fewest hops that keep to `FAN_OUT`."""
+    hops = max(1, math.ceil(math.log(shard_count, FAN_OUT)))
+    branches = math.ceil(shard_count ** (1 / hops))
+    return [branches**remaining for remaining in reversed(range(hops))]
+
+
+def _parcels(texts: DataFrame, length: int, tiers: Sequence[Tier]) -> DataFrame:
+    shard_count = tiers[-1].shards.stop
+    first, *further = strides(shard_count)
+    parcels = _hop(texts, partial(_fragments, length=length, tiers=tiers), shard_count, first)
+    for stride in further:
+        parcels = _hop(parcels.sortWithinPartitions("shard"), _unpack, shard_count, stride)
+    return parcels
 
 
 def _whole_fragments(fragments: pa.RecordBatch) -> pa.RecordBatch:
@@ -155,9 +185,8 @@ def _repeated_spans(docs: DataFrame, length: int, shard_bytes: int, batch_size:
     tiers = plan_shards(texts, length, shard_bytes)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = (parcel.as_buffer() for batch in batches for parcel in batch["parcel"])
         held = []
-        for fragments in without_third_copies(pa.ipc.open_stream(parcel).read_next_batch() for parcel in parcels):
+        for fragments in without_third_copies(_unpack(batches)):
             held.append(fragments.filter(fragments["bytes"].is_valid()))
             if fragments["bytes"].null_count:
                 yield _whole_fragments(fragments.filter(fragments["bytes"].is_null()))
@@ -196,7 +225,8 @@ def remove_repeats(
     an id, or have none, are still separate documents, and long texts are spread over the shards like any other.
 
     `shard_bytes` bounds a task's memory, and `batch_size` is the number of suffixes in the smallest level of
-    the index. Neither changes the result.
+    the index. Neither changes the result. To survive a lost executor, a partition of `docs` must give its rows in
+    the same order when it is read again, as a stored table does.
     """
     if length < 2:
         raise ValueError("a repeat must be at least 2 bytes long")

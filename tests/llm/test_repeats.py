@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.llm import suffix_arrays
+from lanewise.llm import repeats, suffix_arrays
 from lanewise.llm.columns import row_key
 from lanewise.llm.queries import repeated_passages
 from lanewise.llm.repeats import plan_shards, remove_repeats
@@ -86,6 +86,17 @@ def test_a_line_in_every_document_is_divided_among_finer_shards(spark):
     assert_exact(spark, [*rows, rows[0], rows[1]], 100, shard_bytes=6000, batch_size=64)
 
 
+def test_the_number_of_hops_grows_with_the_logarithm_of_the_shards():
+    assert [repeats.strides(shards) for shards in (1, 8192, 8193, 25_000_000)] == [[1], [1], [91, 1], [5000, 1]]
+
+
+def test_fragments_reach_their_shards_over_several_hops(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "FAN_OUT", 4)
+    monkeypatch.setattr(repeats, "MOST_TASKS", 7)
+    rows = [(number, f"{prose(number, 30)} {prose(1000 + number % 45, 40)} {prose(2000, 40)}") for number in range(60)]
+    assert_exact(spark, rows, 200, shard_bytes=4000)
+
+
 def test_empty_table_and_clashing_columns(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
     (row,) = remove_repeats(with_clashes(documents(spark, [(1, "a" * 300)]))).collect()
