@@ -2,7 +2,8 @@
 
 One page can mislead: a short article loses to a long legal notice. But the pages of a host share a template,
 so each page nominates the path of its best container, Spark counts the votes, and a second pass extracts
-every page at the paths that won.
+every page at the paths that won. The same count exposes the notices inside those containers: boxes that say
+the same whatever the article.
 """
 
 import pyarrow as pa
@@ -16,6 +17,10 @@ from lanewise.operators.hot_keys import join_summary
 from lanewise.operators.ranking import top_per_key
 from lanewise.workspace import store
 
+# A box is a notice if, on average, each of its wordings stands in this many different articles.
+ARTICLES_PER_WORDING = 5
+NOMINATION = "path string, text_hash long, boxes array<struct<step: string, wording: long>>"
+
 
 def _host() -> Column:
     """The host of the `url` in lower case, without credentials and port. It is empty if there is none."""
@@ -23,45 +28,73 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(valid_text("url"), pattern, 1))
 
 
-def _nominate(pages: pa.Array) -> tuple[list, list]:
-    paths, text_hashes = [], []
-    for layout in map(PageLayout, pages.to_pylist()):
-        best = layout.best_container()
-        paths.append(None if best is None else layout.path(best))
-        text_hashes.append(None if best is None else xxhash.xxh3_64_intdigest(layout.text([best]).encode()) >> 1)
-    return paths, text_hashes
+def _text_hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+
+
+def _nomination(page: str) -> tuple[str | None, int | None, list[tuple[str, int]]]:
+    """The path and text of a page's best container, and the boxes in it that hold less than half of that text."""
+    layout = PageLayout(page)
+    best = layout.best_container()
+    if best is None:
+        return None, None, []
+    article = layout.text([best])
+    boxes = [(step, _text_hash(text)) for step, text in layout.boxes(best).items() if 2 * len(text) < len(article)]
+    return layout.path(best), _text_hash(article), boxes
+
+
+def _votes(pages: DataFrame) -> DataFrame:
+    """`(host, path, step, votes, wordings, pages)` for each box, and with a null step for each container."""
+
+    def nominate(batch: pa.Array) -> list[tuple]:
+        return list(zip(*map(_nomination, batch.to_pylist())))
+
+    nominations = add_columns(pages.select(_host().alias("host"), "html"), [valid_text("html")], nominate, NOMINATION)
+    ballots = nominations.select("host", "path", "text_hash", F.inline(F.array_append("boxes", F.lit(None))))
+    return ballots.groupBy("host", "path", "step").agg(
+        F.count_distinct("text_hash").alias("votes"),
+        F.count_distinct("wording").alias("wordings"),
+        F.count("*").alias("pages"),
+    )
 
 
 def host_paths(pages: DataFrame, templates: int = 3, least_share: float = 0.25) -> DataFrame:
-    """`(host, paths, pages)`: where the pages of each host keep their article, best path first.
+    """`(host, paths, notices, pages)`: where the pages of each host keep their article, best path first.
 
     A path gets one vote for each different text found at it, so neither a notice that stands on every page nor
     many copies of one page can win. A host has up to `templates` paths, each with at least two votes and
-    `least_share` of the winner's. Ties go to the path that sorts first.
+    `least_share` of the winner's. Ties go to the path that sorts first. `notices` are the paths of the boxes that
+    `least_share` of a path's articles have, in few wordings.
     """
-    rows = pages.select(_host().alias("host"), "html")
-    nominations = add_columns(rows, [valid_text("html")], _nominate, "path string, text_hash long")
-    counts = F.count_distinct("text_hash").alias("votes"), F.count("*").alias("pages")
-    votes = store(nominations.groupBy("host", "path").agg(*counts))
-
-    leaders = top_per_key(votes.where("host != '' and votes > 1"), ["host"], [F.desc("votes"), "path"], templates)
+    votes = store(_votes(pages))
+    containers = votes.where("step is null")
+    leaders = top_per_key(containers.where("host != '' and votes > 1"), ["host"], [F.desc("votes"), "path"], templates)
     ranked = F.sort_array(F.collect_list(F.struct("rank", "votes", "path")))
     winners = F.filter("ranked", lambda entry: entry["votes"] >= least_share * F.col("ranked")[0]["votes"])
     paths = leaders.groupBy("host").agg(ranked.alias("ranked")).select("host", winners["path"].alias("paths"))
-    return paths.join(votes.groupBy("host").agg(F.sum("pages").alias("pages")), "host", "right")
+
+    notices = (
+        votes.where(F.isnotnull("step") & (F.col("votes") >= ARTICLES_PER_WORDING * F.col("wordings")))
+        .join(leaders.select("host", "path", F.col("votes").alias("articles")), ["host", "path"])
+        .where(F.col("votes") >= least_share * F.col("articles"))
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list(F.concat_ws(">", "path", "step"))).alias("notices"))
+    )
+    sizes = containers.groupBy("host").agg(F.sum("pages").alias("pages"))
+    return paths.join(notices, "host", "left").join(sizes, "host", "right")
 
 
-def _article(page: str, paths: list[str] | None) -> str:
+def _article(page: str, paths: list[str] | None, notices: list[str] | None) -> str:
     layout = PageLayout(page)
     containers = next(filter(None, map(layout.at_path, paths or [])), None)
     if containers is None:
         best = layout.best_container()
         containers = [] if best is None else [best]
-    return layout.text(containers)
+    return layout.text(containers, without=[box for path in notices or [] for box in layout.at_path(path)])
 
 
-def _extract(pages: pa.Array, paths: pa.Array) -> tuple[list[str], list[int]]:
-    texts = list(map(_article, pages.to_pylist(), paths.to_pylist()))
+def _extract(*columns: pa.Array) -> tuple[list[str], list[int]]:
+    texts = list(map(_article, *(column.to_pylist() for column in columns)))
     return texts, [len(text) for text in texts]
 
 
@@ -73,8 +106,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     elements are left out; the headline in an article's own header stays. A null html, or one with nothing else,
     gives the empty text. Broken, cut-off and very long markup is read as far as it goes.
     """
-    host, paths, count = (unused_name(pages, name) for name in ("host", "paths", "pages"))
-    consensus = host_paths(pages).toDF(host, paths, count)
-    joined = join_summary(pages.withColumn(host, _host()), consensus, host, count, ["url", "html"], "left")
-    extracted = add_columns(joined, [valid_text("html"), F.col(paths)], _extract, "text string, n_chars long")
-    return extracted.drop(host, paths, count)
+    consensus = host_paths(pages)
+    host, paths, notices, count = working = [unused_name(pages, name) for name in consensus.columns]
+    hosted = pages.withColumn(host, _host())
+    joined = join_summary(hosted, consensus.toDF(*working), host, count, ["url", "html"], "left")
+    inputs = [valid_text("html"), F.col(paths), F.col(notices)]
+    return add_columns(joined, inputs, _extract, "text string, n_chars long").drop(*working)

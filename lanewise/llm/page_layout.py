@@ -2,9 +2,10 @@
 
 import itertools
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
-from lanewise.llm.html_tree import Element, Outline
+from lanewise.llm.html_tree import BLOCKS, Element, Outline
 
 CONTAINERS = frozenset("article body center div main section td".split())
 
@@ -25,6 +26,8 @@ HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 INHERITED_SHARE = 0.7
 CONTENT_BONUS, FURNITURE_DISCOUNT = 1.5, 0.1
 MENU_LINK_SHARE = 0.8
+# Paragraphs beside a headline count this many times more, so that a long thread of replies doesn't outweigh them.
+HEADLINE_BONUS = 2
 
 
 def _names(element: Element, *attributes: str) -> list[str]:
@@ -84,11 +87,17 @@ class PageLayout:
         scores, best, best_score = [0.0] * len(self._elements), None, 0.0
         for run in self._runs:
             scores[run.element] += 0 if run.is_link else len(run.text.strip())
+        own_prose, has_headline = scores.copy(), [False] * len(scores)
         for number, element in reversed(list(enumerate(self._elements))):
             score, is_container = scores[number], element.tag in CONTAINERS
             if self._furniture[number] != number:
                 keeps_all = not is_container or self._elements[element.parent].tag == "article"
                 scores[element.parent] += score * (1 if keeps_all else INHERITED_SHARE)
+                if element.tag == "h1":
+                    has_headline[element.parent] = True
+                elif not is_container:
+                    own_prose[element.parent] += own_prose[number]
+            score += HEADLINE_BONUS * own_prose[number] * has_headline[number]
             # Some sites wrap the whole page in a form, so declared content competes even inside furniture.
             if self._is_content[number]:
                 score *= FURNITURE_DISCOUNT if self._furniture[number] else CONTENT_BONUS
@@ -120,13 +129,26 @@ class PageLayout:
             yield child
             child = self._elements[child].end
 
-    def text(self, containers: Sequence[int]) -> str:
-        """The blocks inside the containers, one per line, without the furniture inside them."""
+    def boxes(self, container: int) -> dict[str, str]:
+        """The raw text of a container's children by their last step, but for plain paragraphs and their like."""
+        step_at, texts = {}, defaultdict(list)
+        for child in self._children(container):
+            element = self._elements[child]
+            if element.tag in CONTAINERS or (element.tag in BLOCKS and element.attributes.keys() & {"class", "id"}):
+                step_at |= dict.fromkeys(range(child, element.end), _step(element))
+        for run in self._runs:
+            if run.element in step_at and self._furniture[run.element] <= container:
+                texts[step_at[run.element]].append(run.text)
+        return {step: "".join(parts) for step, parts in texts.items()}
+
+    def text(self, containers: Sequence[int], without: Sequence[int] = ()) -> str:
+        """The blocks inside the containers, one per line, less their furniture and the elements `without`."""
         shown = {
             number
             for container in containers
             for number in range(container, self._elements[container].end)
             if self._furniture[number] <= container
         }
+        shown.difference_update(*(range(number, self._elements[number].end) for number in without))
         blocks = itertools.groupby((run for run in self._runs if run.element in shown), lambda run: run.block)
         return "\n".join(filter(None, (" ".join("".join(run.text for run in runs).split()) for _, runs in blocks)))

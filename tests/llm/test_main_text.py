@@ -69,6 +69,27 @@ def test_the_host_overrules_misleading_pages(spark, monkeypatch, broadcast_bytes
     assert_same_rows(extract_main_text(table).select("page_id", "text"), expected)
 
 
+def test_a_headline_outweighs_a_longer_thread_of_unlabelled_replies():
+    replies = "".join(f"<div class=r><p>{prose(number, 30)}</div>" for number in range(1, 6))
+    page = f"<div><div class=a><h1>Title</h1><p>{prose(0, 60)}</div><div class=b>{replies}</div></div>"
+    assert on_its_own(page) == f"Title\n{prose(0, 60)}"
+
+
+def test_a_box_that_says_the_same_in_many_articles_is_a_notice(spark):
+    def page(number: int, host: str) -> tuple:
+        parts = f"<p class=k>lead {number}<div class=z>Join our club</div><p>{prose(number, 40)}<p>The end"
+        return number, f"http://{host}/{number}", f"<article>{parts}</article>"
+
+    def text(number: int, *box: str) -> tuple:
+        return number, "\n".join([f"lead {number}", *box, prose(number, 40), "The end"])
+
+    rows = [page(number, "many.example") for number in range(6)] + [page(9, "copies.example")] * 6
+    rows += [(n, "http://reposts.example", f"<article><h1>{n}</h1><div>{prose(0, 40)}</div>") for n in range(20, 26)]
+    expected = [*map(text, range(6)), *[text(9, "Join our club")] * 6]
+    expected += [(number, f"{number}\n{prose(0, 40)}") for number in range(20, 26)]
+    assert_same_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), expected)
+
+
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     lines = [prose(number, 20) for number in range(10_000)]
     rows = [
