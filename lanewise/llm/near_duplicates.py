@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import offsets_of, owners, pairs_within, portions, run_offsets, smallest_linked
 from lanewise.llm.columns import add_columns, row_key, shuffle_width, unused_name
+from lanewise.llm.overlap_bounds import within_reach
 from lanewise.llm.shingles import intersection_sizes, shingle_sets, union_estimates
 from lanewise.operators.components import connected_components
 from lanewise.operators.hot_keys import join_summary
@@ -33,6 +34,9 @@ from lanewise.workspace import store, store_measured
 ESTIMATES_PER_STEP = 1 << 14
 LOOKUP_BYTES = 16 << 20
 
+# A text that would be copied into more tiles than this is cheaper to test with `within_reach` first.
+CROWDED_BLOCKS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -192,21 +196,35 @@ def _chained_seats(members: DataFrame) -> DataFrame:
     return _seats(members, F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block, last_tile)))
 
 
-def _remaining_seats(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Every node outside the largest component of its cell meets all other nodes of the cell.
-
-    Nodes inside it need not meet each other, so a large group of close copies has no further work.
-    """
-    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = store(placed.select("cell", "node", "weight", "component"))
+def _layout(placed: DataFrame) -> DataFrame:
+    """Each cell's `largest` component, and how many blocks its nodes fill inside and outside of that."""
     parts = placed.groupBy("cell", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("nodes"))
-    layout = parts.groupBy("cell").agg(
+    return parts.groupBy("cell").agg(
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
         F.ceil(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
         F.ceil(F.max("weight")).alias("inner_blocks"),
         F.sum("nodes").alias("nodes"),
     )
-    unsettled = join_summary(placed, layout.where("outer_blocks > 0"), "cell", "nodes", ["node"])
+
+
+def _undecided(members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members with their `component` so far, less those of crowded cells that can have no further link."""
+    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = store(placed.select("cell", "node", "weight", "component"))
+    crowded = _layout(placed).where(F.col("outer_blocks") > CROWDED_BLOCKS).select("cell", "nodes")
+    if crowded.isEmpty():
+        return placed
+    marked = join_summary(placed, crowded, "cell", "nodes", ["node"], "left")
+    calm, in_crowds = (marked.where(test("nodes")).drop("nodes") for test in (F.isnull, F.isnotnull))
+    return store(calm.unionByName(within_reach(in_crowds, texts, similarity.shingle_words, similarity.threshold)))
+
+
+def _remaining_seats(placed: DataFrame) -> DataFrame:
+    """Every node outside the largest component of its cell meets all other nodes of the cell.
+
+    Nodes inside it need not meet each other, so a large group of close copies has no further work.
+    """
+    unsettled = join_summary(placed, _layout(placed).where("outer_blocks > 0"), "cell", "nodes", ["node"])
     is_inner, outer, inner = F.col("component") == F.col("largest"), F.col("outer_blocks"), F.col("inner_blocks")
     block = F.when(is_inner, outer + _block_of(inner)).otherwise(_block_of(outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
@@ -227,7 +245,8 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     components = connected_components(_verified_links(_chained_seats(members), texts, similarity))
     if not measured["in_large_cells"]:
         return components
-    further = _verified_links(_remaining_seats(members.where("blocks > 2"), components), texts, similarity)
+    undecided = _undecided(members.where("blocks > 2"), components, texts, similarity)
+    further = _verified_links(_remaining_seats(undecided), texts, similarity)
     return connected_components(further.union(components))
 
 

@@ -2,16 +2,20 @@
 
 import itertools
 import random
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from lanewise.llm import near_duplicates
 from lanewise.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from lanewise.llm.overlap_bounds import within_reach
 from lanewise.llm.queries import near_duplicate_documents
 from lanewise.llm.shingles import intersection_sizes, union_estimates
 from lanewise.operators import hot_keys
 from tests.compare import assert_same_rows
-from tests.llm.corpora import ODD_DOCUMENTS, assert_own_columns_kept, documents, prose, sample_rows, with_clashes
+from tests.llm.corpora import ODD_DOCUMENTS, assert_own_columns_kept, documents, prose, sample_rows, table, with_clashes
 
 
 def brute_force(rows, width):
@@ -64,12 +68,27 @@ def test_pairs_on_the_threshold_chains_and_odd_rows(spark):
 @pytest.mark.usefixtures("like_a_cluster")
 def test_large_loose_groups_and_boilerplate_in_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(hot_keys, "SMALL_SUMMARY_BYTES", 0)
+    bound = mock.Mock(wraps=within_reach)
+    monkeypatch.setattr(near_duplicates, "within_reach", bound)
     base, boilerplate = prose(1, 100), prose(2, 60)
     rows = [(number, variant(base, 2 + number % 9, number)) for number in range(200)]
     rows += [(200 + number, f"{boilerplate} {prose(100 + number, 6 + number % 20)}") for number in range(80)]
     rows += [(300 + number, prose(3, 50)) for number in range(150)]
     small_tiles = Similarity(shingle_words=2, list_nodes=6, block_nodes=10)
     assert_same_rows(near_duplicate_groups(documents(spark, rows), small_tiles), brute_force(rows, 2))
+    assert bound.called
+
+
+def test_the_bound_clears_filled_in_templates_and_rival_groups_but_no_borderline_pair(spark):
+    def filled(own: str, words: int) -> str:
+        return " ".join([*(f"form{at}" for at in range(80)), *(f"{own}{at}" for at in range(words))])
+
+    borderline = [(node, node, filled(f"pair{node}-", 10)) for node in (0, 1)]
+    templates = [(node, node, filled(f"single{node}-", 12)) for node in range(10, 40)]
+    rivals = [(node, node // 100 * 100, filled(f"group{node // 100}-", 15)) for node in range(190, 210)]
+    nodes = table(spark, borderline + templates + rivals, node=pa.int64(), component=pa.int64(), text=pa.string())
+    members = nodes.selectExpr("7L AS cell", "node", "component")
+    assert_same_rows(within_reach(members, nodes.select("node", "text"), 1, 0.8), [(7, 0, 0), (7, 1, 1)])
 
 
 def test_one_document_of_each_group_stays(spark):
