@@ -1,7 +1,8 @@
 """From raw documents to token ids: language filter, near-duplicate removal, decontamination, redaction, encoding.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. All but
-the last return the columns of `docs`.
+the last return the columns of `docs`. Every stage reads whole texts however long they are, carries further
+columns along, accepts null ids, and makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,31 +26,49 @@ LEAST_LANGUAGE_SHARE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those that no language learned from the `lang` labels prevails in.
 
-    If no document has a label, no language is known and all go.
+    Null and empty texts have no letters. A document needs no label of its own, and repeated rows stay or go
+    together. If no document has a label, there is no language to hold a text against, and all with a letter stay.
     """
-    identified = identify_languages(beside_text(docs), fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(beside_text(docs), model)
     return identified.where(F.col("score") >= LEAST_LANGUAGE_SHARE).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, directly or through others, keep the first."""
+    """Of documents that share 80% of their five-word shingles, directly or through others, keep the first.
+
+    The first has the smallest id, where null counts as the largest, and a repeated row stays once. Texts without
+    words resemble nothing, so they all stay.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and repeated rows stay or go together. An empty benchmark drops nothing.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark", "item_id", "text")
     return drop_contaminated(docs, benchmark, window=10)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by tags, and bring `n_chars` up to date."""
+    """Replace personal data and secrets by tags, and bring `n_chars` up to date.
+
+    Every row stays, repeated ones too. A null text remains null, and so does its `n_chars`.
+    """
     redacted = redact_personal_data(docs, fit_detector(invented_examples(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, checked by decoding them again."""
+    """Replace each text by its SentencePiece ids, checked by decoding them again.
+
+    Every row stays, and a null or empty text has no ids. `ids`, `n_tokens` and `lossless` take the place of any
+    columns of those names.
+    """
     return encode_pieces(docs, vocabulary_path(PIECE_VOCABULARY)).drop("text")
 
 
