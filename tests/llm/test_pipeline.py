@@ -1,12 +1,14 @@
 """The stages of the corpus pipeline together. The address in the corpus is made up for the test."""
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from lanewise.llm.corpus import PIECE_VOCABULARY, vocabulary_path
 from lanewise.llm.pieces import decode_pieces
 from lanewise.workspace import store
-from tests.llm.corpora import assert_own_columns_kept, table, with_clashes
+from tests.compare import assert_same_rows
+from tests.llm.corpora import ODD_DOCUMENTS, assert_own_columns_kept, table, with_clashes
 from tests.llm.test_language import speak
 
 QUESTION = speak("aa", 14, seed=-1)
@@ -48,6 +50,29 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     assert_own_columns_kept(decoded[0], "ids")
 
 
+def test_a_corpus_without_labels_keeps_its_texts(spark, tmp_path):
+    docs = with_clashes(write_tables(spark, tmp_path, [(*row, None) for row in [(1, "12 + 3"), *ODD_DOCUMENTS]]))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.select("doc_id", "text"), [row for row in ODD_DOCUMENTS if row[0] not in (900, 901, 902)])
+
+
+@pytest.mark.parametrize("name", ["near_dedup", "decontamination", "pii"])
+def test_a_later_stage_copes_with_odd_rows_on_its_own(spark, tmp_path, name):
+    docs = with_clashes(write_tables(spark, tmp_path, [(*row, None) for row in ODD_DOCUMENTS]))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).collect()
+    expected = set(ODD_DOCUMENTS) if name == "near_dedup" else ODD_DOCUMENTS
+    assert_same_rows([(row.doc_id, row.text) for row in kept], expected)
+    assert_own_columns_kept(kept[0])
+
+
+def test_encoding_keeps_odd_rows(spark, tmp_path):
+    docs = write_tables(spark, tmp_path, [(*row, None) for row in ODD_DOCUMENTS])
+    encoded = corpus_pipeline.encode(spark, docs, str(tmp_path)).collect()
+    expected = [(doc_id, bool(text), True) for doc_id, text in ODD_DOCUMENTS]
+    assert_same_rows([(row.doc_id, bool(row.ids), row.lossless) for row in encoded], expected)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
