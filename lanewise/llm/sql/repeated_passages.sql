@@ -1,9 +1,10 @@
 WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS doc, doc_id, encode(coalesce(text, '')) AS bytes FROM documents
-), repeated AS (
-    SELECT doc, low
+), windows AS MATERIALIZED (
+    SELECT doc, low, bytes[low + 1 : low + 200] AS content
     FROM (SELECT doc, bytes, unnest(range(octet_length(bytes) - 199)) AS low FROM docs)
-    QUALIFY count(*) OVER (PARTITION BY bytes[low + 1 : low + 200]) > 1
+), repeated AS (
+    SELECT doc, low FROM windows WHERE content IN (SELECT content FROM windows GROUP BY content HAVING count(*) > 1)
 ), cuts AS (
     SELECT doc,
            list([coalesce(covered, 0), low] ORDER BY low) FILTER (covered IS NULL OR covered < low) AS gaps,
