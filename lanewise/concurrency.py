@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from statistics import median_low
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,3 +19,10 @@ def side_by_side(
     with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in started]
+
+
+def cache_capacity(spark: SparkSession) -> int:
+    """How many bytes the executors that are running now can cache between them."""
+    sizes = [info.totalOnHeapStorageMemory() for info in spark._jsc.sc().statusTracker().getExecutorInfos()]
+    # Executors are all alike. The session's own process is listed too, and runs tasks only if it is alone.
+    return median_low(sizes or [0]) * max(1, len(sizes) - 1)

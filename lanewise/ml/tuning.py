@@ -9,9 +9,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.concurrency import side_by_side
+from lanewise.concurrency import cache_capacity, side_by_side
 from lanewise.functions.pollution import is_polluting
-from lanewise.ml.classifier import fit_classifier, is_usable, replace_model
+from lanewise.ml.classifier import classifier_examples, fit_classifier, is_usable, replace_model
 from lanewise.ml.features import is_trained
 from lanewise.ml.splits import vehicle_fold
 from lanewise.ml.store import ModelStore
@@ -20,6 +20,9 @@ from lanewise.workspace import new_folder
 
 RESULT_DDL = "max_depth int, trees int, rows_scored long, correct long, accuracy double, best boolean"
 
+# What boosting caches for each example: its binned features, its residual and its last three predictions.
+CACHED_BYTES_PER_EXAMPLE = 300
+
 
 def correct_by_tree_count(model: PipelineModel, usable: DataFrame, tree_counts: Sequence[int]) -> dict[int, int]:
     """How many rows the first n trees of a boosted model get right, for each n in `tree_counts`.
@@ -35,20 +38,31 @@ def correct_by_tree_count(model: PipelineModel, usable: DataFrame, tree_counts:
     return dict(zip(tree_counts, PipelineModel([*preparation, *votes]).transform(usable).agg(*correct).first()))
 
 
+def fits_at_once(spark: SparkSession, examples: int, most: int) -> int:
+    """How many fits of so many `examples` the executors' memory holds together, from 1 up to `most`.
+
+    A fit reads its cache for every level of every tree, so one that spills to disk costs far more than one that waits.
+    """
+    return min(most, max(1, cache_capacity(spark) // max(1, examples * CACHED_BYTES_PER_EXAMPLE)))
+
+
 def cross_validate(
     usable: DataFrame, depths: Sequence[int], tree_counts: Sequence[int], folds: int, parallel_fits: int
 ) -> Counter:
     """The right predictions per `(depth, trees)` when each fold is scored by a model of the other folds."""
+    spark, fold_of_row = usable.sparkSession, vehicle_fold(folds)
+    others = [usable.where(fold_of_row != fold) for fold in range(folds)]
+    training = side_by_side(spark, classifier_examples, others, parallel_fits)
 
     def trial(setting: tuple[int, int]) -> dict[tuple[int, int], int]:
         depth, fold = setting
-        held_out = vehicle_fold(folds) == fold
-        model = fit_classifier(usable.where(~held_out), max(tree_counts), depth)
-        correct = correct_by_tree_count(model, usable.where(held_out), tree_counts)
+        model = fit_classifier(training[fold], max(tree_counts), depth)
+        correct = correct_by_tree_count(model, usable.where(fold_of_row == fold), tree_counts)
         return {(depth, trees): rows for trees, rows in correct.items()}
 
+    at_once = fits_at_once(spark, max(examples.size for examples in training), parallel_fits)
     totals = Counter()
-    for result in side_by_side(usable.sparkSession, trial, itertools.product(depths, range(folds)), parallel_fits):
+    for result in side_by_side(spark, trial, itertools.product(depths, range(folds)), at_once):
         totals.update(result)
     return totals
 
@@ -63,8 +77,8 @@ def tune(
 ) -> DataFrame:
     """Cross-validate every setting, store the best as trained on all usable rows, and return the scores.
 
-    Of equally good settings the one with fewer trees wins, and then the shallower. Each of the
-    `parallel_fits` caches its own training data, so lower the number if memory is short.
+    Of equally good settings the one with fewer trees wins, and then the shallower. Up to `parallel_fits`
+    models are fitted at a time, and fewer if the executors can't cache the training data of so many.
     """
     spark, usable = labelled.sparkSession, labelled.where(is_usable())
     correct = cross_validate(usable, depths, tree_counts, folds, parallel_fits)
