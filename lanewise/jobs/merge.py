@@ -1,17 +1,20 @@
 """Upserting new and revised readings from delivered files into a stored observation table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewise.folders import Versions, matching
+from lanewise.functions.clock import HOUR_PARTITION, hour_index
 from lanewise.jobs.ingest import OK, REJECTED, rejected_lines, validate_lines
 from lanewise.operators.ranking import first_per_key
 from lanewise.plans.seconds import vehicle_seconds
 from lanewise.schemas import DELIVERED_LINES, OBSERVATIONS, READING_KEY
 from lanewise.sinks.tables import write_by_hour
 from lanewise.sources.tables import load, read_folders
-from lanewise.workspace import cached, new_folder
+from lanewise.workspace import cached, new_folder, observing
 
 # Of the lines for one vehicle and second, the greatest in these columns wins.
 PRECEDENCE = ("arrived_at", "file_id", "line_no")
@@ -20,9 +23,20 @@ PRECEDENCE = ("arrived_at", "file_id", "line_no")
 STORED = StructType([*OBSERVATIONS, *(DELIVERED_LINES[name] for name in PRECEDENCE)]).add("from_start", "boolean")
 MEASURES = tuple(name for name in OBSERVATIONS.names if name not in READING_KEY)
 
+# What Spark calls the partition of rows whose time is missing, or too large to have an hour.
+NO_HOUR = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _hour_folder() -> Column:
+    return F.concat(F.lit(f"{HOUR_PARTITION}="), F.coalesce(hour_index().cast("string"), F.lit(NO_HOUR)))
+
+
+def _best_first(*tie_breakers: str) -> list[Column]:
+    return [F.desc(name) for name in (*PRECEDENCE, *tie_breakers)]
+
 
 def _winners(rows: DataFrame, *tie_breakers: str) -> DataFrame:
-    return first_per_key(rows, READING_KEY, [F.desc(name) for name in (*PRECEDENCE, *tie_breakers)])
+    return first_per_key(rows, READING_KEY, _best_first(*tie_breakers))
 
 
 class RevisedObservations:
@@ -40,15 +54,19 @@ class RevisedObservations:
         """Take in `observations`, one row per vehicle and second, as rows that any delivered line overrides."""
         no_line = {name: F.lit(None).cast(DELIVERED_LINES[name].dataType) for name in PRECEDENCE}
         rows = vehicle_seconds(observations, *MEASURES).withColumns({**no_line, "from_start": F.lit(True)})
+        touched = [hour for (hour,) in rows.select(_hour_folder()).distinct().collect()] if self._hours() else []
         with self.versions.new() as folder:
-            self._fold_in(rows, folder)
+            self._fold_in(rows, touched, folder)
 
     def merge(self, lines: DataFrame) -> None:
         """Upsert the valid lines of a delivery and set the others aside, all at once or not at all."""
+        is_valid = F.col("status") == OK
         with self.versions.new() as folder, cached(validate_lines(lines)) as validated:
-            valid = validated.where(F.col("status") == OK).withColumn("from_start", F.lit(False))
-            self._fold_in(_winners(valid.select(*STORED.names)), folder)
-            rejected_lines(validated).write.parquet(f"{folder}/_rejected/lines")
+            # The pass that sets lines aside also finds the hours that the others fall in.
+            observed, observation = observing(validated, touched=F.collect_set(F.when(is_valid, _hour_folder())))
+            rejected_lines(observed).write.parquet(f"{folder}/_rejected/lines")
+            valid = validated.where(is_valid).withColumn("from_start", F.lit(False))
+            self._fold_in(_winners(valid.select(*STORED.names)), observation.get["touched"], folder)
 
     def read(self) -> DataFrame:
         """The table, with the `action` (`kept`, `updated` or `inserted`) and `source_file_id` of each row."""
@@ -64,18 +82,16 @@ class RevisedObservations:
     def _hours(self) -> dict[str, str]:
         return {folder.rpartition("/")[2]: folder for folder in self.versions.current()}
 
-    def _fold_in(self, rows: DataFrame, folder: str) -> None:
-        """Write to `folder` the hours that `rows` fall in, with the stored rows that they don't override."""
+    def _fold_in(self, rows: DataFrame, touched: Sequence[str], folder: str) -> None:
+        """Add to `folder` the `touched` hours that `rows` fall in, with the stored rows that they don't override."""
         if hours := self._hours():
-            incoming = new_folder(self.spark, "incoming")
-            write_by_hour(rows, incoming)
-            touched = {part.rpartition("/")[2]: part for part in matching(self.spark, f"{incoming}/*=*")}
             old = read_folders(self.spark, [hours[hour] for hour in touched if hour in hours], STORED)
-            new = read_folders(self.spark, list(touched.values()), STORED)
-            both = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
-            from_start = F.max("from_start").over(Window.partitionBy(*READING_KEY))
-            rows = _winners(both.withColumn("from_start", from_start), "is_new")
-        write_by_hour(rows.select(*STORED.names), folder)
+            both = old.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
+            # Ordered like the ranking, so that one sort serves both.
+            rivals = Window.partitionBy(*READING_KEY).orderBy(*_best_first("is_new"))
+            all_rivals = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            rows = _winners(both.withColumn("from_start", F.max("from_start").over(all_rivals)), "is_new")
+        write_by_hour(rows.select(*STORED.names), folder, append=True)
 
 
 def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,13 +30,13 @@ def replace_csv(rows: DataFrame, path: str) -> None:
         rows.write.options(**CSV_WRITE_OPTIONS).csv(folder)
 
 
-def write_by_hour(rows: DataFrame, folder: str, clock: str = "timestep_time") -> None:
-    """Write `rows` to a new folder with one partition per hour of `clock`.
+def write_by_hour(rows: DataFrame, folder: str, clock: str = "timestep_time", append: bool = False) -> None:
+    """Write `rows` to a new folder, or `append` them to a begun one, with one partition per hour of `clock`.
 
     Rows are sorted by time within each task, so a filter on a period also skips row groups inside an hour.
     """
     laid_out = rows.withColumn(HOUR_PARTITION, hour_index(clock)).sortWithinPartitions(HOUR_PARTITION, clock)
-    laid_out.write.partitionBy(HOUR_PARTITION).parquet(folder)
+    laid_out.write.partitionBy(HOUR_PARTITION).parquet(folder, mode="append" if append else "error")
 
 
 def replace_hours(rows: DataFrame, path: str, clock: str = "timestep_time", hours: Iterable[int] = ()) -> None:

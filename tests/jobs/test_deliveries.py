@@ -8,8 +8,10 @@ import pytest
 from lanewise import schemas
 from lanewise.jobs.ingest import DeliveryTable, validate_lines
 from lanewise.jobs.merge import RevisedObservations
+from lanewise.sinks.tables import write_by_hour
 from lanewise.sources.deliveries import read_delivered_lines
 from lanewise.sources.tables import load, read_table
+from tests.builders import at, frame, seen
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.settings import session_settings
 
@@ -20,6 +22,18 @@ def stopped_before_commit():
         yield
 
 
+def delivered(spark, file_id: int, rows: list[dict]):
+    """A file with one line for each of the observations. Files arrive in the order of their ids."""
+    texts = (",".join(str(row.get(name, "")) for name in schemas.OBSERVATIONS.names) for row in rows)
+    file = {"file_id": file_id, "arrived_at": at(file_id)}
+    numbered = [{**file, "line_no": number, "line_text": text} for number, text in enumerate(texts, 1)]
+    return frame(spark, numbered, schemas.DELIVERED_LINES)
+
+
+def speeds(table: RevisedObservations):
+    return table.read().select("vehicle_id", "timestep_time", "vehicle_speed", "action", "source_file_id")
+
+
 @pytest.fixture
 def lines(spark, awkward_dir):
     return load(spark, awkward_dir, "observation_lines")
@@ -55,6 +69,42 @@ def test_merges_may_stop_repeat_and_come_in_any_order(spark, awkward_dir, lines,
     assert table.quarantined().count() == validate_lines(lines).where("status != 'ok'").count()
 
 
+def test_a_merge_writes_its_rows_once_and_reads_only_the_hours_it_touches(spark, tmp_path):
+    table = RevisedObservations(spark, str(tmp_path))
+    table.start_from(frame(spark, [seen("a", 0), seen("a", 3600), seen("a", 7200)]))
+    with mock.patch("lanewise.jobs.merge.write_by_hour", wraps=write_by_hour) as write:
+        table.merge(delivered(spark, 1, [seen("a", 3600), seen("a", 7200, speed="fast")]))
+
+    assert write.call_count == 1
+    written = write.call_args.args[0]
+    assert {path.split("/")[-2] for path in written.inputFiles()} == {"run_hour=1"}
+    # One window ranks the delivery, and one ranks its winners against the stored rows.
+    assert (plan_of(written).count(") Scan parquet"), plan_of(written).count(") Window\n")) == (1, 2)
+
+
+def test_merging_copies_nulls_and_times_without_an_hour(spark, tmp_path):
+    table = RevisedObservations(spark, str(tmp_path))
+    stored = [seen("a", 0, speed=1.0), seen("a", -1, speed=2.0), seen("a", 1e300), seen("a", None), seen(None, 0)]
+    table.start_from(frame(spark, stored * 2))
+    table.merge(delivered(spark, 1, []))
+    table.merge(delivered(spark, 2, [seen("", 0)]))
+    table.merge(delivered(spark, 3, [seen("a", -0.0), seen("b", -2), seen("b", 1e300)] * 2))
+    table.merge(delivered(spark, 4, [seen("a", 0, speed=9.0)]).where("false"))
+
+    kept = [("a", -1.0, 2.0, "kept", None), ("a", 1e300, None, "kept", None), ("a", None, None, "kept", None)]
+    revised = [("a", 0.0, None, "updated", 3), ("b", -2.0, None, "inserted", 3), ("b", 1e300, None, "inserted", 3)]
+    assert_same_rows(speeds(table), kept + revised)
+    assert_same_rows(table.quarantined().select("file_id", "status"), [(2, "no_key")])
+
+
+def test_observations_may_be_taken_in_after_their_revisions(spark, tmp_path):
+    table = RevisedObservations(spark, str(tmp_path))
+    table.merge(delivered(spark, 1, [seen("a", 0, speed=2.0), seen("b", 0), seen("b", 3600)]))
+    table.start_from(frame(spark, [seen("a", 0, speed=1.0), seen("a", 7200)]))
+    inserted = [("b", second, None, "inserted", 1) for second in (0.0, 3600.0)]
+    assert_same_rows(speeds(table), [("a", 0.0, 2.0, "updated", 1), ("a", 7200.0, None, "kept", None), *inserted])
+
+
 def test_lines_of_text_files_are_numbered_across_blocks(spark, tmp_path):
     (tmp_path / "long.csv").write_text("".join(f"long {number}\n" for number in range(1, 2001)))
     (tmp_path / "short.csv").write_text("short 1\n\nshort 3")
