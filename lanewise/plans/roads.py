@@ -20,12 +20,18 @@ def follows_directly() -> Column:
     return F.col("timestep_time") - F.lag("timestep_time").over(along_track()) == 1
 
 
-def road_seconds(observations: DataFrame, *columns: Column | str) -> DataFrame:
-    """Vehicle-seconds on a known `road`, with the `road_before`, and `from_road` if they complete a move."""
+def road_seconds(observations: DataFrame, *columns: Column | str, keep_lane: bool = False) -> DataFrame:
+    """Vehicle-seconds on a known `road`, with the `road_before`, and `from_road` if they complete a move.
+
+    With `keep_lane` they also have their `vehicle_lane`, which then goes through the shuffle in place of the road.
+    """
     road = road_of("vehicle_lane").alias("road")
     road_before = F.lag("road").over(along_track())
     moved = follows_directly() & (road_before != F.col("road"))
-    seconds = vehicle_tracks(observations, road, *columns, filled=["vehicle_lane"])
+    if keep_lane:
+        seconds = vehicle_tracks(observations, "vehicle_lane", *columns, filled=["vehicle_lane"]).select("*", road)
+    else:
+        seconds = vehicle_tracks(observations, road, *columns, filled=["vehicle_lane"])
     return seconds.withColumns({"road_before": road_before, "from_road": F.when(moved, road_before)})
 
 

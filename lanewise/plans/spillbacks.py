@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise import schemas
-from lanewise.functions.clock import second_index
+from lanewise.functions.clock import MINUTE, minute_index, second_index
 from lanewise.functions.nulls import all_filled
 from lanewise.functions.traffic import is_standing, road_of
+from lanewise.operators.hot_keys import crowded_keys, split_crowded
 from lanewise.operators.lookups import as_lookup
 from lanewise.operators.ranking import rank_within
 from lanewise.plans.roads import road_seconds
@@ -14,33 +15,74 @@ from lanewise.plans.seconds import along_track, vehicle_seconds
 from lanewise.sources.tables import load
 from lanewise.workspace import materialize
 
+LANE_MINUTE = ("vehicle_lane", "minute")
+MOMENT = (*LANE_MINUTE, "timestep_time")
+
+# No lane has room for 2,000 vehicles, so one with more rows than this in a minute has many copies or overlaps.
+FULLEST_MINUTE = 2_000 * MINUTE
+
 
 def _feeders(tracks: DataFrame) -> DataFrame:
     """`(feeder, lane_end, vehicle_lane)` for each lane from which some vehicle moved onto a lane of another road."""
-    seconds = road_seconds(tracks, "vehicle_lane").withColumn("feeder", F.lag("vehicle_lane").over(along_track()))
+    seconds = road_seconds(tracks, keep_lane=True).withColumn("feeder", F.lag("vehicle_lane").over(along_track()))
     moves = seconds.where(all_filled("from_road")).select("feeder", "vehicle_lane").distinct()
     ends = tracks.groupBy(F.col("vehicle_lane").alias("feeder")).agg(F.max("vehicle_pos").alias("lane_end"))
     return moves.join(ends, "feeder")
 
 
-def _full_lanes(standing: DataFrame, reach: float, min_vehicles: int) -> DataFrame:
-    """`(vehicle_lane, timestep_time, queue)` where a queue begins within `reach` of the lane's start.
+def _thinned(standing: DataFrame, reach: float) -> DataFrame:
+    """The two outer positions in each stretch of half the reach, of which the rear one counts all its `vehicles`.
 
-    No queue breaks inside a stretch of half the reach, so only one row per stretch is sorted.
+    No queue breaks inside such a stretch, so the queues stay the same.
     """
-    moment = ["vehicle_lane", "timestep_time"]
-    stretches = standing.groupBy(*moment, F.floor(2 * F.col("vehicle_pos") / reach)).agg(
-        F.min("vehicle_pos").alias("rear"), F.max("vehicle_pos").alias("front"), F.count("*").alias("vehicles")
+    position = F.col("vehicle_pos")
+    stretches = (
+        vehicle_seconds(standing, *LANE_MINUTE, position)
+        .groupBy(*MOMENT, F.floor(2 * position / reach))
+        .agg(F.min(position).alias("rear"), F.max(position).alias("front"), F.count("*").alias("vehicles"))
     )
-    along_lane = Window.partitionBy(*moment).orderBy("rear")
+    return stretches.selectExpr(*MOMENT, "stack(2, rear, vehicles, front, 0L) AS (vehicle_pos, vehicles)")
+
+
+def _by_lane_and_minute(standing: DataFrame, reach: float) -> DataFrame:
+    """The rows with their number of `vehicles`, partitioned for work along a lane.
+
+    Only a lane with so many rows in a minute that they would swamp a task is thinned beforehand.
+    """
+    rows = standing.withColumns({"minute": minute_index(), "vehicles": F.lit(1)})
+    crowded = crowded_keys(rows, LANE_MINUTE, FULLEST_MINUTE)
+    if crowded is not None:
+        ordinary, hot = split_crowded(rows, crowded)
+        rows = ordinary.unionByName(_thinned(hot, reach), allowMissingColumns=True)
+    return rows.repartition(*LANE_MINUTE)
+
+
+def _full_lanes(standing: DataFrame, reach: float, min_vehicles: int) -> DataFrame:
+    """`(vehicle_lane, timestep_time, queue)` for each queue that begins within `reach` of the lane's start.
+
+    One sort along the lane both puts copies side by side and shows the gaps between queues.
+    """
+    along_lane = Window.partitionBy(*MOMENT).orderBy("vehicle_pos", "vehicle_id")
+    gap = F.col("vehicle_pos") - F.lag("vehicle_pos").over(along_lane)
+    is_copy = (gap == 0) & (F.col("vehicle_id") == F.lag("vehicle_id").over(along_lane))
+    vehicles = F.when(is_copy, 0).otherwise(F.col("vehicles"))
+    new_rear = F.when(F.isnull(gap) | (gap > reach), F.col("vehicle_pos"))
     queues = (
-        stretches.withColumn("after_gap", F.col("rear") - F.lag("front").over(along_lane) > reach)
-        .withColumn("chain", F.count_if("after_gap").over(along_lane))
-        .groupBy(*moment, "chain")
-        .agg(F.min("rear").alias("rear"), F.sum("vehicles").alias("queue"))
+        _by_lane_and_minute(standing, reach)
+        .withColumns({"vehicles": vehicles, "new_rear": new_rear})
+        .withColumn("rear", F.max("new_rear").over(along_lane))
+        .where(F.col("rear") <= reach)
+        .groupBy("vehicle_lane", "timestep_time", "rear")
+        .agg(F.sum("vehicles").alias("queue"))
     )
-    blocking = queues.where((F.col("rear") <= reach) & (F.col("queue") >= min_vehicles))
-    return blocking.groupBy(*moment).agg(F.max("queue").alias("queue"))
+    return queues.where(F.col("queue") >= min_vehicles).drop("rear")
+
+
+def _at_lane_ends(standing: DataFrame, feeders: DataFrame, reach: float) -> DataFrame:
+    """`(feeder, timestep_time, vehicle_id)` of the vehicles that stand within `reach` of the end of a feeding lane."""
+    ends = as_lookup(feeders.select("feeder", "lane_end").distinct())
+    on_feeders = standing.withColumnRenamed("vehicle_lane", "feeder").join(ends, "feeder")
+    return on_feeders.where(F.col("lane_end") - F.col("vehicle_pos") <= reach).drop("lane_end", "vehicle_pos")
 
 
 def find_spillbacks(tracks: DataFrame, reach: float = 20.0, min_vehicles: int = 3) -> DataFrame:
@@ -50,11 +92,13 @@ def find_spillbacks(tracks: DataFrame, reach: float = 20.0, min_vehicles: int =
     within `reach` of the lane's start, it blocks those that stand within `reach` of the end of a feeding lane.
     """
     tracks = tracks.where(all_filled(*schemas.TRACKS.names))
-    standing = materialize(vehicle_seconds(tracks.where(is_standing()), "vehicle_lane", "vehicle_pos"))
-    at_junction = standing.withColumnRenamed("vehicle_lane", "feeder").join(as_lookup(_feeders(tracks)), "feeder")
+    standing = materialize(tracks.where(is_standing()).select(*schemas.READING_KEY, "vehicle_lane", "vehicle_pos"))
+    feeders = as_lookup(_feeders(tracks))
+    # Full lanes are far fewer than waiting vehicles, so it is they that are repeated for each turn at a junction.
+    closed_turns = _full_lanes(standing, reach, min_vehicles).join(feeders, "vehicle_lane")
+    held_up = _at_lane_ends(standing, feeders, reach).join(closed_turns, ["feeder", "timestep_time"])
     blocked = materialize(
-        at_junction.where(F.col("lane_end") - F.col("vehicle_pos") <= reach)
-        .join(_full_lanes(standing, reach, min_vehicles), ["vehicle_lane", "timestep_time"])
+        vehicle_seconds(held_up, "vehicle_lane", "feeder", "queue")
         .withColumns({"blocked_road": road_of("feeder"), "second": second_index()})
         .select("vehicle_lane", "blocked_road", "second", "vehicle_id", "queue")
     )
