Carry each position's best match through the lane search

Symptom: match_readings_to_lanes shuffled 138 MB for 0.05 GB of input.
Evidence: The first step sent every position to four cells and gathered the results again (23 MB). Joins that only told settled positions from open ones took 18 MB, and the map went through three shuffles with its cell columns (43 MB).
Fix: A position now keeps its best match from step to step, so a filter replaces those joins. It first looks only in its own cell and goes on if a nearer point could lie beyond the edge. The map's cells are computed in the join condition.
Effect: at 1 GB of input CPU 629 -> 462 s, shuffle 0.69 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 856 -> 130 MB; at 6 GB of input CPU 1389 -> 1021 s, shuffle 4.83 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.92 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 470 -> 453 MB; with hot keys, at 1 GB of input CPU 576 -> 482 s, shuffle 0.68 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 856 -> 130 MB.

@@ -27,7 +27,7 @@ POINTS_PER_TILE = 500
 ROUNDING_MARGIN = 1e-6
 
 
-def grid_cell(side: float, shift: float = 0.0) -> list[Column]:
+def grid_cell(side: float, shift: Column | float = 0.0) -> list[Column]:
     """`cell_x` and `cell_y` on a grid of `side` metres, for a point moved `shift` metres along both axes."""
     return [
         F.floor((F.col("x") * METRES_PER_DEGREE_X + shift) / side).alias("cell_x"),

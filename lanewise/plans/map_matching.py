@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.geo import metres
@@ -10,29 +10,64 @@ from lanewise.functions.nulls import all_filled
 from lanewise.functions.numbers import parse_number
 from lanewise.operators.hot_keys import join_summary
 from lanewise.operators.proximity import CELL, grid_cell
+from lanewise.operators.ranking import first_per_key
 from lanewise.plans.seconds import POSITION
 from lanewise.schemas import READING_KEY
 from lanewise.sources.tables import load
 from lanewise.workspace import materialize
 
-# The search widens through these shares of the radius. Where the map is dense the first step settles a place, so
+# The search widens through these shares of the radius. Where the map is dense the narrow steps settle a place, so
 # wide cells are compared only where they hold few points.
 SEARCH_STEPS = (1 / 64, 1 / 8, 1)
 
 # Distances are rounded to millimetres, so a point this much beyond the radius may still count.
 MILLIMETRE = 0.001
 
+# A place is a position with its number of readings. It carries its best match so far from step to step.
+PLACE = ("x", "y", "readings")
+MATCH = ("metres", "vehicle_lane")
+
+
+def _reach(radius: float) -> Column:
+    """How far a place has to look: up to `radius`, but not beyond a point that it has already found."""
+    return F.least("metres", F.lit(radius)) + MILLIMETRE
+
+
+def _candidates(visitors: DataFrame, points: DataFrame, radius: float, side: float, how: str) -> DataFrame:
+    """Each place with `metres` and `vehicle_lane` of every point in its reach in the cell that it visits."""
+    distance = metres(F.col("place_x") - F.col("x"), F.col("place_y") - F.col("y"))
+    # As an expression in the condition, a point's cell needs no columns in the shuffle.
+    same_cell = [F.col(name) == cell for name, cell in zip(CELL, grid_cell(side))]
+    visitors = visitors.drop("vehicle_lane").withColumnsRenamed({"x": "place_x", "y": "place_y"})
+    pairs = visitors.join(points, [*same_cell, distance <= _reach(radius)], how)
+    return pairs.withColumns({"metres": F.round(distance, 3), "x": F.col("place_x"), "y": F.col("place_y")})
+
+
+def _best(candidates: DataFrame, radius: float, *partitioned_by: str) -> DataFrame:
+    """Each place with its nearest candidate, or with nulls if none is within `radius`."""
+    best = first_per_key(candidates, [*partitioned_by, "x", "y"], [F.asc_nulls_last(name) for name in MATCH])
+    return best.select(*PLACE, *(F.when(F.col("metres") <= radius, F.col(name)).alias(name) for name in MATCH))
+
+
+def _nearest_in_own_cell(places: DataFrame, points: DataFrame, radius: float) -> DataFrame:
+    """Like `_nearest`, but a place visits only the cell that it lies in, so one shuffle serves join and ranking.
+
+    The cell is as large as four of those in `_nearest`. A place whose reach crosses its edge stays unsettled.
+    """
+    side = 4 * (radius + MILLIMETRE)
+    best = _best(_candidates(places.select("*", *grid_cell(side)), points, radius, side, "left"), radius, *CELL)
+    low, high = (F.array(*grid_cell(side, shift)) for shift in (-_reach(radius), _reach(radius)))
+    return best.withColumn("settled", all_filled("metres") & (low == high))
+
 
 def _nearest(places: DataFrame, points: DataFrame, radius: float) -> DataFrame:
-    """`(place, metres, vehicle_lane)` for the places that have one of the map's points within `radius`."""
-    reach = radius + MILLIMETRE
-    visitors = places.select("place", "place.*")
-    for name, low, high in zip(CELL, grid_cell(2 * reach, -reach), grid_cell(2 * reach, reach)):
+    """All the places, `settled` and with the nearest of the map's points if one is within `radius`."""
+    side, visitors = 2 * (radius + MILLIMETRE), places
+    for name, low, high in zip(CELL, grid_cell(side, -_reach(radius)), grid_cell(side, _reach(radius))):
         visitors = visitors.withColumn(name, F.explode(F.sequence(low, high)))
-    pairs = visitors.drop("x", "y").join(points.select("*", *grid_cell(2 * reach)), list(CELL))
-    distance = F.round(metres(F.col("place.x") - F.col("x"), F.col("place.y") - F.col("y")), 3)
-    best = F.min(F.struct(distance.alias("metres"), "vehicle_lane")).alias("best")
-    return pairs.where(distance <= radius).groupBy("place").agg(best).select("place", "best.*")
+    candidates = _candidates(visitors, points, radius, side, "inner")
+    best = _best(candidates.unionByName(places.select(*PLACE), allowMissingColumns=True), radius)
+    return best.withColumn("settled", all_filled("metres"))
 
 
 def nearest_lanes(readings: DataFrame, observations: DataFrame, radius: float = 15.0) -> DataFrame:
@@ -43,14 +78,17 @@ def nearest_lanes(readings: DataFrame, observations: DataFrame, radius: float =
     coordinates = [F.col(name).alias(axis) for name, axis in zip(POSITION, "xy")]
     mapped = observations.where(all_filled("vehicle_lane", *POSITION))
     points = materialize(mapped.groupBy(*coordinates).agg(F.min("vehicle_lane").alias("vehicle_lane")))
-    placed = readings.withColumn("place", F.struct(*coordinates))
-    places = materialize(placed.groupBy("place").agg(F.count("*").alias("readings")))
+    places = readings.groupBy(*coordinates).agg(F.count("*").alias("readings"))
+
+    narrowest, *wider = (share * radius for share in SEARCH_STEPS)
+    places = places.withColumn("metres", F.lit(None).cast("double"))
+    places, found = materialize(_nearest_in_own_cell(places, points, narrowest)), []
+    for step in wider:
+        found.append(places.where("settled"))
+        places = materialize(_nearest(places.where("not settled"), points, step))
 
-    unsettled, found = places.where(all_filled("place.x", "place.y")), []
-    for share in SEARCH_STEPS:
-        found.append(materialize(_nearest(unsettled, points, share * radius)))
-        unsettled = unsettled.join(found[-1], "place", "anti")
-    lanes = places.join(reduce(DataFrame.union, found), "place", "left")
+    lanes = reduce(DataFrame.union, [*found, places]).withColumn("place", F.struct("x", "y")).drop("x", "y", "settled")
+    placed = readings.withColumn("place", F.struct(*coordinates))
     return join_summary(placed, lanes, "place", "readings", READING_KEY, "left").drop("place", "readings")
 
 
